@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from billwise.operators import matching, profile, quality, report, search, summary
-from billwise.tables import INVOICE_HEADERS, INVOICE_LINES, PO_LINES, Ledger, read_table
+from billwise.sources import sheets, uploads
+from billwise.tables import (
+    BOOK_UPLOADS, INVOICE_HEADERS, INVOICE_LINES, PO_LINES, SHEET_ROWS, Ledger, read_table,
+)
 
 # Standard parameters of the parameterised jobs.
 SEARCH_TEXT = "sr-000"
@@ -224,3 +227,57 @@ def normalize_cells(spark: SparkSession, folder: str) -> DataFrame:
 def po_reconciliation_report(spark: SparkSession, folder: str) -> DataFrame:
     led = Ledger.load(spark, folder)
     return report.po_reconciliation_report(led.pos, led.po_lines, led.invoices, led.items)
+
+
+# Legacy workbooks: scanned sheet cells and upload records.
+
+def _sheet_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, SHEET_ROWS)
+
+
+def normalize_headers(spark: SparkSession, folder: str) -> DataFrame:
+    return sheets.normalize_headers(_sheet_rows(spark, folder))
+
+
+def resolve_sheets(spark: SparkSession, folder: str) -> DataFrame:
+    return sheets.resolve_sheets(_sheet_rows(spark, folder))
+
+
+def resolve_columns(spark: SparkSession, folder: str) -> DataFrame:
+    return sheets.resolve_columns(_sheet_rows(spark, folder))
+
+
+def landed_pos(spark: SparkSession, folder: str) -> DataFrame:
+    return sheets.landed_pos(_sheet_rows(spark, folder))
+
+
+def landed_invoices(spark: SparkSession, folder: str) -> DataFrame:
+    return sheets.landed_invoices(_sheet_rows(spark, folder))
+
+
+def landed_invoice_items(spark: SparkSession, folder: str) -> DataFrame:
+    return sheets.landed_invoice_items(_sheet_rows(spark, folder))
+
+
+def landed_po_items(spark: SparkSession, folder: str) -> DataFrame:
+    return sheets.landed_po_items(_sheet_rows(spark, folder))
+
+
+def missing_columns_report(spark: SparkSession, folder: str) -> DataFrame:
+    return sheets.missing_columns_report(_sheet_rows(spark, folder))
+
+
+def billed_measures(spark: SparkSession, folder: str) -> DataFrame:
+    return sheets.billed_measures(sheets.landed_invoice_items(_sheet_rows(spark, folder)))
+
+
+def po_line_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return sheets.po_line_totals(sheets.landed_po_items(_sheet_rows(spark, folder)))
+
+
+def active_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    return uploads.active_snapshot(read_table(spark, folder, BOOK_UPLOADS))
+
+
+def changed_books(spark: SparkSession, folder: str) -> DataFrame:
+    return uploads.changed_books(read_table(spark, folder, BOOK_UPLOADS))

@@ -19,3 +19,16 @@ def test_job_matches_sql(spark, tables_root, folder, name):
     path = os.path.join(tables_root, folder)
     job = getattr(queries, name)
     assert_same(job(spark, path), path, reference_sql()[name])
+
+
+SHEET_JOBS = ("normalize_headers", "resolve_sheets", "resolve_columns", "landed_pos", "landed_invoices",
+              "landed_invoice_items", "landed_po_items", "billed_measures", "po_line_totals",
+              "missing_columns_report")
+
+
+@pytest.mark.parametrize("name", SHEET_JOBS)
+def test_sheet_job_matches_sql_on_varied_layouts(spark, tables_root, name):
+    # The larger folder has workbooks with item sheets, aliases and missing columns.
+    path = os.path.join(tables_root, "sf0.1")
+    job = getattr(queries, name)
+    assert assert_same(job(spark, path), path, reference_sql()[name]) >= 0
