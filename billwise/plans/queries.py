@@ -8,9 +8,13 @@ SQL checks beside this module (``sql/<name>.sql``) use the same values.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from billwise.operators import matching, profile, quality, report, search, summary
+from billwise.session import work_path
+from billwise.sinks import exports
 from billwise.sources import sheets, uploads
 from billwise.tables import (
     BOOK_UPLOADS, INVOICE_HEADERS, INVOICE_LINES, PO_LINES, SHEET_ROWS, Ledger, read_table,
@@ -281,3 +285,32 @@ def active_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 def changed_books(spark: SparkSession, folder: str) -> DataFrame:
     return uploads.changed_books(read_table(spark, folder, BOOK_UPLOADS))
+
+
+# File exports: each run writes into a fresh folder under the shared work area.
+
+def _export_folder(spark: SparkSession, name: str) -> str:
+    return work_path(spark, "exports", name, uuid.uuid4().hex)
+
+
+def invoice_items_csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    led = Ledger.load(spark, folder)
+    return exports.invoice_items_csv(led.items, led.invoices, _export_folder(spark, "invoice_items_csv"))
+
+
+def po_items_csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    return exports.po_items_csv(Ledger.load(spark, folder), _export_folder(spark, "po_items_csv"))
+
+
+def uninvoiced_csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    return exports.uninvoiced_csv(Ledger.load(spark, folder), _export_folder(spark, "uninvoiced_csv"))
+
+
+def lite_invoice_items_for_pattern(spark: SparkSession, folder: str) -> DataFrame:
+    led = Ledger.load(spark, folder)
+    return exports.lite_items_for_pattern(led.invoices, led.items, LITE_ITEMS_PATTERN,
+                                          _export_folder(spark, "lite_items_csv"))
+
+
+def po_pack_export(spark: SparkSession, folder: str) -> DataFrame:
+    return exports.po_packs(Ledger.load(spark, folder), _export_folder(spark, "po_packs"))
