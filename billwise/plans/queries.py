@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from billwise.operators import matching, profile, quality, report, search, summary
+from billwise.plans import maintain
 from billwise.session import work_path
 from billwise.sinks import exports
 from billwise.sources import sheets, uploads
@@ -314,3 +315,18 @@ def lite_invoice_items_for_pattern(spark: SparkSession, folder: str) -> DataFram
 
 def po_pack_export(spark: SparkSession, folder: str) -> DataFrame:
     return exports.po_packs(Ledger.load(spark, folder), _export_folder(spark, "po_packs"))
+
+
+# Jobs that write maintained tables under the shared work area.
+
+def reconcile_books(spark: SparkSession, folder: str) -> DataFrame:
+    return maintain.reconcile_books(Ledger.load(spark, folder), work_path(spark, "reconcile", uuid.uuid4().hex))
+
+
+def active_snapshot_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return maintain.publish_snapshots(_sheet_rows(spark, folder), read_table(spark, folder, BOOK_UPLOADS),
+                                      work_path(spark, "snapshots", uuid.uuid4().hex))
+
+
+def legacy_book_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return maintain.legacy_reconciliation(_sheet_rows(spark, folder), read_table(spark, folder, BOOK_UPLOADS))

@@ -74,6 +74,9 @@ def replace_groups(new_rows: DataFrame, path: str, group: Sequence[str],
         return
     touched_keys = with_bucket((touched if touched is not None else new_rows).select(*group).distinct(),
                                group, buckets)
+    if group == ["_book"]:
+        _replace_books(rows.select(*schema.fieldNames()), touched_keys, path)
+        return
     current = read_maintained(spark, path)
     in_touched_parts = current.join(touched_keys.select("_book", BUCKET).distinct(), ["_book", BUCKET], "left_semi")
     cond = [in_touched_parts[g].eqNullSafe(touched_keys[g]) for g in group]
@@ -91,3 +94,17 @@ def replace_groups(new_rows: DataFrame, path: str, group: Sequence[str],
     whole = others.select(*schema.fieldNames()).unionByName(merged).checkpoint(eager=True)
     (whole.write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("_book", BUCKET).parquet(path))
+
+
+def _replace_books(rows: DataFrame, touched: DataFrame, path: str) -> None:
+    """Whole-book replacement: every partition belongs to one book, so nothing is kept."""
+    emptied = touched.join(rows.select("_book").distinct(), "_book", "left_anti")
+    if emptied.isEmpty():
+        _write(rows, path, "overwrite")
+        return
+    spark = rows.sparkSession
+    checkpoint_dir(spark)
+    others = read_maintained(spark, path).join(touched.select("_book").distinct(), "_book", "left_anti")
+    whole = others.select(*rows.columns).unionByName(rows).checkpoint(eager=True)
+    (whole.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("_book", BUCKET).parquet(path))
