@@ -124,3 +124,40 @@ def ingest_manifest(spark: SparkSession, folder: str, manifest_path: str,
     rows = manifest_rows(spark, folder, run_time or dt.datetime.now(dt.timezone.utc))
     rows.write.mode("append").parquet(manifest_path)
     return rows
+
+
+ROWS_SCHEMA = StructType([
+    StructField("path", StringType()),
+    StructField("sheet", StringType()),
+    StructField("sheet_index", IntegerType()),
+    StructField("_row", LongType()),
+    StructField("cells", ArrayType(StringType())),
+    StructField("ERROR", StringType()),
+])
+
+
+def _parse_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    buf: list[tuple] = []
+    for batch in batches:
+        for path, content in zip(batch["path"], batch["content"]):
+            try:
+                for sheet, index, rows in xlsx.read_sheets(bytes(content)):
+                    for number, cells in rows:
+                        buf.append((path, sheet, index, number, cells, None))
+                        if len(buf) >= _BATCH_ROWS:
+                            yield pd.DataFrame(buf, columns=ROWS_SCHEMA.fieldNames())
+                            buf.clear()
+            except (xlsx.UnreadableWorkbook, ValueError, KeyError) as exc:
+                buf.append((path, None, None, None, None, f"unreadable workbook: {exc}"))
+    if buf:
+        yield pd.DataFrame(buf, columns=ROWS_SCHEMA.fieldNames())
+
+
+def sheet_rows_of(files: DataFrame) -> DataFrame:
+    """Every spreadsheet row (header included, as ``_row`` 0) of the given binary files.
+
+    ``files`` has ``path`` and ``content``; unreadable files give one row
+    with ERROR set.
+    """
+    ship_package(files.sparkSession)
+    return files.select("path", "content").mapInPandas(_parse_rows, ROWS_SCHEMA)
