@@ -29,7 +29,11 @@ def clean(c: str | Column) -> Column:
     Inner spaces, case and other characters are kept, so ``' 4500001 '`` and
     ``'4500001'`` are one key while ``'SR-1'`` and ``'sr-1'`` stay two.
     """
-    trimmed = F.btrim(_col(c).cast("string"), F.lit(WHITESPACE))
+    # Plain trim removes spaces cheaply; the full Unicode trim, which scans
+    # the whole string, runs only when an end still holds other whitespace.
+    spaced = F.trim(_col(c).cast("string"))
+    at_ends = F.substring(spaced, 1, 1).isin(*WHITESPACE) | F.substring(spaced, -1, 1).isin(*WHITESPACE)
+    trimmed = F.when(at_ends, F.btrim(spaced, F.lit(WHITESPACE))).otherwise(spaced)
     return F.nullif(trimmed, F.lit(""))
 
 

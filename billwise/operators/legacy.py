@@ -27,12 +27,13 @@ def legacy_summary(rows: DataFrame) -> DataFrame:
     cells``), normally one active version per workbook.
     """
     keys = ["upload_id", "_book", "PO_NUMBER"]
-    pos = sheets.landed_pos(rows).where(F.col("PO_NUMBER").isNotNull())
+    roles = sheets.sheet_roles(rows)
+    pos = sheets.landed_pos(rows, roles).where(F.col("PO_NUMBER").isNotNull())
     amounts = pos.groupBy(*keys).agg(
         F.min_by(loose_amount("PO_AMOUNT"), "_row").alias("_amt"), F.max("HAS_AMOUNT").alias("_has_amount"))
-    invoices = sheets.landed_invoices(rows).where(F.col("PO_NUMBER").isNotNull())
+    invoices = sheets.landed_invoices(rows, roles).where(F.col("PO_NUMBER").isNotNull())
     invoiced = invoices.groupBy(*keys).agg(F.sum(loose_amount("INVOICE_AMOUNT")).alias("_inv"))
-    open_lines = outstanding_lines(rows).groupBy(*keys).agg(
+    open_lines = outstanding_lines(rows, roles).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("OPEN_LINES"), F.sum("REMAIN_AMT").cast(AMOUNT).alias("OPEN_AMOUNT"))
     joined = amounts.join(invoiced, keys, "left").join(open_lines, keys, "left")
     amount = F.when(F.col("_has_amount"), F.coalesce("_amt", _zero()))
@@ -44,19 +45,20 @@ def legacy_summary(rows: DataFrame) -> DataFrame:
         F.coalesce("OPEN_AMOUNT", _zero()).cast(AMOUNT).alias("OPEN_AMOUNT"))
 
 
-def outstanding_lines(rows: DataFrame) -> DataFrame:
+def outstanding_lines(rows: DataFrame, roles: DataFrame | None = None) -> DataFrame:
     """PO lines not fully billed, by each workbook's own columns."""
-    items = sheets.landed_invoice_items(rows).where(F.col("INVOICE_NUMBER").isNotNull() & F.col("HAS_LINE"))
+    roles = roles if roles is not None else sheets.sheet_roles(rows)
+    items = sheets.landed_invoice_items(rows, roles).where(F.col("INVOICE_NUMBER").isNotNull() & F.col("HAS_LINE"))
     measured = items.join(sheets.billed_measures(items), ["upload_id", "_row"])
     sums = (measured.groupBy("upload_id", "INVOICE_NUMBER", "LINE")
             .agg(F.sum(F.coalesce("BQTY", _zero())).alias("_q"), F.sum(F.coalesce("BAMT", _zero())).alias("_a")))
-    links = (sheets.landed_invoices(rows).where(F.col("INVOICE_NUMBER").isNotNull() & F.col("PO_NUMBER").isNotNull())
+    links = (sheets.landed_invoices(rows, roles).where(F.col("INVOICE_NUMBER").isNotNull() & F.col("PO_NUMBER").isNotNull())
              .groupBy("upload_id", "INVOICE_NUMBER", "PO_NUMBER").agg(F.count(F.lit(1)).alias("_n")))
     billed = (sums.join(links, ["upload_id", "INVOICE_NUMBER"])
               .groupBy("upload_id", "PO_NUMBER", "LINE")
               .agg(F.sum(F.col("_q") * F.col("_n")).cast(AMOUNT).alias("BILLED_QTY"),
                    F.sum(F.col("_a") * F.col("_n")).cast(AMOUNT).alias("BILLED_AMT")))
-    po_items = sheets.landed_po_items(rows).where(F.col("PO_NUMBER").isNotNull())
+    po_items = sheets.landed_po_items(rows, roles).where(F.col("PO_NUMBER").isNotNull())
     lines = po_items.join(sheets.po_line_totals(po_items), ["upload_id", "_row"])
     cond = ((lines["upload_id"] == billed["upload_id"]) & (lines["PO_NUMBER"] == billed["PO_NUMBER"])
             & lines["LINE"].eqNullSafe(billed["LINE"]))

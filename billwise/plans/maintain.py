@@ -148,7 +148,7 @@ SHEET_ROW_COLUMNS = ["upload_id", "_book", "sheet", "sheet_index", "_row", "cell
 
 def eligible_uploads(sheet_rows: DataFrame, upload_records: DataFrame) -> DataFrame:
     """Uploads that have scanned rows and no fatal finding for the POs or Invoices role."""
-    fatal = (sheets.missing_columns_report(sheet_rows)
+    fatal = (sheets.missing_columns_report(sheet_rows, sheets.sheet_roles(sheet_rows))
              .where((F.col("SEVERITY") == "fatal") & F.col("ROLE").isin(sheets.POS, sheets.INVOICES))
              .select("upload_id").distinct())
     with_rows = sheet_rows.select("upload_id").distinct()

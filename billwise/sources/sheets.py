@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from billwise.functions import AMOUNT, WHITESPACE, clean, loose_amount
 from billwise.operators.joins import join_small
+from billwise.session import checkpoint_dir
 
 POS, INVOICES, INVOICE_ITEMS, PO_ITEMS = "POs", "Invoices", "InvoiceItems", "POItems"
 ROLES = (POS, INVOICES, INVOICE_ITEMS, PO_ITEMS)
@@ -157,9 +158,23 @@ def _data_rows(sheet_rows: DataFrame, sheets: DataFrame) -> DataFrame:
     return join_small(rows, sheets, ["upload_id", "sheet_index"])
 
 
-def landed_pos(sheet_rows: DataFrame) -> DataFrame:
+def sheet_roles(sheet_rows: DataFrame) -> DataFrame:
+    """:func:`role_sheets`, computed once and checkpointed for reuse by several landings.
+
+    It holds one row per sheet, so writing it is cheap, and every landing
+    that reuses it skips a pass over the sheet rows.
+    """
+    checkpoint_dir(sheet_rows.sparkSession)
+    return role_sheets(sheet_rows).checkpoint(eager=True)
+
+
+def _roles(sheet_rows: DataFrame, roles: DataFrame | None) -> DataFrame:
+    return roles if roles is not None else role_sheets(sheet_rows)
+
+
+def landed_pos(sheet_rows: DataFrame, roles: DataFrame | None = None) -> DataFrame:
     """PO header rows of every upload under canonical names; sheets without PO_NUMBER give none."""
-    sheets = (role_sheets(sheet_rows).where((F.col("ROLE") == POS)
+    sheets = (_roles(sheet_rows, roles).where((F.col("ROLE") == POS)
                                              & F.array_contains("names", "PO_NUMBER"))
               .select("upload_id", "_book", "sheet_index", "names"))
     rows = _data_rows(sheet_rows, sheets)
@@ -172,9 +187,9 @@ def landed_pos(sheet_rows: DataFrame) -> DataFrame:
 INVOICE_COLUMNS = ["INVOICE_NUMBER", "PO_NUMBER", "INVOICE_DATE", "INVOICE_AMOUNT", "CURRENCY", "STATUS"]
 
 
-def landed_invoices(sheet_rows: DataFrame) -> DataFrame:
+def landed_invoices(sheet_rows: DataFrame, roles: DataFrame | None = None) -> DataFrame:
     """Invoice header rows under their exact canonical names; sheets without PO_NUMBER give none."""
-    sheets = (role_sheets(sheet_rows).where((F.col("ROLE") == INVOICES)
+    sheets = (_roles(sheet_rows, roles).where((F.col("ROLE") == INVOICES)
                                              & F.array_contains("names", "PO_NUMBER"))
               .select("upload_id", "_book", "sheet_index", "names"))
     rows = _data_rows(sheet_rows, sheets)
@@ -192,9 +207,9 @@ ITEM_COLUMNS = ["INVOICE_NUMBER", "LINE", "MATERIAL", "DESCRIPTION", "QTY", "UNI
 PO_ITEM_COLUMNS = ["PO_NUMBER", "LINE", "MATERIAL", "DESCRIPTION", "QTY", "UNIT_PRICE", "LINE_TOTAL"]
 
 
-def landed_invoice_items(sheet_rows: DataFrame) -> DataFrame:
+def landed_invoice_items(sheet_rows: DataFrame, roles: DataFrame | None = None) -> DataFrame:
     """Invoice items under canonical names, with HAS_LINE/QTY/TOTAL/PRICE per workbook."""
-    sheets = (role_sheets(sheet_rows).where(F.col("ROLE") == INVOICE_ITEMS)
+    sheets = (_roles(sheet_rows, roles).where(F.col("ROLE") == INVOICE_ITEMS)
               .select("upload_id", "_book", "sheet_index", "names",
                       *[_aliased(INVOICE_ITEMS, c).alias(f"_src_{c}") for c in ITEM_COLUMNS]))
     rows = _data_rows(sheet_rows, sheets)
@@ -206,12 +221,12 @@ def landed_invoice_items(sheet_rows: DataFrame) -> DataFrame:
                        F.col("_src_UNIT_PRICE").isNotNull().alias("HAS_PRICE"))
 
 
-def landed_po_items(sheet_rows: DataFrame) -> DataFrame:
+def landed_po_items(sheet_rows: DataFrame, roles: DataFrame | None = None) -> DataFrame:
     """Ordered PO lines under canonical names, with HAS_QTY/PRICE/TOTAL per workbook.
 
     Workbooks whose PO-lines sheet has no PO or no line column give no rows.
     """
-    sheets = (role_sheets(sheet_rows).where(F.col("ROLE") == PO_ITEMS)
+    sheets = (_roles(sheet_rows, roles).where(F.col("ROLE") == PO_ITEMS)
               .select("upload_id", "_book", "sheet_index", "names",
                       *[_aliased(PO_ITEMS, c).alias(f"_src_{c}") for c in PO_ITEM_COLUMNS])
               .where(F.col("_src_PO_NUMBER").isNotNull() & F.col("_src_LINE").isNotNull()))
@@ -223,13 +238,13 @@ def landed_po_items(sheet_rows: DataFrame) -> DataFrame:
                        F.col("_src_LINE_TOTAL").isNotNull().alias("HAS_TOTAL"))
 
 
-def missing_columns_report(sheet_rows: DataFrame) -> DataFrame:
+def missing_columns_report(sheet_rows: DataFrame, roles: DataFrame | None = None) -> DataFrame:
     """Missing expected columns per upload and role: (upload_id, ROLE, COLUMN, SEVERITY).
 
     Fatal findings stop reconciliation of the workbook; warnings change
     results (no variance, totals of 0) without stopping it.
     """
-    roles = role_sheets(sheet_rows)
+    roles = _roles(sheet_rows, roles)
     uploads = sheet_rows.select("upload_id").distinct()
     pos_sheet = roles.where(F.col("ROLE") == POS).select("upload_id", "names", "data_rows")
     with_pos = uploads.join(pos_sheet, "upload_id", "left")
