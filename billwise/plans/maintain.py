@@ -174,6 +174,11 @@ def publish_snapshots(sheet_rows: DataFrame, upload_records: DataFrame, snapshot
     return rows
 
 
+def legacy_open_lines(sheet_rows: DataFrame, upload_records: DataFrame) -> DataFrame:
+    """Outstanding PO lines of the active version of every legacy workbook, by its own columns."""
+    return legacy.outstanding_lines(active_rows(sheet_rows, upload_records))
+
+
 def legacy_reconciliation(sheet_rows: DataFrame, upload_records: DataFrame) -> DataFrame:
     """Per-PO summary and open lines for the active version of every legacy workbook."""
     return legacy.legacy_summary(active_rows(sheet_rows, upload_records))

@@ -330,3 +330,7 @@ def active_snapshot_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def legacy_book_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return maintain.legacy_reconciliation(_sheet_rows(spark, folder), read_table(spark, folder, BOOK_UPLOADS))
+
+
+def legacy_outstanding_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return maintain.legacy_open_lines(_sheet_rows(spark, folder), read_table(spark, folder, BOOK_UPLOADS))
