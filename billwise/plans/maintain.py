@@ -83,14 +83,16 @@ def reconcile_books(led: Ledger, out_root: str) -> DataFrame:
 
 
 ROW_IDENTITY = ["_book", "_row", "_loaded_at"]
+LOAD_BUCKETS = 4
 
 
 def _load(checked: DataFrame, good_cols: list, bad_cols: list, good_table: str, quarantine: str) -> DataFrame:
     identities = checked.select(*ROW_IDENTITY).distinct()
     good = checked.where(F.col("REASON").isNull()).select(*good_cols)
     bad = checked.where(F.col("REASON").isNotNull()).select(*bad_cols)
-    replace_groups(good, good_table, ROW_IDENTITY, touched=identities)
-    replace_groups(bad, quarantine, ROW_IDENTITY, touched=identities)
+    # A load touches rows all over a book, so few buckets keep the rewrite cheap.
+    replace_groups(good, good_table, ROW_IDENTITY, touched=identities, buckets=LOAD_BUCKETS)
+    replace_groups(bad, quarantine, ROW_IDENTITY, touched=identities, buckets=LOAD_BUCKETS)
     return good
 
 

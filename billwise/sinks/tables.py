@@ -22,7 +22,8 @@ from billwise.session import checkpoint_dir
 from billwise.sinks.files import _filesystem
 
 BUCKET = "_bucket"
-DEFAULT_BUCKETS = 64
+# Hash buckets per book: an update rewrites only the buckets it touches.
+DEFAULT_BUCKETS = 8
 
 
 def table_exists(path: str) -> bool:
@@ -52,7 +53,10 @@ def read_maintained(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _write(df: DataFrame, path: str, mode: str) -> None:
-    (df.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+    # One writer task per (book, bucket) partition keeps one file per partition
+    # instead of one per task and partition; a large book still spreads over
+    # its buckets.
+    (df.repartition("_book", BUCKET).write.mode(mode).option("partitionOverwriteMode", "dynamic")
      .partitionBy("_book", BUCKET).parquet(path))
 
 
@@ -92,7 +96,7 @@ def replace_groups(new_rows: DataFrame, path: str, group: Sequence[str],
     # a partition, so the table is rewritten whole from a checkpointed copy.
     others = current.join(touched_keys.select("_book", BUCKET).distinct(), ["_book", BUCKET], "left_anti")
     whole = others.select(*schema.fieldNames()).unionByName(merged).checkpoint(eager=True)
-    (whole.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    (whole.repartition("_book", BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("_book", BUCKET).parquet(path))
 
 
@@ -106,5 +110,5 @@ def _replace_books(rows: DataFrame, touched: DataFrame, path: str) -> None:
     checkpoint_dir(spark)
     others = read_maintained(spark, path).join(touched.select("_book").distinct(), "_book", "left_anti")
     whole = others.select(*rows.columns).unionByName(rows).checkpoint(eager=True)
-    (whole.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    (whole.repartition("_book", BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("_book", BUCKET).parquet(path))
