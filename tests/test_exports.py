@@ -59,3 +59,21 @@ def test_po_packs_hold_invoices_and_items(spark, scratch):
     empty = open(os.path.join(scratch, safe_name(golden.BOOK), "4500004_pack.xlsx"), "rb").read()
     sheets = {name: list(rows) for name, _, rows in xlsx.read_sheets(empty)}
     assert [len(v) for v in sheets.values()] == [1, 1]
+
+
+def test_oversized_po_is_split_into_numbered_packs(spark, scratch):
+    from billwise.sinks.packs import export_po_packs
+
+    # Made-up rows: PO "BIG" has 7 invoices, above a sheet limit of 3 set for the test.
+    keys = spark.createDataFrame([("b", "BIG"), ("b", "SMALL")], "_book string, PO_NUMBER string")
+    inv = spark.createDataFrame([("b", "BIG", i, f"I-{i}") for i in range(1, 8)] + [("b", "SMALL", 9, "I-9")],
+                                "_book string, PO_NUMBER string, _row bigint, INVOICE_NUMBER string")
+    items = spark.createDataFrame([("b", "BIG", 1, "I-1")], "_book string, PO_NUMBER string, _row bigint, INVOICE_NUMBER string")
+    out = sorted((r.FILE_NAME, r.INVOICE_ROWS, r.ITEM_ROWS) for r in
+                 export_po_packs(keys, inv, items, scratch, ["INVOICE_NUMBER"], ["INVOICE_NUMBER"], sheet_limit=3)
+                 .collect())
+    assert out == [("BIG_pack.xlsx", 3, 1), ("BIG_pack_2.xlsx", 3, 0), ("BIG_pack_3.xlsx", 1, 0),
+                   ("SMALL_pack.xlsx", 1, 0)]
+    content = open(os.path.join(scratch, "b", "BIG_pack_2.xlsx"), "rb").read()
+    sheets = {name: list(rows) for name, _, rows in xlsx.read_sheets(content)}
+    assert [r[1][0] for r in sheets["Invoices"][1:]] == ["I-4", "I-5", "I-6"]
