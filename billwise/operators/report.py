@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from billwise.functions import AMOUNT, clean, clean_columns
 from billwise.operators.matching import (
-    billed_by_line, clean_items, invoice_po_counts, po_keys, uninvoiced_from_billed,
+    billed_by_line, clean_items, invoice_po_counts, uninvoiced_from_billed,
 )
 from billwise.operators.summary import po_summary
 
@@ -33,10 +33,10 @@ def po_reconciliation_report(pos: DataFrame, po_lines: DataFrame, invoices: Data
     """One row per PO: summary figures plus invoice, item and open-line counts.
 
     Each count is aggregated to one row per (_book, PO_NUMBER) before the
-    joins, so all joins are between co-partitioned aggregates.
+    joins, so all joins are between co-partitioned aggregates; the summary's
+    left joins keep only listed POs.
     """
     summary = po_summary(pos, invoices)
-    listed = po_keys(pos)
     inv_counts = (invoices.select("_book", clean("PO_NUMBER").alias("PO_NUMBER"))
                   .where(F.col("PO_NUMBER").isNotNull())
                   .groupBy("_book", "PO_NUMBER").agg(F.count(F.lit(1)).alias("INVOICES")))
@@ -51,7 +51,7 @@ def po_reconciliation_report(pos: DataFrame, po_lines: DataFrame, invoices: Data
                   .agg(F.count(F.lit(1)).alias("OPEN_LINES"),
                        F.sum("REMAIN_AMT").cast(AMOUNT).alias("OPEN_AMOUNT")))
     out = (summary
-           .join(inv_counts.join(listed, ["_book", "PO_NUMBER"], "left_semi"), ["_book", "PO_NUMBER"], "left")
+           .join(inv_counts, ["_book", "PO_NUMBER"], "left")
            .join(item_counts, ["_book", "PO_NUMBER"], "left")
            .join(open_lines, ["_book", "PO_NUMBER"], "left"))
     return out.select(
