@@ -72,7 +72,9 @@ def _parse_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                             yield flush()
                     if data_rows == 0:
                         buf.append((name, sheet, index, None, header, None, None))
-            except (xlsx.UnreadableWorkbook, ValueError, KeyError) as exc:
+            except Exception as exc:
+                # Any failure inside one file becomes that file's error row; rows
+                # already read from it before a mid-file failure stay.
                 buf.append((name, None, None, None, None, None, f"unreadable workbook: {exc}"))
             if len(buf) >= _BATCH_ROWS:
                 yield flush()
@@ -147,7 +149,7 @@ def _parse_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                         if len(buf) >= _BATCH_ROWS:
                             yield pd.DataFrame(buf, columns=ROWS_SCHEMA.fieldNames())
                             buf.clear()
-            except (xlsx.UnreadableWorkbook, ValueError, KeyError) as exc:
+            except Exception as exc:
                 buf.append((path, None, None, None, None, f"unreadable workbook: {exc}"))
     if buf:
         yield pd.DataFrame(buf, columns=ROWS_SCHEMA.fieldNames())
