@@ -32,12 +32,33 @@ def clean_items(items: DataFrame) -> DataFrame:
     return items.select("_book", "_row", *[clean(c).alias(c) for c in ITEM_CELLS])
 
 
+def keyed_items(items: DataFrame) -> DataFrame:
+    """Invoice items with a clean invoice key and the other cells still raw.
+
+    Cells that are only shown are cleaned after joins and filters, so the
+    work runs on fewer rows and after the shuffle.
+    """
+    return items.select("_book", "_row", clean("INVOICE_NUMBER").alias("INVOICE_NUMBER"),
+                        *[F.col(c) for c in ITEM_CELLS if c != "INVOICE_NUMBER"])
+
+
+def _shown(cells: list[str]) -> list:
+    return [clean(c).alias(c) for c in cells]
+
+
 def clean_po_lines(po_lines: DataFrame) -> DataFrame:
     """PO lines with a non-null clean PO key, as (_book, _row, clean cells)."""
     return (po_lines.select("_book", "_row", *[clean(c).alias(c) for c in PO_LINE_CELLS])
             .where(F.col("PO_NUMBER").isNotNull()))
 
 
+def keyed_po_lines(po_lines: DataFrame) -> DataFrame:
+    """PO lines with a non-null clean PO key and clean LINE; other cells still raw."""
+    return (po_lines.select("_book", "_row", clean("PO_NUMBER").alias("PO_NUMBER"), clean("LINE").alias("LINE"),
+                            *[F.col(c) for c in PO_LINE_CELLS[2:]])
+            .where(F.col("PO_NUMBER").isNotNull()))
+
+
 def invoice_po_counts(invoices: DataFrame) -> DataFrame:
     """(_book, INVOICE_NUMBER, PO_NUMBER, _headers): how many header rows tie the invoice to the PO."""
     return (invoices.select("_book", clean("INVOICE_NUMBER").alias("INVOICE_NUMBER"),
@@ -54,11 +75,10 @@ def items_with_po(items: DataFrame, invoices: DataFrame) -> DataFrame:
     NULL PO.  A PO column on the items, if any, is ignored: the header wins.
     """
     links = invoice_po_counts(invoices)
-    it = clean_items(items)
-    joined = it.join(links, ["_book", "INVOICE_NUMBER"], "left")
+    joined = keyed_items(items).join(links, ["_book", "INVOICE_NUMBER"], "left")
     copies = F.explode(F.array_repeat(F.lit(True), F.coalesce(F.col("_headers"), F.lit(1)).cast("int")))
     return (joined.withColumn("_copy", copies)
-            .select("_book", "_row", *ITEM_CELLS, "PO_NUMBER"))
+            .select("_book", "_row", "INVOICE_NUMBER", *_shown(ITEM_CELLS[1:]), "PO_NUMBER"))
 
 
 def po_keys(pos: DataFrame) -> DataFrame:
@@ -83,9 +103,9 @@ def po_invoice_items(pos: DataFrame, invoices: DataFrame, items: DataFrame) -> D
     """
     links = (invoice_po_counts(invoices).where(F.col("PO_NUMBER").isNotNull())
              .join(po_keys(pos), ["_book", "PO_NUMBER"], "left_semi"))
-    joined = clean_items(items).join(links, ["_book", "INVOICE_NUMBER"], "inner")
+    joined = keyed_items(items).join(links, ["_book", "INVOICE_NUMBER"], "inner")
     return (joined.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), F.col("_headers").cast("int"))))
-            .select("_book", "_row", "PO_NUMBER", *ITEM_CELLS))
+            .select("_book", "_row", "PO_NUMBER", "INVOICE_NUMBER", *_shown(ITEM_CELLS[1:])))
 
 
 def item_sums(items: DataFrame) -> DataFrame:
@@ -131,7 +151,7 @@ def match_po_lines(po_lines: DataFrame, billed: DataFrame) -> DataFrame:
 
     Billed lines never ordered do not appear; material is not compared.
     """
-    matched = _match(clean_po_lines(po_lines), billed)
+    matched = _match(keyed_po_lines(po_lines), billed)
     return matched.select("_book", "_row", "PO_NUMBER", "LINE", "BILLED_QTY", "BILLED_AMT")
 
 
@@ -151,7 +171,7 @@ def remaining_balance(po_lines: DataFrame, billed: DataFrame) -> DataFrame:
     Over-billing clips to 0 while credits (negative billing) raise the
     remainder above the order.  Nothing is filtered.
     """
-    out = _balances(_match(clean_po_lines(po_lines), billed))
+    out = _balances(_match(keyed_po_lines(po_lines), billed))
     return out.select("_book", "_row", "PO_NUMBER", "LINE", "PO_LINE_TOTAL", "BILLED_QTY",
                       "BILLED_AMT", "REMAIN_QTY", "REMAIN_AMT")
 
@@ -163,10 +183,12 @@ def uninvoiced_lines(po_lines: DataFrame, items: DataFrame, invoices: DataFrame)
 
 def uninvoiced_from_billed(po_lines: DataFrame, billed: DataFrame) -> DataFrame:
     """Outstanding lines given precomputed billed figures per (_book, PO_NUMBER, LINE)."""
-    out = _balances(_match(clean_po_lines(po_lines), billed))
+    # Amounts read the same from raw and clean text, so only the key columns
+    # are cleaned before the join; shown cells are cleaned for output rows.
+    out = _balances(_match(keyed_po_lines(po_lines), billed))
     return (out.where((F.col("REMAIN_QTY") > 0) | (F.col("REMAIN_AMT") > 0))
-            .select("_book", "_row", *PO_LINE_CELLS, "PO_LINE_TOTAL", "BILLED_QTY",
-                    "BILLED_AMT", "REMAIN_QTY", "REMAIN_AMT"))
+            .select("_book", "_row", "PO_NUMBER", "LINE", *_shown(PO_LINE_CELLS[2:]), "PO_LINE_TOTAL",
+                    "BILLED_QTY", "BILLED_AMT", "REMAIN_QTY", "REMAIN_AMT"))
 
 
 def billed_unordered_lines(po_lines: DataFrame, billed: DataFrame) -> DataFrame:

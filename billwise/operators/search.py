@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billwise.functions import AMOUNT, clean, strict_amount
-from billwise.operators.matching import INVOICE_CELLS, ITEM_CELLS, PO_LINE_CELLS, clean_items
+from billwise.operators.matching import INVOICE_CELLS, ITEM_CELLS, PO_LINE_CELLS, clean_items, keyed_items
 from billwise.operators.ordering import ordinal_within
 from billwise.operators.summary import keyed_pos
 
@@ -167,8 +167,8 @@ def matched_invoice_numbers(invoices: DataFrame, pattern: str) -> DataFrame:
 def lite_invoice_items_for_pattern(invoices: DataFrame, items: DataFrame, pattern: str) -> DataFrame:
     """Items of every invoice whose PO fully matches ``pattern``; each item once."""
     matched = matched_invoice_numbers(invoices, pattern)
-    return (clean_items(items).join(matched, ["_book", "INVOICE_NUMBER"], "left_semi")
-            .select("_book", "_row", *ITEM_CELLS))
+    return (keyed_items(items).join(matched, ["_book", "INVOICE_NUMBER"], "left_semi")
+            .select("_book", "_row", "INVOICE_NUMBER", *[clean(c).alias(c) for c in ITEM_CELLS[1:]]))
 
 
 def lite_pattern_totals(pos: DataFrame, invoices: DataFrame, pattern: str) -> DataFrame:
