@@ -25,9 +25,16 @@ def _col(c: str | Column) -> Column:
 
 
 def loose_amount(c: str | Column) -> Column:
-    """Keep only digits, '.' and '-', then read a decimal; NULL when that is no number."""
-    kept = F.regexp_replace(_col(c).cast("string"), r"[^0-9.\-]", "")
-    return kept.try_cast(AMOUNT)
+    """Keep only digits, '.' and '-', then read a decimal; NULL when that is no number.
+
+    Text without an exponent letter that already reads as a decimal reads the
+    same after the deletion, so it is cast directly; only the rest goes
+    through the character deletion.
+    """
+    text = _col(c).cast("string")
+    direct = F.when(~(text.contains("e") | text.contains("E")), text.try_cast(AMOUNT))
+    kept = F.regexp_replace(text, r"[^0-9.\-]", "")
+    return F.coalesce(direct, kept.try_cast(AMOUNT))
 
 
 def strict_amount(c: str | Column) -> Column:
