@@ -81,6 +81,26 @@ def items_with_po(items: DataFrame, invoices: DataFrame) -> DataFrame:
             .select("_book", "_row", "INVOICE_NUMBER", *_shown(ITEM_CELLS[1:]), "PO_NUMBER"))
 
 
+def items_for_po(items: DataFrame, invoices: DataFrame, po: str | None = None) -> DataFrame:
+    """Billed items with their invoice's PO, items of unknown invoices left out.
+
+    ``po`` keeps one PO; the PO filter reaches the invoice headers, so only
+    that PO's invoices are joined.
+    """
+    links = invoice_po_counts(only_po(invoices, po)).where(F.col("PO_NUMBER").isNotNull())
+    joined = keyed_items(items).join(links, ["_book", "INVOICE_NUMBER"], "inner")
+    return (joined.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), F.col("_headers").cast("int"))))
+            .select("_book", "_row", "INVOICE_NUMBER", *_shown(ITEM_CELLS[1:]), "PO_NUMBER"))
+
+
+def only_po(df: DataFrame, po: str | None) -> DataFrame:
+    """``df`` restricted to rows whose clean PO_NUMBER is ``po`` (all rows when ``po`` is None)."""
+    if po is None:
+        return df
+    p = po.strip()
+    return df.where(F.col("PO_NUMBER").contains(p) & (clean("PO_NUMBER") == F.lit(p)))
+
+
 def po_keys(pos: DataFrame) -> DataFrame:
     """Distinct (_book, PO_NUMBER) listed in the PO headers."""
     return (pos.select("_book", clean("PO_NUMBER").alias("PO_NUMBER"))
@@ -176,9 +196,10 @@ def remaining_balance(po_lines: DataFrame, billed: DataFrame) -> DataFrame:
                       "BILLED_AMT", "REMAIN_QTY", "REMAIN_AMT")
 
 
-def uninvoiced_lines(po_lines: DataFrame, items: DataFrame, invoices: DataFrame) -> DataFrame:
-    """Ordered lines not yet fully billed by quantity or by amount."""
-    return uninvoiced_from_billed(po_lines, billed_by_line(items, invoices))
+def uninvoiced_lines(po_lines: DataFrame, items: DataFrame, invoices: DataFrame,
+                     po: str | None = None) -> DataFrame:
+    """Ordered lines not yet fully billed by quantity or by amount (optionally of one PO)."""
+    return uninvoiced_from_billed(only_po(po_lines, po), billed_by_line(items, only_po(invoices, po)))
 
 
 def uninvoiced_from_billed(po_lines: DataFrame, billed: DataFrame) -> DataFrame:

@@ -23,9 +23,13 @@ def project_columns(df: DataFrame, preferred: list[str] | None = None,
     return out.withColumnsRenamed(rename) if rename else out
 
 
-def normalize_cells(df: DataFrame) -> DataFrame:
-    """Same rows and columns with every text cell trimmed and blanks made NULL."""
-    return clean_columns(df)
+def normalize_cells(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Same rows and columns with text cells trimmed and blanks made NULL.
+
+    All text columns by default; the light lookup cleans only its key columns
+    (``columns=["PO_NUMBER", "INVOICE_NUMBER"]``).
+    """
+    return clean_columns(df, columns)
 
 
 def po_reconciliation_report(pos: DataFrame, po_lines: DataFrame, invoices: DataFrame,

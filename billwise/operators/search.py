@@ -74,6 +74,23 @@ def _equals_param(raw: str, value: str) -> Column:
     return F.col(raw).contains(value) & (clean(raw) == F.lit(value))
 
 
+def filter_po(df: DataFrame, po: str) -> DataFrame:
+    """Rows of any sheet table (POs, invoices, PO lines) whose clean PO_NUMBER equals ``po``.
+
+    All columns are kept as they are; an empty ``po`` matches nothing.
+    """
+    p = strip_param(po)
+    return df.where(_equals_param("PO_NUMBER", p)) if p else df.limit(0)
+
+
+def items_for_invoices(items: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Items of every invoice number listed in ``invoices`` (same workbook), each item once."""
+    wanted = (invoices.select("_book", clean("INVOICE_NUMBER").alias("INVOICE_NUMBER"))
+              .where(F.col("INVOICE_NUMBER").isNotNull()).distinct())
+    return (keyed_items(items).join(wanted, ["_book", "INVOICE_NUMBER"], "left_semi")
+            .select("_book", "_row", "INVOICE_NUMBER", *[clean(c).alias(c) for c in ITEM_CELLS[1:]]))
+
+
 def rows_for_po(po_lines: DataFrame, po: str) -> DataFrame:
     """Ordered lines of one PO number, in every workbook, matched exactly after cleaning."""
     p = strip_param(po)

@@ -20,6 +20,11 @@ def zero():
     return F.lit(0).cast(AMOUNT)
 
 
+def _only_po(df: DataFrame, po: str) -> DataFrame:
+    p = po.strip()
+    return df.where(F.col("PO_NUMBER").contains(p) & (clean("PO_NUMBER") == F.lit(p)))
+
+
 def keyed_pos(pos: DataFrame) -> DataFrame:
     """PO header rows with a clean, non-null key: (_book, _row, PO_NUMBER, PO_AMOUNT text)."""
     return (pos.select("_book", "_row", clean("PO_NUMBER").alias("PO_NUMBER"),
@@ -58,11 +63,13 @@ def invoiced_total(invoices: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def po_summary(pos: DataFrame, invoices: DataFrame,
-               tolerance: Decimal | float | str = DEFAULT_TOLERANCE) -> DataFrame:
-    """For every listed PO: PO_AMOUNT, INVOICED, signed VARIANCE and PO_STATUS.
+               tolerance: Decimal | float | str = DEFAULT_TOLERANCE, po: str | None = None) -> DataFrame:
+    """For every listed PO (or only ``po``): PO_AMOUNT, INVOICED, signed VARIANCE and PO_STATUS.
 
     Invoices naming a PO their workbook does not list add nothing.
     """
+    if po is not None:
+        pos, invoices = _only_po(pos, po), _only_po(invoices, po)
     amounts = po_amount(pos).drop("FIRST_ROW")
     invoiced = invoiced_total(invoices).drop("INVOICE_ROWS")
     joined = amounts.join(invoiced, ["_book", "PO_NUMBER"], "left")

@@ -81,32 +81,39 @@ def _fuzzy(target: str) -> Column:
     return squeezed.contains(target.lower())
 
 
-def _candidates() -> Column:
-    """Every (role, rank) a sheet could serve, lower rank preferred."""
+def _candidates(fuzzy: bool = True) -> Column:
+    """Every (role, rank) a sheet could serve, lower rank preferred.
+
+    Without ``fuzzy`` (the light lookup's rule) names must match exactly;
+    the positional fallbacks still apply.
+    """
     def opt(role: str, rank: int, cond: Column) -> Column:
         return F.when(cond, F.struct(F.lit(role).alias("ROLE"), F.lit(rank).alias("rank")))
 
     def exact(target: str) -> Column:
         return F.col("sheet") == F.lit(target)
 
+    def loose(target: str) -> Column:
+        return _fuzzy(target) if fuzzy else F.lit(False)
+
     pos_in_book = F.col("_position")
     return F.array(
-        opt(POS, 0, exact("POs")), opt(POS, 1, _fuzzy("POs")), opt(POS, 2, pos_in_book == 0),
-        opt(INVOICES, 0, exact("Invoices")), opt(INVOICES, 1, _fuzzy("Invoices")),
+        opt(POS, 0, exact("POs")), opt(POS, 1, loose("POs")), opt(POS, 2, pos_in_book == 0),
+        opt(INVOICES, 0, exact("Invoices")), opt(INVOICES, 1, loose("Invoices")),
         opt(INVOICES, 2, pos_in_book == 1), opt(INVOICES, 3, pos_in_book == 0),
-        opt(INVOICE_ITEMS, 0, exact("InvoiceItems")), opt(INVOICE_ITEMS, 1, _fuzzy("InvoiceItems")),
-        opt(PO_ITEMS, 0, exact("POItems")), opt(PO_ITEMS, 1, _fuzzy("POItems")),
-        opt(PO_ITEMS, 2, exact("PO_Items")), opt(PO_ITEMS, 3, _fuzzy("PO_Items")),
-        opt(PO_ITEMS, 4, exact("POLines")), opt(PO_ITEMS, 5, _fuzzy("POLines")),
+        opt(INVOICE_ITEMS, 0, exact("InvoiceItems")), opt(INVOICE_ITEMS, 1, loose("InvoiceItems")),
+        opt(PO_ITEMS, 0, exact("POItems")), opt(PO_ITEMS, 1, loose("POItems")),
+        opt(PO_ITEMS, 2, exact("PO_Items")), opt(PO_ITEMS, 3, loose("PO_Items")),
+        opt(PO_ITEMS, 4, exact("POLines")), opt(PO_ITEMS, 5, loose("POLines")),
     )
 
 
-def role_sheets(sheet_rows: DataFrame) -> DataFrame:
+def role_sheets(sheet_rows: DataFrame, fuzzy: bool = True) -> DataFrame:
     """(upload_id, _book, ROLE, sheet, sheet_index, names, data_rows) for every role that has a sheet."""
     sheets = sheet_list(sheet_rows)
     sheets = sheets.withColumn(
         "_position", F.row_number().over(Window.partitionBy("upload_id").orderBy("sheet_index")) - 1)
-    options = (sheets.select("*", F.explode(F.filter(_candidates(), lambda o: o.isNotNull())).alias("_o"))
+    options = (sheets.select("*", F.explode(F.filter(_candidates(fuzzy), lambda o: o.isNotNull())).alias("_o"))
                .select("upload_id", "_book", F.col("_o.ROLE").alias("ROLE"), F.col("_o.rank").alias("_rank"),
                        "sheet", "sheet_index", "names", "data_rows"))
     best = (options.groupBy("upload_id", "_book", "ROLE")
@@ -115,11 +122,14 @@ def role_sheets(sheet_rows: DataFrame) -> DataFrame:
     return best.select("upload_id", "_book", "ROLE", "_s.sheet", "_s.sheet_index", "_s.names", "_s.data_rows")
 
 
-def resolve_sheets(sheet_rows: DataFrame) -> DataFrame:
-    """One row per upload and role (all four), SHEET the chosen sheet name or NULL."""
+def resolve_sheets(sheet_rows: DataFrame, fuzzy: bool = True) -> DataFrame:
+    """One row per upload and role (all four), SHEET the chosen sheet name or NULL.
+
+    ``fuzzy=False`` skips the loose name match, as the light lookup does.
+    """
     uploads = sheet_rows.select("upload_id").distinct()
     grid = uploads.select("upload_id", F.explode(F.array(*[F.lit(r) for r in ROLES])).alias("ROLE"))
-    chosen = role_sheets(sheet_rows).select("upload_id", "ROLE", F.col("sheet").alias("SHEET"))
+    chosen = role_sheets(sheet_rows, fuzzy).select("upload_id", "ROLE", F.col("sheet").alias("SHEET"))
     return grid.join(chosen, ["upload_id", "ROLE"], "left")
 
 
