@@ -1,7 +1,8 @@
 """Scheduled refresh of a folder of workbook files.
 
-Each run lists the folder, fingerprints every file by (book path, SHA-256,
-size) and parses only files whose content is new for their book.  New
+Each run lists the folder without reading file content, reads and hashes
+only files whose (path, save time, size) is new, and parses only files whose
+content (book path, SHA-256, size) is new for their book.  New
 versions are validated and published as the book's snapshot, the affected
 books' outputs are recomputed, and only then are the fingerprints appended to
 the manifest.  A run stopped anywhere before that last step is simply redone
@@ -23,6 +24,9 @@ from billwise.sinks.tables import read_maintained, replace_groups, table_exists
 from billwise.sources.workbooks import list_workbooks, sheet_rows_of
 
 FINGERPRINT = ["_book", "sha256", "size_bytes"]
+STAMP = ["_book", "saved_at", "size_bytes"]
+# Largest number of changed files whose paths are handed to the file scan.
+PUSHDOWN_PATHS = 10_000
 
 
 def _qualified(folder: str) -> str:
@@ -42,14 +46,27 @@ def refresh_folder(spark: SparkSession, folder: str, state: str,
     state = state.rstrip("/")
     root = _qualified(folder).rstrip("/") + "/"
     stamp = run_time or dt.datetime.now(dt.timezone.utc)
-    listed = (list_workbooks(spark, folder)
-              .select("path", "content", F.col("length").alias("size_bytes"),
-                      F.col("modificationTime").alias("saved_at"),
-                      F.expr(f"substring(path, {len(root) + 1})").alias("_book"),
-                      F.sha2("content", 256).alias("sha256")))
-    seen = spark.read.parquet(f"{state}/manifest").select(*FINGERPRINT) if table_exists(f"{state}/manifest") \
-        else None
-    new = listed.join(seen, FINGERPRINT, "left_anti") if seen is not None else listed
+    book = F.expr(f"substring(path, {len(root) + 1})").alias("_book")
+    # Listing reads no file content; only files whose path, save time or size
+    # is new are read and hashed.
+    listing = (list_workbooks(spark, folder)
+               .select("path", book, F.col("length").alias("size_bytes"),
+                       F.col("modificationTime").alias("saved_at")))
+    manifest_path = f"{state}/manifest"
+    seen = spark.read.parquet(manifest_path) if table_exists(manifest_path) else None
+    candidates = listing.join(seen.select(*STAMP).distinct(), STAMP, "left_anti") if seen is not None else listing
+    candidates = candidates.persist(StorageLevel.MEMORY_AND_DISK)
+    files = list_workbooks(spark, folder)
+    if candidates.count() <= PUSHDOWN_PATHS:
+        # A short path list is evaluated by the file scan itself.
+        paths = [r.path for r in candidates.select("path").collect()]
+        files = files.where(F.col("path").isin(paths))
+    else:
+        files = files.join(candidates.select("path"), "path", "left_semi")
+    hashed = (files.select("path", "content", F.sha2("content", 256).alias("sha256"))
+              .join(candidates, "path"))
+    new = hashed.join(seen.select(*FINGERPRINT).distinct(), FINGERPRINT, "left_anti") if seen is not None \
+        else hashed
     new = new.withColumn("upload_id", F.xxhash64("_book", "sha256"))
     new_files = new.drop("content").persist(StorageLevel.MEMORY_AND_DISK)
     parsed = sheet_rows_of(new.select("path", "content")).join(
@@ -75,9 +92,13 @@ def refresh_folder(spark: SparkSession, folder: str, state: str,
                           F.coalesce("POS", F.lit(0)).cast("bigint").alias("POS"),
                           F.coalesce("OPEN_LINES", F.lit(0)).cast("bigint").alias("OPEN_LINES")))
         report = report.checkpoint(eager=True)
-        (new_files.select(*FINGERPRINT, "upload_id", F.lit(stamp).alias("processed_at"))
-         .write.mode("append").parquet(f"{state}/manifest"))
+        # Every candidate is recorded, also files whose content was already
+        # seen (touched but unchanged), so they are not read again.
+        (hashed.select(*FINGERPRINT, "saved_at", F.xxhash64("_book", "sha256").alias("upload_id"),
+                       F.lit(stamp).alias("processed_at"))
+         .write.mode("append").parquet(manifest_path))
     finally:
         parsed.unpersist()
         new_files.unpersist()
+        candidates.unpersist()
     return report
