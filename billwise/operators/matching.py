@@ -7,6 +7,8 @@ header count gives exactly what a row-level join would (a reused invoice
 number bills its items once per header row) without ever materialising the
 row-level product.  A consolidated invoice holding a large share of all item
 rows therefore collapses to one row per line before any shuffle join.
+Joins that must keep every item row split hot invoice keys over many tasks
+(:func:`billwise.operators.joins.split_hot_keys`).
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billwise.functions import AMOUNT, clean, loose_amount
+from billwise.operators.joins import split_hot_keys
 
 def zero():
     return F.lit(0).cast(AMOUNT)
@@ -75,7 +78,7 @@ def items_with_po(items: DataFrame, invoices: DataFrame) -> DataFrame:
     NULL PO.  A PO column on the items, if any, is ignored: the header wins.
     """
     links = invoice_po_counts(invoices)
-    joined = keyed_items(items).join(links, ["_book", "INVOICE_NUMBER"], "left")
+    joined = split_hot_keys(keyed_items(items), links, ["_book", "INVOICE_NUMBER"], "left")
     copies = F.explode(F.array_repeat(F.lit(True), F.coalesce(F.col("_headers"), F.lit(1)).cast("int")))
     return (joined.withColumn("_copy", copies)
             .select("_book", "_row", "INVOICE_NUMBER", *_shown(ITEM_CELLS[1:]), "PO_NUMBER"))
@@ -88,7 +91,7 @@ def items_for_po(items: DataFrame, invoices: DataFrame, po: str | None = None) -
     that PO's invoices are joined.
     """
     links = invoice_po_counts(only_po(invoices, po)).where(F.col("PO_NUMBER").isNotNull())
-    joined = keyed_items(items).join(links, ["_book", "INVOICE_NUMBER"], "inner")
+    joined = split_hot_keys(keyed_items(items), links, ["_book", "INVOICE_NUMBER"], "inner")
     return (joined.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), F.col("_headers").cast("int"))))
             .select("_book", "_row", "INVOICE_NUMBER", *_shown(ITEM_CELLS[1:]), "PO_NUMBER"))
 
@@ -123,7 +126,7 @@ def po_invoice_items(pos: DataFrame, invoices: DataFrame, items: DataFrame) -> D
     """
     links = (invoice_po_counts(invoices).where(F.col("PO_NUMBER").isNotNull())
              .join(po_keys(pos), ["_book", "PO_NUMBER"], "left_semi"))
-    joined = keyed_items(items).join(links, ["_book", "INVOICE_NUMBER"], "inner")
+    joined = split_hot_keys(keyed_items(items), links, ["_book", "INVOICE_NUMBER"], "inner")
     return (joined.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), F.col("_headers").cast("int"))))
             .select("_book", "_row", "PO_NUMBER", "INVOICE_NUMBER", *_shown(ITEM_CELLS[1:])))
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billwise.functions import AMOUNT, clean, loose_amount, strict_amount
+from billwise.operators.joins import split_hot_keys
 from billwise.operators.matching import po_invoices, po_keys
 
 
@@ -31,7 +32,7 @@ def orphan_invoice_items(items: DataFrame, invoices: DataFrame) -> DataFrame:
     headers = (invoices.select("_book", clean("INVOICE_NUMBER").alias("INVOICE_NUMBER"))
                .where(F.col("INVOICE_NUMBER").isNotNull()).distinct()
                .withColumn("_known", F.lit(True)))
-    return (it.join(headers, ["_book", "INVOICE_NUMBER"], "left").where(F.col("_known").isNull())
+    return (split_hot_keys(it, headers, ["_book", "INVOICE_NUMBER"], "left").where(F.col("_known").isNull())
             .select("_book", "_row", "INVOICE_NUMBER", "LINE", "AMOUNT"))
 
 
