@@ -131,15 +131,19 @@ def po_invoice_items(pos: DataFrame, invoices: DataFrame, items: DataFrame) -> D
             .select("_book", "_row", "PO_NUMBER", "INVOICE_NUMBER", *_shown(ITEM_CELLS[1:])))
 
 
-def item_sums(items: DataFrame) -> DataFrame:
-    """Item quantity and amount summed per (_book, INVOICE_NUMBER, LINE); nulls count 0."""
+def item_sums(items: DataFrame, with_rows: bool = False) -> DataFrame:
+    """Item quantity and amount summed per (_book, INVOICE_NUMBER, LINE); nulls count 0.
+
+    With ``with_rows``, also ``_rows``, the number of item rows summed.
+    """
+    extra = [F.count(F.lit(1)).alias("_rows")] if with_rows else []
     return (items.select("_book", clean("INVOICE_NUMBER").alias("INVOICE_NUMBER"),
                          clean("LINE").alias("LINE"),
                          F.coalesce(loose_amount("QTY"), zero()).alias("_qty"),
                          F.coalesce(loose_amount("LINE_TOTAL"), zero()).alias("_amt"))
             .where(F.col("INVOICE_NUMBER").isNotNull())
             .groupBy("_book", "INVOICE_NUMBER", "LINE")
-            .agg(F.sum("_qty").alias("_qty"), F.sum("_amt").alias("_amt")))
+            .agg(F.sum("_qty").alias("_qty"), F.sum("_amt").alias("_amt"), *extra))
 
 
 def billed_from_sums(sums: DataFrame, invoices: DataFrame) -> DataFrame:

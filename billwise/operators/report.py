@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billwise.functions import AMOUNT, clean, clean_columns
-from billwise.operators.matching import (
-    billed_by_line, clean_items, invoice_po_counts, uninvoiced_from_billed,
-)
+from billwise.operators.matching import item_sums, uninvoiced_from_billed
 from billwise.operators.summary import po_summary
 
 PRESET_INVOICE_COLUMNS = ["INVOICE_NUMBER", "INVOICE_DATE", "INVOICE_AMOUNT", "CURRENCY", "STATUS",
@@ -36,21 +34,26 @@ def po_reconciliation_report(pos: DataFrame, po_lines: DataFrame, invoices: Data
                              items: DataFrame) -> DataFrame:
     """One row per PO: summary figures plus invoice, item and open-line counts.
 
-    Each count is aggregated to one row per (_book, PO_NUMBER) before the
-    joins, so all joins are between co-partitioned aggregates; the summary's
-    left joins keep only listed POs.
+    Items are read once into sums per (book, invoice, line) that also count
+    rows, and headers once into counts per (book, invoice, PO); billed
+    figures, item counts and invoice counts all derive from those two
+    aggregates.  Everything is keyed by (_book, PO_NUMBER) before the final
+    joins, and the summary's left joins keep only listed POs.
     """
     summary = po_summary(pos, invoices)
-    inv_counts = (invoices.select("_book", clean("PO_NUMBER").alias("PO_NUMBER"))
-                  .where(F.col("PO_NUMBER").isNotNull())
-                  .groupBy("_book", "PO_NUMBER").agg(F.count(F.lit(1)).alias("INVOICES")))
-    per_invoice = (clean_items(items).where(F.col("INVOICE_NUMBER").isNotNull())
-                   .groupBy("_book", "INVOICE_NUMBER").agg(F.count(F.lit(1)).alias("_items")))
-    links = invoice_po_counts(invoices).where(F.col("PO_NUMBER").isNotNull())
-    item_counts = (per_invoice.join(links, ["_book", "INVOICE_NUMBER"])
-                   .groupBy("_book", "PO_NUMBER")
-                   .agg(F.sum(F.col("_items") * F.col("_headers")).alias("ITEMS")))
-    open_lines = (uninvoiced_from_billed(po_lines, billed_by_line(items, invoices))
+    header_counts = (invoices.select("_book", clean("INVOICE_NUMBER").alias("INVOICE_NUMBER"),
+                                     clean("PO_NUMBER").alias("PO_NUMBER"))
+                     .where(F.col("PO_NUMBER").isNotNull())
+                     .groupBy("_book", "INVOICE_NUMBER", "PO_NUMBER").agg(F.count(F.lit(1)).alias("_headers")))
+    inv_counts = header_counts.groupBy("_book", "PO_NUMBER").agg(F.sum("_headers").alias("INVOICES"))
+    links = header_counts.where(F.col("INVOICE_NUMBER").isNotNull())
+    sums = item_sums(items, with_rows=True)
+    joined = sums.join(links, ["_book", "INVOICE_NUMBER"])
+    item_counts = joined.groupBy("_book", "PO_NUMBER").agg(F.sum(F.col("_rows") * F.col("_headers")).alias("ITEMS"))
+    billed = (joined.groupBy("_book", "PO_NUMBER", "LINE")
+              .agg(F.sum(F.col("_qty") * F.col("_headers")).cast(AMOUNT).alias("BILLED_QTY"),
+                   F.sum(F.col("_amt") * F.col("_headers")).cast(AMOUNT).alias("BILLED_AMT")))
+    open_lines = (uninvoiced_from_billed(po_lines, billed)
                   .groupBy("_book", "PO_NUMBER")
                   .agg(F.count(F.lit(1)).alias("OPEN_LINES"),
                        F.sum("REMAIN_AMT").cast(AMOUNT).alias("OPEN_AMOUNT")))
