@@ -24,26 +24,34 @@ def merge_uploads(batch: DataFrame, registry: str) -> None:
     """Merge a batch of upload records into the registry (one current row per book).
 
     A book's row is replaced only by a later upload (``saved_at``, then
-    ``upload_id``); the set of upload ids seen per book is kept so VERSIONS
-    counts each version once however often a batch is replayed.
+    ``upload_id``).  The upload ids seen are kept in a companion table of
+    (book, upload id) pairs, so VERSIONS counts each version once however
+    often a batch is replayed, and no book's history is ever gathered into
+    one row.
     """
     spark = batch.sparkSession
-    incoming = batch.select(*REGISTRY_COLUMNS, F.array("upload_id").alias("_seen"))
+    current_path, seen_path = f"{registry.rstrip('/')}/current", f"{registry.rstrip('/')}/seen"
+    incoming = batch.select(*REGISTRY_COLUMNS)
     books = incoming.select("_book").distinct()
     candidates = incoming
-    if table_exists(registry):
-        current = read_maintained(spark, registry).join(books, "_book", "left_semi")
-        candidates = candidates.unionByName(current.select(*REGISTRY_COLUMNS, "_seen"))
-    merged = (candidates.groupBy("_book")
-              .agg(F.max_by(F.struct(*REGISTRY_COLUMNS[1:]), F.struct("saved_at", "upload_id")).alias("_r"),
-                   F.array_sort(F.array_distinct(F.flatten(F.collect_list("_seen")))).alias("_seen"))
-              .select("_book", *[F.col(f"_r.{c}").alias(c) for c in REGISTRY_COLUMNS[1:]], "_seen"))
-    replace_groups(merged, registry, ["_book"])
+    if table_exists(current_path):
+        current = read_maintained(spark, current_path).join(books, "_book", "left_semi")
+        candidates = candidates.unionByName(current.select(*REGISTRY_COLUMNS))
+    latest = (candidates.groupBy("_book")
+              .agg(F.max_by(F.struct(*REGISTRY_COLUMNS[1:]), F.struct("saved_at", "upload_id")).alias("_r"))
+              .select("_book", *[F.col(f"_r.{c}").alias(c) for c in REGISTRY_COLUMNS[1:]]))
+    replace_groups(latest, current_path, ["_book"])
+    replace_groups(incoming.select("_book", "upload_id").distinct(), seen_path, ["_book", "upload_id"])
 
 
 def read_registry(spark, registry: str) -> DataFrame:
-    return (read_maintained(spark, registry)
-            .select(*REGISTRY_COLUMNS, F.size("_seen").cast("bigint").alias("VERSIONS")))
+    """The registry: each book's latest upload and VERSIONS, the distinct upload ids seen."""
+    root = registry.rstrip("/")
+    versions = (read_maintained(spark, f"{root}/seen").groupBy("_book")
+                .agg(F.count_distinct("upload_id").cast("bigint").alias("VERSIONS")))
+    return (read_maintained(spark, f"{root}/current").select(*REGISTRY_COLUMNS)
+            .join(versions, "_book", "left")
+            .select(*REGISTRY_COLUMNS, F.coalesce("VERSIONS", F.lit(0)).cast("bigint").alias("VERSIONS")))
 
 
 def merge_po_summary(led: Ledger, books: DataFrame, target: str) -> None:
