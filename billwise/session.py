@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -33,44 +35,25 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([base, "billwise", *parts])
 
 
-_SHIPPED: set[int] = set()
+_SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make ``billwise`` importable in Python workers (once per Spark context).
+    """Make ``billwise`` importable in Python workers (once per Spark application).
 
-    Functions run by ``mapInPandas`` / ``applyInPandas`` refer to this
-    package, so workers must import it.  The package is zipped into the shared
-    work folder and added with ``addPyFile``, which also covers executors
-    started later.
+    Functions that run in Python workers refer to this package, so workers
+    must import it.  The package is zipped next to the running program and
+    handed to ``addPyFile``, which serves it to all executors, including
+    those started later.
     """
     sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
-    import io
-    import os
-    import uuid
-    import zipfile
-
-    from pyarrow import fs as pafs
-
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
-        for base, _, names in os.walk(package_dir):
-            for name in names:
-                if name.endswith((".py", ".sql")):
-                    full = os.path.join(base, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    target = work_path(spark, "packages", uuid.uuid4().hex, "billwise.zip")
-    if target.startswith("file:"):
-        filesystem, path = pafs.LocalFileSystem(), target[len("file:"):]
-    elif "://" in target:
-        filesystem, path = pafs.FileSystem.from_uri(target)
-    else:
-        filesystem, path = pafs.LocalFileSystem(), target
-    filesystem.create_dir(path.rsplit("/", 1)[0], recursive=True)
-    with filesystem.open_output_stream(path) as out:
-        out.write(buf.getvalue())
-    sc.addPyFile(target)
-    _SHIPPED.add(id(sc))
+    package_dir = Path(__file__).resolve().parent
+    target = Path(tempfile.mkdtemp(prefix="billwise-package-")) / "billwise.zip"
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as archive:
+        for file in sorted(package_dir.rglob("*")):
+            if file.suffix in (".py", ".sql"):
+                archive.write(file, file.relative_to(package_dir.parent))
+    sc.addPyFile(str(target))
+    _SHIPPED.add(sc.applicationId)
