@@ -40,12 +40,24 @@ def safe_name(text: str) -> str:
     return "_" + name if name in (".", "..", "") else name
 
 
-def _filesystem(folder: str) -> tuple[pafs.FileSystem, str]:
-    """File system and path for a plain path, a ``file:`` URI or a cluster URI."""
+# Hadoop's names for stores that executors reach through pyarrow under another scheme.
+_STORE_SCHEMES = {"s3a": "s3", "s3n": "s3", "gs": "gs", "hdfs": "hdfs", "abfs": "abfs", "abfss": "abfss"}
+
+
+def store_uri(folder: str) -> str:
+    """``folder`` as pyarrow names it: local paths plain, cluster stores with pyarrow's scheme."""
     parsed = urlparse(folder)
     if parsed.scheme in ("", "file"):
-        return pafs.LocalFileSystem(), parsed.path if parsed.scheme else folder
-    return pafs.FileSystem.from_uri(folder)
+        return parsed.path if parsed.scheme else folder
+    if parsed.scheme == "dbfs":
+        return "/dbfs/" + (parsed.netloc + parsed.path).lstrip("/")
+    return _STORE_SCHEMES.get(parsed.scheme, parsed.scheme) + folder[len(parsed.scheme):]
+
+
+def filesystem_for(folder: str) -> tuple[pafs.FileSystem, str]:
+    """File system and path for a plain path, a ``file:`` URI or a cluster URI."""
+    uri = store_uri(folder)
+    return pafs.FileSystem.from_uri(uri) if "://" in uri else (pafs.LocalFileSystem(), uri)
 
 
 def _csv_text(rows: Sequence[Sequence[object]]) -> str:
@@ -73,7 +85,7 @@ def export_csv_per_key(df: DataFrame, book: str, key: str, columns: Sequence[str
     spark = df.sparkSession
     ship_package(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    fs, root = _filesystem(folder)
+    fs, root = filesystem_for(folder)
     parts_root = f"{root.rstrip('/')}/_parts-{uuid.uuid4().hex}"
     cols = list(columns)
     text = [F.col(c).cast("string").alias(c) for c in cols]
@@ -83,7 +95,7 @@ def export_csv_per_key(df: DataFrame, book: str, key: str, columns: Sequence[str
     folder_uri = folder
 
     def write_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        wfs, wroot = _filesystem(folder_uri)
+        wfs, wroot = filesystem_for(folder_uri)
         part = TaskContext.get().partitionId()
         parts_dir = f"{wroot.rstrip('/')}/{parts_root.rsplit('/', 1)[1]}"
         current, out, count, path = None, None, 0, None
@@ -113,7 +125,7 @@ def export_csv_per_key(df: DataFrame, book: str, key: str, columns: Sequence[str
     header = _csv_text([cols])
 
     def concat(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        wfs, wroot = _filesystem(folder_uri)
+        wfs, wroot = filesystem_for(folder_uri)
         made = []
         for batch in batches:
             for b, k, plist, nrows in zip(batch["_book"], batch["_key"], batch["_parts"], batch["ROWS"]):

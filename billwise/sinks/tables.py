@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from billwise.session import checkpoint_dir
-from billwise.sinks.files import _filesystem
+from billwise.sinks.files import filesystem_for
 
 BUCKET = "_bucket"
 # Hash buckets per book: an update rewrites only the buckets it touches.
@@ -28,7 +28,7 @@ DEFAULT_BUCKETS = 8
 
 def table_exists(path: str) -> bool:
     """Whether a maintained table has been written (its folder holds partitions or files)."""
-    fs, root = _filesystem(path)
+    fs, root = filesystem_for(path)
     if fs.get_file_info(root).type != pafs.FileType.Directory:
         return False
     return any(not info.base_name.startswith((".", "_")) or info.base_name.startswith("_book=")
