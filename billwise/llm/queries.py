@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billwise.llm import decontaminate, license_scan, quality, tokens, vector_search, warc
+from billwise.llm.near_duplicates import near_duplicate_groups
 from billwise.session import work_path
 
 
@@ -93,3 +94,16 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = quality.with_quality(docs, model, into="score")
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score").withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    raise NotImplementedError
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    raise NotImplementedError
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies each document belongs to."""
+    return near_duplicate_groups(_table(spark, folder, "documents"))

@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from billwise.llm.packing import pack, ragged, unpack
 from billwise.llm.words import SpanHasher
 from billwise.session import ship_package
 
@@ -113,22 +114,6 @@ class Splitter:
         return out
 
 
-def _packed(values: np.ndarray) -> bytes:
-    """Whole numbers below 2 ** 32, stored byte plane by byte plane."""
-    planes = values.astype("<u4").view(np.uint8).reshape(-1, 4).T
-    return zstandard.compress(np.ascontiguousarray(planes).tobytes(), 1)
-
-
-def _unpacked(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1)
-    return np.ascontiguousarray(planes.T).view("<u4").ravel()
-
-
-def _ragged(data: bytes, ends: np.ndarray) -> list[bytes]:
-    cuts = [0, *ends.tolist()]
-    return [data[a:b] for a, b in zip(cuts, cuts[1:])]
-
-
 def _block_rows(block: int, keys: list, texts: list[str], buckets: int, split) -> list[dict]:
     """One row with the block's word numbers (bucket -1) and one per bucket with its distinct words."""
     numbers: dict[str, int] = {}
@@ -145,11 +130,11 @@ def _block_rows(block: int, keys: list, texts: list[str], buckets: int, split) -
     place = np.empty(len(order), np.int64)
     place[order] = np.arange(len(order))
     cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-    rows = [{"block": block, "bucket": -1, "keys": keys, "sizes": _packed(np.diff([0, *ends])),
-             "data": _packed(place[np.array(codes, np.int64)] if codes else np.zeros(0))}]
+    rows = [{"block": block, "bucket": -1, "keys": keys, "sizes": pack(np.diff([0, *ends])),
+             "data": pack(place[np.array(codes, np.int64)] if codes else np.zeros(0))}]
     for b in np.unique(bucket).tolist():
         own = [words[i] for i in order[cuts[b]:cuts[b + 1]]]
-        rows.append({"block": block, "bucket": b, "keys": None, "sizes": _packed(np.array([len(w) for w in own])),
+        rows.append({"block": block, "bucket": b, "keys": None, "sizes": pack(np.array([len(w) for w in own])),
                      "data": zstandard.compress(b"".join(own), 1)})
     return rows
 
@@ -201,16 +186,16 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, *, key: str = "doc_id", text
                     continue
                 if tokenizer is None:
                     tokenizer = Tokenizer.from_str(definition.value)
-                sizes = _unpacked(row["sizes"][0].as_py())
-                words = _ragged(zstandard.decompress(row["data"][0].as_py()), np.cumsum(sizes))
+                sizes = unpack(row["sizes"][0].as_py())
+                words = ragged(zstandard.decompress(row["data"][0].as_py()), sizes)
                 new = [w for w in words if w not in known]
                 for at in range(0, len(new), 10_000):
                     some = new[at:at + 10_000]
                     for w, e in zip(some, tokenizer.encode_batch([w.decode() for w in some], add_special_tokens=False)):
                         known[w] = np.array(e.ids, "<u4").tobytes()
                 ids = [known[w] for w in words]
-                out = row.to_pylist()[0] | {"sizes": _packed(np.array([len(x) // 4 for x in ids])),
-                                            "data": _packed(np.frombuffer(b"".join(ids), "<u4"))}
+                out = row.to_pylist()[0] | {"sizes": pack(np.array([len(x) // 4 for x in ids])),
+                                            "data": pack(np.frombuffer(b"".join(ids), "<u4"))}
                 yield pa.RecordBatch.from_pylist([out], batch.schema)
 
     def join_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,9 +205,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, *, key: str = "doc_id", text
             n_words = np.concatenate([np.zeros(0, np.int64), *sizes]).astype(np.int64)
             flat = np.concatenate([np.zeros(0, "<u4"), *ids])
             starts = np.cumsum(n_words) - n_words
-            codes, at = _unpacked(head["data"][0].as_py()), 0
+            codes, at = unpack(head["data"][0].as_py()), 0
             keys, out = head["keys"][0].values, []
-            for k, n in enumerate(_unpacked(head["sizes"][0].as_py()).tolist()):
+            for k, n in enumerate(unpack(head["sizes"][0].as_py()).tolist()):
                 own = codes[at:at + n]
                 at += n
                 lengths = n_words[own]
@@ -241,8 +226,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, *, key: str = "doc_id", text
                         yield from finish()
                     head, sizes, ids = row, [], []
                 else:
-                    sizes.append(_unpacked(row["sizes"][0].as_py()))
-                    ids.append(_unpacked(row["data"][0].as_py()))
+                    sizes.append(unpack(row["sizes"][0].as_py()))
+                    ids.append(unpack(row["data"][0].as_py()))
         if head is not None:
             yield from finish()
 
