@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from billwise.llm import decontaminate, license_scan, quality, tokens, vector_search, warc
 from billwise.llm.near_duplicates import near_duplicate_groups
+from billwise.llm.repeated_passages import without_repeated_passages
 from billwise.session import work_path
 
 
@@ -97,7 +98,9 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    raise NotImplementedError
+    """What stays of every document once passages of earlier documents are cut out."""
+    cut = without_repeated_passages(_table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
