@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billwise.llm import decontaminate, license_scan, quality, tokens, vector_search, warc
+from billwise.llm import personal_data as pii
 from billwise.llm.near_duplicates import near_duplicate_groups
 from billwise.llm.repeated_passages import without_repeated_passages
 from billwise.session import work_path
@@ -104,7 +105,14 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
-    raise NotImplementedError
+    """Counts and places of personal data in every document."""
+    found = pii.find_personal_data(_table(spark, folder, "documents").select("doc_id", "text"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, pii.KINDS), F.sha2(pii.describe(F.col("base")), 256).alias("base_sha256"),
+                        pii.describe(F.col("spans")).alias("spans"))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
