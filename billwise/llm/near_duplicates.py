@@ -43,11 +43,25 @@ SHINGLE_WORDS = 5
 SIMILARITY = 80
 # Shingles of a loose group that one search holds on either side.
 CHUNK_SHINGLES = 1 << 20
+# Texts are hashed in pieces of about this size, which bounds the memory of a task.
+_PIECE_BYTES = 1 << 20
 _STEP = 0x9E3779B97F4A7C15
 
 
 def shingle_sets(texts: list[bytes], words: int = SHINGLE_WORDS) -> list[np.ndarray]:
     """The sorted distinct 64-bit shingle hashes of every text; words are runs without ASCII white space."""
+    out, first = [], 0
+    while first < len(texts):
+        last, size = first + 1, len(texts[first])
+        while last < len(texts) and size + len(texts[last]) <= _PIECE_BYTES:
+            size += len(texts[last])
+            last += 1
+        out += _piece_sets(texts[first:last], words)
+        first = last
+    return out
+
+
+def _piece_sets(texts: list[bytes], words: int) -> list[np.ndarray]:
     out = []
     data = np.frombuffer(b"\n".join(map(lower_ascii, texts)) + b"\n", np.uint8)
     blank = (data == 32) | ((data >= 9) & (data <= 13))

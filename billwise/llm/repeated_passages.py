@@ -38,6 +38,8 @@ from billwise.session import ship_package
 WIDTH = 50
 GRAM = 19  # so that a string of WIDTH bytes has 32 of them
 _PIECE_BYTES = 1 << 20
+# Buckets that one task sorts one after another: more of them need less memory.
+BUCKETS_PER_TASK = 16
 _LAST = 2**63 - 1
 
 
@@ -229,7 +231,7 @@ def without_repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str
             data = np.frombuffer(b"".join(texts), np.uint8)
             sizes = np.array([len(t) for t in texts])
             begin = (np.cumsum(sizes) - sizes)[number] + start
-            cuts = blocks.bucket_cuts(bucket[shared], buckets)
+            cuts = blocks.bucket_cuts(bucket[shared], buckets * BUCKETS_PER_TASK)
             for b, (low, high) in enumerate(zip(cuts.tolist(), cuts[1:].tolist())):
                 if low < high:
                     own = shared[low:high]

@@ -27,21 +27,17 @@ import numpy as np
 import pyarrow as pa
 import regex
 import zstandard
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from billwise.llm import blocks
 from billwise.llm.packing import pack, ragged, unpack
 from billwise.llm.words import SpanHasher
 from billwise.session import ship_package
 
 # How the tokenizer splits text into words before merging.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Bytes of text in one block of documents: bounds the memory of a task.
-BLOCK_BYTES = 12 << 20
-
-
 class Vocabulary:
     """The parts of a byte-level BPE tokenizer file that splitting and decoding need."""
 
@@ -74,105 +70,134 @@ class Vocabulary:
         return out
 
 
-def _unassigned() -> re.Pattern:
-    """Characters without a meaning in Python's Unicode tables, which newer tables may call letters."""
-    codes = [c for c in range(0x110000) if unicodedata.category(chr(c)) == "Cn"]
-    runs = [[c, c] for c in codes[:1]]
-    for c in codes[1:]:
-        if c == runs[-1][1] + 1:
-            runs[-1][1] = c
-        else:
-            runs.append([c, c])
-    return re.compile("[" + "".join(f"{re.escape(chr(a))}-{re.escape(chr(b))}" for a, b in runs) + "]")
+_SPACE, _LETTER, _NUMBER, _OTHER = range(4)
+
+
+def _kinds() -> tuple[np.ndarray, re.Pattern]:
+    """The kind of every character in WORD_PATTERN, and a pattern for characters whose kind is unsure.
+
+    Unsure are those without a meaning in Python's Unicode tables: newer tables may call them letters.
+    """
+    every = "".join(chr(c) if not 0xD800 <= c < 0xE000 else "!" for c in range(0x110000))
+    kinds = np.full(len(every), _OTHER, np.uint8)
+    for kind, pattern in ((_SPACE, r"\s+"), (_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+")):
+        for m in regex.finditer(pattern, every):
+            kinds[m.start():m.end()] = kind
+    unsure = np.array([unicodedata.category(c) == "Cn" for c in every])
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], unsure, [False]]).astype(np.int8))).reshape(-1, 2)
+    return kinds, re.compile("[" + "".join(f"{re.escape(chr(a))}-{re.escape(chr(b - 1))}" for a, b in edges) + "]")
 
 
 class Splitter:
-    """Splits texts into the tokenizer's words; special tokens stand alone and cut a text in two.
+    """Finds where the tokenizer's words start, for many texts at once.
 
-    Splitting by pattern is fast, but libraries disagree on recently added
-    characters, so texts holding any are split by the tokenizer itself.
+    The rules of WORD_PATTERN depend on a character's kind and its neighbours' only, so all
+    characters are judged together.  Texts with special tokens or characters of an unsure kind
+    go through the tokenizer's own splitting.
     """
 
     def __init__(self, vocabulary: Vocabulary):
-        self._words = regex.compile(WORD_PATTERN)
-        self._specials = list(vocabulary.specials)
+        self._kinds, self._unsure = _kinds()
+        self._specials = [s for s in vocabulary.specials if s]
         self._marks = re.compile("(" + "|".join(map(re.escape, self._specials)) + ")")
-        self._odd = _unassigned()
         self._exact = Tokenizer.from_str(vocabulary.definition).pre_tokenizer
 
-    def _plain(self, text: str) -> list[str]:
-        if text.isascii() or not self._odd.search(text):
-            return self._words.findall(text)
-        return [text[a:b] for _, (a, b) in self._exact.pre_tokenize_str(text)]
-
-    def __call__(self, text: str) -> list[str]:
-        if not any(s in text for s in self._specials):
-            return self._plain(text)
-        out = []
-        for i, part in enumerate(self._marks.split(text)):
-            out += [part] if i % 2 else self._plain(part)
-        return out
-
-
-def _block_rows(block: int, keys: list, texts: list[str], buckets: int, split) -> list[dict]:
-    """One row with the block's word numbers (bucket -1) and one per bucket with its distinct words."""
-    numbers: dict[str, int] = {}
-    codes, ends = [], []
-    for text in texts:
-        codes += [numbers.setdefault(w, len(numbers)) for w in split(text)]
-        ends.append(len(codes))
-    words = [w.encode() for w in numbers]
-    word_ends = np.cumsum([0] + [len(w) for w in words])
-    data = b"".join(words)
-    bucket = (SpanHasher(np.frombuffer(data, np.uint8))(word_ends[:-1], word_ends[1:])
-              % np.uint64(buckets)).astype(np.int64)
+    def _one_by_one(self, text: str) -> np.ndarray:
+        words = []
+        for i, part in enumerate(self._marks.split(text) if self._specials else [text]):
+            words += [part] if i % 2 else [part[a:b] for _, (a, b) in self._exact.pre_tokenize_str(part)]
+        sizes = np.array([len(w.encode()) for w in words], np.int64)
+        return np.cumsum(sizes) - sizes
+
+    def _together(self, texts: list[str]) -> np.ndarray:
+        """Word starts, in bytes of the joined texts."""
+        code = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
+        kind = self._kinds[code]
+        space = kind == _SPACE
+        begin = np.zeros(len(code) + 1, bool)
+        begin[np.cumsum([0] + [len(t) for t in texts])] = True
+        first, last = begin[:-1], begin[1:]
+        before, space_before = np.roll(kind, 1), np.roll(space, 1)
+        # White space starts a word after other text, and its last character before other text.
+        # Other text starts one where the kind changes, unless a blank before it already did.
+        starts = first | np.where(space, ~space_before | (~np.roll(space, -1) & ~last),
+                                  np.where(space_before, np.roll(code, 1) != 32, kind != before))
+        for at in np.flatnonzero((code == 39) & starts).tolist():
+            tail = "".join(map(chr, code[at + 1:at + 3].tolist()))
+            size = 2 if tail in ("re", "ve", "ll") else 1 if tail[:1] in ("s", "t", "m", "d") and tail else 0
+            if size and not first[at + 1:at + 1 + size].any():
+                starts[at + 1] = False
+                if at + 1 + size < len(code):
+                    starts[at + 1 + size] = True
+        width = 1 + (code >= 0x80).astype(np.int64) + (code >= 0x800) + (code >= 0x10000)
+        return (np.cumsum(width) - width)[starts]
+
+    def __call__(self, texts: list[bytes]) -> np.ndarray:
+        """Word starts, in bytes of the joined texts, in order."""
+        out, at, run, run_at = [], 0, [], 0
+        for data in [*texts, None]:
+            text = None if data is None else data.decode()
+            odd = text is not None and (any(s in text for s in self._specials) or self._unsure.search(text))
+            if run and (odd or text is None or at - run_at > _PIECE_BYTES):
+                out.append(self._together(run) + run_at)
+                run = []
+            if odd:
+                out.append(self._one_by_one(text) + at)
+            elif text:
+                run_at = run_at if run else at
+                run.append(text)
+            at += len(data or b"")
+        return np.concatenate([np.zeros(0, np.int64), *out])
+
+
+# Texts are split in pieces of about this size, which bounds the memory of a task.
+_PIECE_BYTES = 1 << 20
+
+
+def _block_rows(block: int, keys: list, texts: list[bytes], buckets: int, split: Splitter) -> list[dict]:
+    """The block's word numbers, most frequent word first, and its distinct words by bucket."""
+    data = b"".join(texts)
+    starts = split(texts)
+    ends = np.append(starts[1:], len(data)) if len(starts) else starts
+    hashes, at = [], 0
+    while at < len(starts):  # piece by piece
+        to = max(at + 1, int(np.searchsorted(starts, starts[at] + _PIECE_BYTES)))
+        low = starts[at]
+        hasher = SpanHasher(np.frombuffer(data, np.uint8, int(ends[to - 1] - low), int(low)))
+        hashes.append(hasher(starts[at:to] - low, ends[at:to] - low))
+        at = to
+    distinct, first, number, times = np.unique(np.concatenate([np.zeros(0, np.uint64), *hashes]),
+                                               return_index=True, return_inverse=True, return_counts=True)
+    often = np.argsort(-times, kind="stable")
+    rank = np.empty(len(often), np.int64)
+    rank[often] = np.arange(len(often))
+    bucket = (distinct[often] % np.uint64(buckets)).astype(np.int64)
+    sizes = np.array([len(t) for t in texts])
+    per_text = np.diff(np.searchsorted(starts, np.concatenate([[0], np.cumsum(sizes)])))
+    rows = [{"block": block, "bucket": -1, "keys": keys, "sizes": pack(np.concatenate([per_text, bucket])),
+             "data": pack(rank[number])}]
     order = np.argsort(bucket, kind="stable")
-    place = np.empty(len(order), np.int64)
-    place[order] = np.arange(len(order))
-    cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-    rows = [{"block": block, "bucket": -1, "keys": keys, "sizes": pack(np.diff([0, *ends])),
-             "data": pack(place[np.array(codes, np.int64)] if codes else np.zeros(0))}]
-    for b in np.unique(bucket).tolist():
-        own = [words[i] for i in order[cuts[b]:cuts[b + 1]]]
-        rows.append({"block": block, "bucket": b, "keys": None, "sizes": pack(np.array([len(w) for w in own])),
-                     "data": zstandard.compress(b"".join(own), 1)})
+    for own in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if len(order) else []:
+        begin, end = starts[first[often[own]]].tolist(), ends[first[often[own]]].tolist()
+        words = [data[a:b] for a, b in zip(begin, end)]
+        rows.append({"block": block, "bucket": int(bucket[own[0]]), "sizes": pack(np.array([len(w) for w in words])),
+                     "data": zstandard.compress(b"".join(words), 3)})
     return rows
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, *, key: str = "doc_id", text: str = "text",
-           block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """One row per document: ``key`` and ``ids``, its token ids as little-endian 32-bit numbers."""
+_IDS = pa.schema([("key", pa.int64()), ("ids", pa.binary())])
+
+
+def encode(docs: DataFrame, vocabulary: Vocabulary, *, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row per document: ``key`` (a whole number) and ``ids``, its token ids as little-endian 32-bit numbers."""
     spark = docs.sparkSession
     ship_package(spark)
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    source = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    key_ddl = docs.schema[key].dataType.simpleString()
-    ddl = f"block long, bucket int, keys array<{key_ddl}>, sizes binary, data binary"
     definition = spark.sparkContext.broadcast(vocabulary.definition)
 
     def split_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = Splitter(Vocabulary(definition.value))
-        part, number = TaskContext.get().partitionId(), 0
-        schema = None
-        keys, texts, size = [], [], 0
-
-        def flush() -> pa.RecordBatch:
-            rows = _block_rows(part << 32 | number, keys, texts, buckets, split)
-            return pa.RecordBatch.from_pylist(rows, schema)
-
-        for batch in batches:
-            schema = schema or pa.schema([("block", pa.int64()), ("bucket", pa.int32()),
-                                          ("keys", pa.list_(batch.schema.field("key").type)),
-                                          ("sizes", pa.binary()), ("data", pa.binary())])
-            for k, t in zip(batch["key"], batch["text"]):
-                keys.append(k.as_py())
-                texts.append(t.as_py())
-                size += len(texts[-1])
-                if size >= block_bytes:
-                    yield flush()
-                    keys, texts, size, number = [], [], 0, number + 1
-        if keys:
-            yield flush()
+        yield from blocks.each_block(lambda block, keys, texts: _block_rows(block, keys, texts, buckets, split))(batches)
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -180,62 +205,42 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, *, key: str = "doc_id", text
         known: dict[bytes, bytes] = {}
         for batch in batches:
             for i in range(batch.num_rows):
-                row = batch.slice(i, 1)
-                if row["bucket"][0].as_py() < 0:
-                    yield row
+                if batch["bucket"][i].as_py() < 0:
+                    yield batch.slice(i, 1)
                     continue
-                if tokenizer is None:
-                    tokenizer = Tokenizer.from_str(definition.value)
-                sizes = unpack(row["sizes"][0].as_py())
-                words = ragged(zstandard.decompress(row["data"][0].as_py()), sizes)
+                tokenizer = tokenizer or Tokenizer.from_str(definition.value)
+                row = batch.slice(i, 1).to_pylist()[0]
+                words = ragged(zstandard.decompress(row["data"]), unpack(row["sizes"]))
                 new = [w for w in words if w not in known]
                 for at in range(0, len(new), 10_000):
                     some = new[at:at + 10_000]
                     for w, e in zip(some, tokenizer.encode_batch([w.decode() for w in some], add_special_tokens=False)):
                         known[w] = np.array(e.ids, "<u4").tobytes()
                 ids = [known[w] for w in words]
-                out = row.to_pylist()[0] | {"sizes": pack(np.array([len(x) // 4 for x in ids])),
-                                            "data": pack(np.frombuffer(b"".join(ids), "<u4"))}
-                yield pa.RecordBatch.from_pylist([out], batch.schema)
+                yield blocks.rows([row | {"sizes": pack(np.array([len(x) // 4 for x in ids])),
+                                          "data": pack(np.frombuffer(b"".join(ids), "<u4"))}])
 
     def join_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        head, sizes, ids = None, [], []
-
-        def finish() -> Iterator[pa.RecordBatch]:
-            n_words = np.concatenate([np.zeros(0, np.int64), *sizes]).astype(np.int64)
-            flat = np.concatenate([np.zeros(0, "<u4"), *ids])
-            starts = np.cumsum(n_words) - n_words
-            codes, at = unpack(head["data"][0].as_py()), 0
-            keys, out = head["keys"][0].values, []
-            for k, n in enumerate(unpack(head["sizes"][0].as_py()).tolist()):
+        for head, answers in blocks.gathered(batches):
+            keys, numbers, codes = head["keys"], unpack(head["sizes"]), unpack(head["data"])
+            per_text, order = numbers[:len(keys)], np.argsort(numbers[len(keys):], kind="stable")
+            sizes = np.concatenate([np.zeros(0, np.int64), *[unpack(r["sizes"]) for r in answers]]).astype(np.int64)
+            flat = np.concatenate([np.zeros(0, "<u4"), *[unpack(r["data"]) for r in answers]])
+            starts, n_ids = np.empty(len(order), np.int64), np.empty(len(order), np.int64)
+            starts[order], n_ids[order] = np.cumsum(sizes) - sizes, sizes
+            out, at = [], 0
+            for k, n in zip(keys, per_text.tolist()):
                 own = codes[at:at + n]
                 at += n
-                lengths = n_words[own]
+                lengths = n_ids[own]
                 shift = np.repeat(starts[own] - (np.cumsum(lengths) - lengths), lengths)
-                out.append(flat[shift + np.arange(len(shift))].tobytes())
-                if len(out) == 1000 or k == len(keys) - 1:
-                    yield pa.RecordBatch.from_arrays([keys[k + 1 - len(out):k + 1], pa.array(out, pa.binary())],
-                                                     names=[key, "ids"])
-                    out = []
-
-        for batch in batches:
-            for i in range(batch.num_rows):
-                row = batch.slice(i, 1)
-                if row["bucket"][0].as_py() < 0:
-                    if head is not None:
-                        yield from finish()
-                    head, sizes, ids = row, [], []
-                else:
-                    sizes.append(unpack(row["sizes"][0].as_py()))
-                    ids.append(unpack(row["data"][0].as_py()))
-        if head is not None:
-            yield from finish()
+                out.append({"key": k, "ids": flat[shift + np.arange(len(shift))].tobytes()})
+            yield pa.RecordBatch.from_pylist(out, _IDS)
 
     # A block's own row goes to any task; its word lists go to the tasks of their buckets.
-    dealt = F.when(F.col("bucket") < 0, F.pmod(F.hash("block"), F.lit(buckets))).otherwise(F.col("bucket"))
-    return (source.mapInArrow(split_blocks, ddl).repartition(buckets, dealt)
-            .mapInArrow(encode_words, ddl).repartition(buckets, "block").sortWithinPartitions("block", "bucket")
-            .mapInArrow(join_ids, f"`{key}` {key_ddl}, ids binary"))
+    words = blocks.texts_of(docs, key, text).mapInArrow(split_blocks, blocks.DDL)
+    encoded = blocks.to_ranges(words, buckets).mapInArrow(encode_words, blocks.DDL)
+    return blocks.to_blocks(encoded, buckets).mapInArrow(join_ids, "key long, ids binary").withColumnRenamed("key", key)
 
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
