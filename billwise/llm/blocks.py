@@ -48,7 +48,7 @@ def head_texts(head: dict) -> list[bytes]:
     return ragged(zstandard.decompress(head["data"]), unpack(head["sizes"]))
 
 
-def each_block(make: Callable[[int, list, list[bytes]], list[dict]]):
+def each_block(make: Callable[[int, list, list[bytes]], list[dict]], block_bytes: int = BLOCK_BYTES):
     """A function over record batches of ``texts_of`` that passes every block to ``make``."""
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,7 +58,7 @@ def each_block(make: Callable[[int, list, list[bytes]], list[dict]]):
                 keys.append(k.as_py())
                 texts.append(t.as_py())
                 size += len(texts[-1])
-                if size >= BLOCK_BYTES:
+                if size >= block_bytes:
                     yield rows(make(block, keys, texts))
                     block, keys, texts, size = block + 1, [], [], 0
         if keys:

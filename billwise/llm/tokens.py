@@ -22,6 +22,7 @@ import os
 import re
 import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -70,11 +71,12 @@ class Vocabulary:
         return out
 
 
-_SPACE, _LETTER, _NUMBER, _OTHER = range(4)
+_SPACE, _LETTER, _NUMBER, _OTHER, _UNSURE = range(5)
 
 
-def _kinds() -> tuple[np.ndarray, re.Pattern]:
-    """The kind of every character in WORD_PATTERN, and a pattern for characters whose kind is unsure.
+@lru_cache(maxsize=1)
+def _kinds() -> np.ndarray:
+    """The kind of every character in WORD_PATTERN.
 
     Unsure are those without a meaning in Python's Unicode tables: newer tables may call them letters.
     """
@@ -83,9 +85,8 @@ def _kinds() -> tuple[np.ndarray, re.Pattern]:
     for kind, pattern in ((_SPACE, r"\s+"), (_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+")):
         for m in regex.finditer(pattern, every):
             kinds[m.start():m.end()] = kind
-    unsure = np.array([unicodedata.category(c) == "Cn" for c in every])
-    edges = np.flatnonzero(np.diff(np.concatenate([[False], unsure, [False]]).astype(np.int8))).reshape(-1, 2)
-    return kinds, re.compile("[" + "".join(f"{re.escape(chr(a))}-{re.escape(chr(b - 1))}" for a, b in edges) + "]")
+    kinds[[unicodedata.category(c) == "Cn" for c in every]] = _UNSURE
+    return kinds
 
 
 class Splitter:
@@ -97,11 +98,14 @@ class Splitter:
     """
 
     def __init__(self, vocabulary: Vocabulary):
-        self._kinds, self._unsure = _kinds()
+        self._kinds = _kinds()
         self._specials = [s for s in vocabulary.specials if s]
         self._marks = re.compile("(" + "|".join(map(re.escape, self._specials)) + ")")
         self._exact = Tokenizer.from_str(vocabulary.definition).pre_tokenizer
 
+    def _has_unsure(self, text: str) -> bool:
+        return not text.isascii() and bool((self._kinds[np.frombuffer(text.encode("utf-32-le"), np.uint32)] == _UNSURE).any())
+
     def _one_by_one(self, text: str) -> np.ndarray:
         words = []
         for i, part in enumerate(self._marks.split(text) if self._specials else [text]):
@@ -137,7 +141,7 @@ class Splitter:
         out, at, run, run_at = [], 0, [], 0
         for data in [*texts, None]:
             text = None if data is None else data.decode()
-            odd = text is not None and (any(s in text for s in self._specials) or self._unsure.search(text))
+            odd = text is not None and (any(s in text for s in self._specials) or self._has_unsure(text))
             if run and (odd or text is None or at - run_at > _PIECE_BYTES):
                 out.append(self._together(run) + run_at)
                 run = []
@@ -150,6 +154,8 @@ class Splitter:
         return np.concatenate([np.zeros(0, np.int64), *out])
 
 
+# Larger blocks repeat fewer distinct words.
+_BLOCK_BYTES = 16 << 20
 # Texts are split in pieces of about this size, which bounds the memory of a task.
 _PIECE_BYTES = 1 << 20
 
@@ -197,7 +203,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, *, key: str = "doc_id", text
 
     def split_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = Splitter(Vocabulary(definition.value))
-        yield from blocks.each_block(lambda block, keys, texts: _block_rows(block, keys, texts, buckets, split))(batches)
+        yield from blocks.each_block(lambda block, keys, texts: _block_rows(block, keys, texts, buckets, split),
+                                     _BLOCK_BYTES)(batches)
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
