@@ -157,7 +157,8 @@ def train(texts: list[bytes], labels: np.ndarray) -> QualityModel:
     y_doc = labels[keep]
     if not len(y_doc) or y_doc.min() == y_doc.max():
         return QualityModel(np.zeros(1), np.zeros((2, 2)), 0.0, 0.0, prior)
-    x, lengths, n_lines = line_features([texts[i] for i in keep])
+    filled = [texts[i] for i in keep]  # 100 at a time, which bounds the memory
+    x, lengths, n_lines = (np.concatenate(c) for c in zip(*(line_features(filled[i:i + 100]) for i in range(0, len(filled), 100))))
     spread_of = x.std(0) + 0.01  # so that all features learn at the same pace
     x = x / spread_of
     width, y = x.shape[1], np.repeat(y_doc, n_lines)
