@@ -148,7 +148,11 @@ def item_sums(items: DataFrame, with_rows: bool = False) -> DataFrame:
 
 def billed_from_sums(sums: DataFrame, invoices: DataFrame) -> DataFrame:
     """Turn per-invoice line sums into billed figures per (_book, PO_NUMBER, LINE)."""
-    links = invoice_po_counts(invoices).where(F.col("PO_NUMBER").isNotNull())
+    return billed_from_links(sums, invoice_po_counts(invoices).where(F.col("PO_NUMBER").isNotNull()))
+
+
+def billed_from_links(sums: DataFrame, links: DataFrame) -> DataFrame:
+    """:func:`billed_from_sums` given the :func:`invoice_po_counts` of the invoices that name a PO."""
     joined = sums.join(links, ["_book", "INVOICE_NUMBER"], "inner")
     return (joined.groupBy("_book", "PO_NUMBER", "LINE")
             .agg(F.sum(F.col("_qty") * F.col("_headers")).cast(AMOUNT).alias("BILLED_QTY"),

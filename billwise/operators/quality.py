@@ -94,16 +94,17 @@ def amount_parse(pos: DataFrame, po_lines: DataFrame, invoices: DataFrame,
     return union.select("TEXT", loose_amount("TEXT").alias("LOOSE"), strict_amount("TEXT").alias("STRICT"))
 
 
-def approx_distinct_pos(pos: DataFrame, invoices: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct PO and invoice numbers per workbook (HyperLogLog++).
+# A sketch of 2^14 registers errs by well under 1%; it takes some kilobytes a book, however large the book.
+SKETCH_SIZE = 14
 
-    ``rsd`` 0.01 keeps estimates well inside 5% of the exact counts while the
-    per-book state stays a few kilobytes however many rows a book has.
-    """
-    p = (pos.select("_book", clean("PO_NUMBER").alias("k")).groupBy("_book")
-         .agg(F.approx_count_distinct("k", rsd).alias("POS")))
-    i = (invoices.select("_book", clean("INVOICE_NUMBER").alias("k")).groupBy("_book")
-         .agg(F.approx_count_distinct("k", rsd).alias("INVOICES")))
+
+def approx_distinct_pos(pos: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Approximate distinct PO and invoice numbers per workbook, within 5% for small and large books alike."""
+    def estimate(key: str):
+        return F.hll_sketch_estimate(F.hll_sketch_agg(clean(key), SKETCH_SIZE))
+
+    p = pos.groupBy("_book").agg(estimate("PO_NUMBER").alias("POS"))
+    i = invoices.groupBy("_book").agg(estimate("INVOICE_NUMBER").alias("INVOICES"))
     return (p.join(i, "_book", "full")
             .select("_book", F.coalesce("POS", F.lit(0)).cast("bigint").alias("POS"),
                     F.coalesce("INVOICES", F.lit(0)).cast("bigint").alias("INVOICES")))

@@ -52,13 +52,14 @@ def invoiced_total(invoices: DataFrame, strict: bool = False) -> DataFrame:
 
     Every row counts (repeats, reused numbers, credits, any currency or
     status); unreadable amounts are skipped and a PO with none readable is 0.
+    A total too large for its type is NULL, so one absurd cell costs only its PO.
     """
     return (invoices
             .select("_book", clean("PO_NUMBER").alias("PO_NUMBER"),
                     amount("INVOICE_AMOUNT", strict).alias("_amount"))
             .where(F.col("PO_NUMBER").isNotNull())
             .groupBy("_book", "PO_NUMBER")
-            .agg(F.coalesce(F.sum("_amount"), zero()).cast(AMOUNT).alias("INVOICED"),
+            .agg(F.when(F.count("_amount") == 0, zero()).otherwise(F.try_sum("_amount").try_cast(AMOUNT)).alias("INVOICED"),
                  F.count(F.lit(1)).alias("INVOICE_ROWS")))
 
 
@@ -71,13 +72,12 @@ def po_summary(pos: DataFrame, invoices: DataFrame,
     if po is not None:
         pos, invoices = _only_po(pos, po), _only_po(invoices, po)
     amounts = po_amount(pos).drop("FIRST_ROW")
-    invoiced = invoiced_total(invoices).drop("INVOICE_ROWS")
-    joined = amounts.join(invoiced, ["_book", "PO_NUMBER"], "left")
-    inv = F.coalesce(F.col("INVOICED"), zero())
+    joined = amounts.join(invoiced_total(invoices), ["_book", "PO_NUMBER"], "left")
+    inv = F.when(F.col("INVOICE_ROWS").isNull(), zero()).otherwise(F.col("INVOICED"))
     return joined.select(
         "_book", "PO_NUMBER", "PO_AMOUNT",
         inv.cast(AMOUNT).alias("INVOICED"),
-        (F.col("PO_AMOUNT") - inv).cast(AMOUNT).alias("VARIANCE"),
+        F.try_subtract(F.col("PO_AMOUNT"), inv).try_cast(AMOUNT).alias("VARIANCE"),
         po_status("PO_AMOUNT", inv, tolerance).alias("PO_STATUS"),
     )
 

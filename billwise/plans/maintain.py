@@ -1,7 +1,7 @@
 """Jobs that maintain stored tables: registries, merged summaries, loads, snapshots.
 
 Every job here is safe to re-run: each write replaces whole groups of rows
-(books, keys or row identities) in a partitioned Parquet table, so replaying
+(books, keys or row identities) in a stored table, so replaying
 a batch after a stop gives the same table rather than duplicates.
 """
 
@@ -34,7 +34,7 @@ def merge_uploads(batch: DataFrame, registry: str) -> None:
     incoming = batch.select(*REGISTRY_COLUMNS)
     books = incoming.select("_book").distinct()
     candidates = incoming
-    if table_exists(current_path):
+    if table_exists(spark, current_path):
         current = read_maintained(spark, current_path).join(books, "_book", "left_semi")
         candidates = candidates.unionByName(current.select(*REGISTRY_COLUMNS))
     latest = (candidates.groupBy("_book")
@@ -67,7 +67,7 @@ def merge_po_summary(led: Ledger, books: DataFrame, target: str) -> None:
 def reconcile_books(led: Ledger, out_root: str) -> DataFrame:
     """Write PO summary, outstanding lines and billed items per book; report status counts.
 
-    Each table is partitioned by book and the books of this run replace their
+    The books of this run replace their
     earlier output, so running twice gives the same tables.
     """
     root = out_root.rstrip("/")
@@ -91,16 +91,14 @@ def reconcile_books(led: Ledger, out_root: str) -> DataFrame:
 
 
 ROW_IDENTITY = ["_book", "_row", "_loaded_at"]
-LOAD_BUCKETS = 4
 
 
 def _load(checked: DataFrame, good_cols: list, bad_cols: list, good_table: str, quarantine: str) -> DataFrame:
     identities = checked.select(*ROW_IDENTITY).distinct()
     good = checked.where(F.col("REASON").isNull()).select(*good_cols)
     bad = checked.where(F.col("REASON").isNotNull()).select(*bad_cols)
-    # A load touches rows all over a book, so few buckets keep the rewrite cheap.
-    replace_groups(good, good_table, ROW_IDENTITY, touched=identities, buckets=LOAD_BUCKETS)
-    replace_groups(bad, quarantine, ROW_IDENTITY, touched=identities, buckets=LOAD_BUCKETS)
+    replace_groups(good, good_table, ROW_IDENTITY, touched=identities)
+    replace_groups(bad, quarantine, ROW_IDENTITY, touched=identities)
     return good
 
 

@@ -1,104 +1,84 @@
 """Scheduled refresh of a folder of workbook files.
 
-Each run lists the folder without reading file content, reads and hashes
-only files whose (path, save time, size) is new, and parses only files whose
-content (book path, SHA-256, size) is new for their book.  New
+Each run lists the folder without reading file content and opens only files
+whose save time or size differs from the last run that saw them.  Of those,
+only files whose content is not the book's published version are parsed.  New
 versions are validated and published as the book's snapshot, the affected
-books' outputs are recomputed, and only then are the fingerprints appended to
-the manifest.  A run stopped anywhere before that last step is simply redone
-by the next run: publishing and recomputing replace whole books, so nothing is
-doubled, and nothing is skipped because the manifest was not yet written.
+books' outputs are recomputed, and only then are the files recorded in the
+manifest.  A run stopped anywhere before that last step is simply redone by the
+next run: publishing and recomputing replace whole books, so nothing is doubled,
+and nothing is skipped because the manifest was not yet written.
+
+A file that cannot be read to its end changes nothing but the manifest; an
+earlier version put back in place is published again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billwise.operators import legacy
 from billwise.plans import maintain
+from billwise.session import checkpoint_dir, hadoop_path
 from billwise.sinks.tables import read_maintained, replace_groups, table_exists
-from billwise.sources.workbooks import list_workbooks, sheet_rows_of
+from billwise.sources.workbooks import changed_rows, list_workbooks
 
-FINGERPRINT = ["_book", "sha256", "size_bytes"]
 STAMP = ["_book", "saved_at", "size_bytes"]
-# Largest number of changed files whose paths are handed to the file scan.
-PUSHDOWN_PATHS = 10_000
 
 
-def _qualified(folder: str) -> str:
-    return "file:" + folder if folder.startswith("/") else folder
+def _files_to_read(spark: SparkSession, folder: str, state: str) -> DataFrame:
+    """Files that are new or touched since the last run: STAMP and ``known``, the published content's hash."""
+    _, root = hadoop_path(spark, folder)
+    listing = list_workbooks(spark, folder).select(
+        F.expr(f"substring(path, {len(root.toString().rstrip('/')) + 2})").alias("_book"),
+        F.col("modificationTime").alias("saved_at"), F.col("length").alias("size_bytes"))
+    fs, manifest_path = hadoop_path(spark, f"{state}/manifest")
+    if not fs.exists(manifest_path):
+        return listing.withColumn("known", F.lit(None).cast("string"))
+    manifest = spark.read.parquet(f"{state}/manifest")
+    last_seen = (manifest.groupBy("_book").agg(F.max_by(F.struct(*STAMP[1:]), "processed_at").alias("_s"))
+                 .select("_book", "_s.*"))
+    # A version is in use once both its rows and its outputs are stored.
+    in_use = [read_maintained(spark, f"{state}/{table}").select("_book", "upload_id").distinct()
+              for table in ("snapshot", "po_summary")]
+    known = (manifest.select("_book", "upload_id", F.col("sha256").alias("known")).distinct()
+             .join(in_use[0], ["_book", "upload_id"], "left_semi").join(in_use[1], ["_book", "upload_id"], "left_semi"))
+    return listing.join(last_seen, STAMP, "left_anti").join(known.drop("upload_id"), "_book", "left")
 
 
 def refresh_folder(spark: SparkSession, folder: str, state: str,
                    run_time: dt.datetime | None = None) -> DataFrame:
     """Process new or changed files under ``folder``; state lives under ``state``.
 
-    Tables kept under ``state``: ``manifest`` (fingerprints seen),
-    ``snapshot`` (each book's published sheet rows) and ``po_summary`` (per-PO
-    figures and open lines of each book's published version).  Returns one row
-    per file processed in this run: _book, upload_id, sha256, ERROR,
-    PUBLISHED, POS and OPEN_LINES.
+    Tables kept under ``state``: ``manifest`` (files processed), ``snapshot``
+    (each book's published sheet rows) and ``po_summary`` (per-PO figures and
+    open lines of each book's published version).  Returns one row per file
+    opened in this run: _book, upload_id, sha256, ERROR, PUBLISHED, POS and
+    OPEN_LINES.
     """
-    state = state.rstrip("/")
-    root = _qualified(folder).rstrip("/") + "/"
-    stamp = run_time or dt.datetime.now(dt.timezone.utc)
-    book = F.expr(f"substring(path, {len(root) + 1})").alias("_book")
-    # Listing reads no file content; only files whose path, save time or size
-    # is new are read and hashed.
-    listing = (list_workbooks(spark, folder)
-               .select("path", book, F.col("length").alias("size_bytes"),
-                       F.col("modificationTime").alias("saved_at")))
-    manifest_path = f"{state}/manifest"
-    seen = spark.read.parquet(manifest_path) if table_exists(manifest_path) else None
-    candidates = listing.join(seen.select(*STAMP).distinct(), STAMP, "left_anti") if seen is not None else listing
-    candidates = candidates.persist(StorageLevel.MEMORY_AND_DISK)
-    files = list_workbooks(spark, folder)
-    if candidates.count() <= PUSHDOWN_PATHS:
-        # A short path list is evaluated by the file scan itself.
-        paths = [r.path for r in candidates.select("path").collect()]
-        files = files.where(F.col("path").isin(paths))
-    else:
-        files = files.join(candidates.select("path"), "path", "left_semi")
-    hashed = (files.select("path", "content", F.sha2("content", 256).alias("sha256"))
-              .join(candidates, "path"))
-    new = hashed.join(seen.select(*FINGERPRINT).distinct(), FINGERPRINT, "left_anti") if seen is not None \
-        else hashed
-    new = new.withColumn("upload_id", F.xxhash64("_book", "sha256"))
-    new_files = new.drop("content").persist(StorageLevel.MEMORY_AND_DISK)
-    parsed = sheet_rows_of(new.select("path", "content")).join(
-        new_files.select("path", "upload_id", "_book"), "path").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rows = parsed.where(F.col("ERROR").isNull()).select(*maintain.SHEET_ROW_COLUMNS)
-        uploads = new_files.select("upload_id", "_book", F.lit("upload").alias("source"), "saved_at", "sha256")
-        published = maintain.publish_snapshots(rows, uploads, f"{state}/snapshot")
-        books = published.select("_book").distinct()
-        snapshot = read_maintained(spark, f"{state}/snapshot").join(books, "_book", "left_semi") \
-            if table_exists(f"{state}/snapshot") else published
-        outputs = legacy.legacy_summary(snapshot.select(*maintain.SHEET_ROW_COLUMNS))
-        replace_groups(outputs, f"{state}/po_summary", ["_book"], touched=books)
-        errors = parsed.where(F.col("ERROR").isNotNull()).groupBy("path").agg(F.first("ERROR").alias("ERROR"))
-        counts = (outputs.groupBy("upload_id")
-                  .agg(F.count(F.lit(1)).alias("POS"), F.sum("OPEN_LINES").alias("OPEN_LINES")))
-        report = (new_files.join(errors, "path", "left")
-                  .join(published.select("upload_id").distinct().withColumn("PUBLISHED", F.lit(True)),
-                        "upload_id", "left")
-                  .join(counts, "upload_id", "left")
-                  .select("_book", "upload_id", "sha256", "ERROR",
-                          F.coalesce("PUBLISHED", F.lit(False)).alias("PUBLISHED"),
-                          F.coalesce("POS", F.lit(0)).cast("bigint").alias("POS"),
-                          F.coalesce("OPEN_LINES", F.lit(0)).cast("bigint").alias("OPEN_LINES")))
-        report = report.checkpoint(eager=True)
-        # Every candidate is recorded, also files whose content was already
-        # seen (touched but unchanged), so they are not read again.
-        (hashed.select(*FINGERPRINT, "saved_at", F.xxhash64("_book", "sha256").alias("upload_id"),
-                       F.lit(stamp).alias("processed_at"))
-         .write.mode("append").parquet(manifest_path))
-    finally:
-        parsed.unpersist()
-        new_files.unpersist()
-        candidates.unpersist()
+    state, stamp = state.rstrip("/"), run_time or dt.datetime.now(dt.timezone.utc)
+    checkpoint_dir(spark)
+    files = _files_to_read(spark, folder, state).checkpoint(eager=True)
+    scanned = (changed_rows(files, folder).withColumn("upload_id", F.xxhash64("_book", "sha256"))
+               .checkpoint(eager=True))
+    read = (scanned.where(F.col("sheet").isNull()).select("_book", "upload_id", "sha256", "ERROR")
+            .join(files.select(*STAMP), "_book"))
+    rows = scanned.where(F.col("sheet").isNotNull()).select(*maintain.SHEET_ROW_COLUMNS)
+    uploads = read.select("upload_id", "_book", F.lit("upload").alias("source"), "saved_at", "sha256")
+    published = maintain.publish_snapshots(rows, uploads, f"{state}/snapshot").checkpoint(eager=True)
+    outputs = legacy.legacy_summary(published).checkpoint(eager=True)
+    replace_groups(outputs, f"{state}/po_summary", ["_book"], touched=published.select("_book").distinct())
+    counts = outputs.groupBy("upload_id").agg(F.count(F.lit(1)).alias("POS"), F.sum("OPEN_LINES").alias("OPEN_LINES"))
+    report = (read.join(published.select("upload_id", F.lit(True).alias("PUBLISHED")).distinct(), "upload_id", "left")
+              .join(counts, "upload_id", "left")
+              .select("_book", "upload_id", "sha256", "ERROR",
+                      F.coalesce("PUBLISHED", F.lit(False)).alias("PUBLISHED"),
+                      F.coalesce("POS", F.lit(0)).cast("bigint").alias("POS"),
+                      F.coalesce("OPEN_LINES", F.lit(0)).cast("bigint").alias("OPEN_LINES"))
+              .checkpoint(eager=True))
+    (read.select(*STAMP, "sha256", "upload_id", F.lit(stamp).alias("processed_at"))
+     .write.mode("append").parquet(f"{state}/manifest"))
     return report

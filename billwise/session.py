@@ -35,6 +35,13 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([base, "billwise", *parts])
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """Spark's own file system for ``path`` and the full path there, for any store that Spark can write to."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs, fs.makeQualified(target)
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -31,13 +31,16 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from billwise.session import checkpoint_dir, ship_package
 
 BOM = "﻿"
-_UNSAFE = re.compile(r'[\\/:*?"<>|\x00-\x1f]')
+_UNSAFE = re.compile(r'[\\/:*?"<>|%\x00-\x1f]|^\.+$')
 
 
 def safe_name(text: str) -> str:
-    """A file or folder name with path separators and other unsafe characters replaced by '_'."""
-    name = _UNSAFE.sub("_", text)
-    return "_" + name if name in (".", "..", "") else name
+    """A file or folder name for ``text``, another one for every text.
+
+    Path separators and other unsafe characters become '%' and their hexadecimal
+    code, as '%' itself does, so 'A/B' and 'A_B' keep separate files.
+    """
+    return _UNSAFE.sub(lambda m: "".join(f"%{ord(c):02X}" for c in m[0]), text) or "%"
 
 
 # Hadoop's names for stores that executors reach through pyarrow under another scheme.
@@ -48,7 +51,7 @@ def store_uri(folder: str) -> str:
     """``folder`` as pyarrow names it: local paths plain, cluster stores with pyarrow's scheme."""
     parsed = urlparse(folder)
     if parsed.scheme in ("", "file"):
-        return parsed.path if parsed.scheme else folder
+        return re.sub("^file:(//)?", "", folder)
     if parsed.scheme == "dbfs":
         return "/dbfs/" + (parsed.netloc + parsed.path).lstrip("/")
     return _STORE_SCHEMES.get(parsed.scheme, parsed.scheme) + folder[len(parsed.scheme):]

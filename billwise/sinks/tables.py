@@ -1,114 +1,119 @@
-"""Maintained Parquet tables: replace groups of rows idempotently.
-
-Tables are partitioned by ``_book`` and a hash bucket of the group key, so an
-update rewrites only the partitions it touches (dynamic partition overwrite).
-The new content of a touched partition is its old rows outside the touched
-groups plus the new rows; it is checkpointed before the overwrite because it
-is computed from the table being overwritten.  Replaying the same update
-gives the same table, which is what makes micro-batch replays and re-runs
-after a stop safe.
+"""Maintained Parquet tables: replace groups of rows, safely at any stop.
+
+A table is dealt into hash buckets of the group key.  An update writes the
+buckets it touches into a new folder and then adds one small version file that
+names the current folder of every bucket; readers follow the newest version
+file.  Stored files are never overwritten: a stop before the version file is
+in place leaves the table as it was, and replaying an update gives the same
+rows.  Folders that no kept version names may be removed by the owner of the
+table once no reader uses them.
+
+A rewrite is spread by size (Spark's ``rebalance``): a large book is written by
+many tasks, and small books share files.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+import uuid
+from collections.abc import Iterable, Sequence
 
-from pyarrow import fs as pafs
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from billwise.session import checkpoint_dir
-from billwise.sinks.files import filesystem_for
+from billwise.session import hadoop_path
 
 BUCKET = "_bucket"
-# Hash buckets per book: an update rewrites only the buckets it touches.
-DEFAULT_BUCKETS = 8
+# Buckets of a new table.  An update rewrites whole buckets, so tables of many
+# terabytes want more: set this session option before the first write.
+BUCKETS_OPTION = "spark.billwise.tableBuckets"
+DEFAULT_BUCKETS = "16"
 
 
-def table_exists(path: str) -> bool:
-    """Whether a maintained table has been written (its folder holds partitions or files)."""
-    fs, root = filesystem_for(path)
-    if fs.get_file_info(root).type != pafs.FileType.Directory:
-        return False
-    return any(not info.base_name.startswith((".", "_")) or info.base_name.startswith("_book=")
-               for info in fs.get_file_info(pafs.FileSelector(root)))
+def _version_files(spark: SparkSession, path: str) -> list[str]:
+    fs, folder = hadoop_path(spark, f"{path}/_versions")
+    if not fs.exists(folder):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(folder)]
+    return sorted(name for name in names if name.endswith(".json"))
 
 
-def with_bucket(df: DataFrame, group: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64(*group), F.lit(buckets)).cast("int"))
+def _current(spark: SparkSession, path: str) -> dict | None:
+    """The newest version: its number, schema, number of buckets and folder per bucket."""
+    names = _version_files(spark, path)
+    if not names:
+        return None
+    fs, file = hadoop_path(spark, f"{path}/_versions/{names[-1]}")
+    stream = fs.open(file)
+    try:
+        return json.loads(spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
 
 
-def stored_schema(df: DataFrame) -> StructType:
-    fields = [f for f in df.schema.fields if f.name != BUCKET]
-    return StructType(fields + [StructField(BUCKET, IntegerType())])
+def _publish(spark: SparkSession, path: str, version: dict) -> None:
+    name = f"{path}/_versions/{version['number']:010d}.json"
+    fs, final = hadoop_path(spark, name)
+    _, draft = hadoop_path(spark, f"{name}.{uuid.uuid4().hex}")
+    stream = fs.create(draft, False)
+    try:
+        stream.write(bytearray(json.dumps(version).encode("utf-8")))
+    finally:
+        stream.close()
+    if fs.exists(final) or not fs.rename(draft, final):
+        raise RuntimeError(f"another writer updated {path} at the same time; run this update again")
 
 
-def read_maintained(spark: SparkSession, path: str) -> DataFrame:
-    """Read a maintained table, keeping ``_book`` text (no partition type guessing)."""
-    found = spark.read.parquet(path).schema
-    fields = [f for f in found.fields if f.name not in ("_book", BUCKET)]
-    schema = StructType(fields + [StructField("_book", StringType()), StructField(BUCKET, IntegerType())])
-    return spark.read.schema(schema).parquet(path)
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a maintained table has been written at ``path``, be it without rows."""
+    return bool(_version_files(spark, path))
+
 
+def _read(spark: SparkSession, path: str, version: dict, buckets: Iterable[str]) -> DataFrame:
+    schema = StructType.fromJson(version["schema"])
+    folders = [f"{path}/{version['folders'][b]}" for b in buckets if b in version["folders"]]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
-def _write(df: DataFrame, path: str, mode: str) -> None:
-    # One writer task per (book, bucket) partition keeps one file per partition
-    # instead of one per task and partition; a large book still spreads over
-    # its buckets.
-    (df.repartition("_book", BUCKET).write.mode(mode).option("partitionOverwriteMode", "dynamic")
-     .partitionBy("_book", BUCKET).parquet(path))
+
+def read_maintained(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version of a maintained table, with the columns and types it was written with."""
+    version = _current(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"no maintained table at {path}")
+    return _read(spark, path, version, version["folders"])
 
 
-def replace_groups(new_rows: DataFrame, path: str, group: Sequence[str],
-                   touched: DataFrame | None = None, buckets: int = DEFAULT_BUCKETS) -> None:
+def replace_groups(new_rows: DataFrame, path: str, group: Sequence[str], touched: DataFrame | None = None) -> None:
     """Make the rows of every touched group equal ``new_rows`` of that group.
 
-    ``group`` names the key columns (``_book`` first); ``touched`` lists the
-    groups being replaced (default: the groups present in ``new_rows``), so a
-    touched group absent from ``new_rows`` loses its rows.  NULL key values
-    are matched as equal.
+    ``group`` names the key columns; ``touched`` lists the groups being
+    replaced and must hold every group of ``new_rows`` (default: just those),
+    so a touched group absent from ``new_rows`` loses its rows.  NULL key
+    values are matched as equal.
     """
-    group = list(group)
-    spark = new_rows.sparkSession
-    rows = with_bucket(new_rows, group, buckets)
-    schema = stored_schema(rows)
-    if not table_exists(path):
-        _write(rows.select(*schema.fieldNames()), path, "overwrite")
-        return
-    touched_keys = with_bucket((touched if touched is not None else new_rows).select(*group).distinct(),
-                               group, buckets)
-    if group == ["_book"]:
-        _replace_books(rows.select(*schema.fieldNames()), touched_keys, path)
-        return
-    current = read_maintained(spark, path)
-    in_touched_parts = current.join(touched_keys.select("_book", BUCKET).distinct(), ["_book", BUCKET], "left_semi")
-    cond = [in_touched_parts[g].eqNullSafe(touched_keys[g]) for g in group]
-    kept = in_touched_parts.join(touched_keys, cond, "left_anti")
-    checkpoint_dir(spark)
-    merged = kept.select(*schema.fieldNames()).unionByName(rows.select(*schema.fieldNames())).checkpoint(eager=True)
-    emptied = (touched_keys.select("_book", BUCKET).distinct()
-               .join(merged.select("_book", BUCKET).distinct(), ["_book", BUCKET], "left_anti"))
-    if emptied.isEmpty():
-        _write(merged, path, "overwrite")
-        return
-    # Some touched partition has no rows left; dynamic overwrite cannot empty
-    # a partition, so the table is rewritten whole from a checkpointed copy.
-    others = current.join(touched_keys.select("_book", BUCKET).distinct(), ["_book", BUCKET], "left_anti")
-    whole = others.select(*schema.fieldNames()).unionByName(merged).checkpoint(eager=True)
-    (whole.repartition("_book", BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("_book", BUCKET).parquet(path))
-
-
-def _replace_books(rows: DataFrame, touched: DataFrame, path: str) -> None:
-    """Whole-book replacement: every partition belongs to one book, so nothing is kept."""
-    emptied = touched.join(rows.select("_book").distinct(), "_book", "left_anti")
-    if emptied.isEmpty():
-        _write(rows, path, "overwrite")
-        return
-    spark = rows.sparkSession
-    checkpoint_dir(spark)
-    others = read_maintained(spark, path).join(touched.select("_book").distinct(), "_book", "left_anti")
-    whole = others.select(*rows.columns).unionByName(rows).checkpoint(eager=True)
-    (whole.repartition("_book", BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("_book", BUCKET).parquet(path))
+    spark, group = new_rows.sparkSession, list(group)
+    version = _current(spark, path)
+    buckets = version["buckets"] if version else int(spark.conf.get(BUCKETS_OPTION, DEFAULT_BUCKETS))
+    bucket = F.pmod(F.xxhash64(*group), F.lit(buckets)).cast("int")
+    rows, kept_folders = new_rows, {}
+    keys = (touched if touched is not None else new_rows).select(*group).distinct().persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        if version:
+            changed = {str(r[0]) for r in keys.select(bucket).distinct().collect()}
+            kept_folders = {b: folder for b, folder in version["folders"].items() if b not in changed}
+            stored = _read(spark, path, version, changed)
+            same_group = [stored[g].eqNullSafe(keys[g]) for g in group]
+            rows = stored.join(keys, same_group, "left_anti").unionByName(new_rows)
+        folder = f"rows-{uuid.uuid4().hex}"
+        (rows.withColumn(BUCKET, bucket).hint("rebalance", F.col(BUCKET))
+         .write.partitionBy(BUCKET).parquet(f"{path}/{folder}"))
+    finally:
+        keys.unpersist()
+    fs, written = hadoop_path(spark, f"{path}/{folder}")
+    names = [status.getPath().getName() for status in fs.listStatus(written)]
+    new_folders = {name.split("=")[1]: f"{folder}/{name}" for name in names if name.startswith(f"{BUCKET}=")}
+    _publish(spark, path, {"number": version["number"] + 1 if version else 1, "buckets": buckets,
+                           "schema": new_rows.schema.jsonValue(), "folders": kept_folders | new_folders})

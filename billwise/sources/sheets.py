@@ -298,14 +298,14 @@ def billed_measures(items: DataFrame) -> DataFrame:
     qty, price, total = loose_amount("QTY"), loose_amount("UNIT_PRICE"), loose_amount("LINE_TOTAL")
     bqty = F.when(F.col("HAS_QTY"), qty).otherwise(F.lit(0).cast(AMOUNT))
     bamt = (F.when(F.col("HAS_TOTAL"), total)
-            .when(F.col("HAS_QTY") & F.col("HAS_PRICE"), qty * price)
+            .when(F.col("HAS_QTY") & F.col("HAS_PRICE"), F.try_multiply(qty, price))
             .otherwise(F.lit(0).cast(AMOUNT)))
-    return items.select("upload_id", "_row", bqty.cast(AMOUNT).alias("BQTY"), bamt.cast(AMOUNT).alias("BAMT"))
+    return items.select("upload_id", "_row", bqty.cast(AMOUNT).alias("BQTY"), bamt.try_cast(AMOUNT).alias("BAMT"))
 
 
 def po_line_totals(po_items: DataFrame) -> DataFrame:
     """Ordered value per landed PO line: its total column, else qty x price, else NULL (per workbook)."""
     qty, price, total = loose_amount("QTY"), loose_amount("UNIT_PRICE"), loose_amount("LINE_TOTAL")
     value = (F.when(F.col("HAS_TOTAL"), total)
-             .when(F.col("HAS_QTY") & F.col("HAS_PRICE"), qty * price))
-    return po_items.select("upload_id", "_row", value.cast(AMOUNT).alias("PO_LINE_TOTAL"))
+             .when(F.col("HAS_QTY") & F.col("HAS_PRICE"), F.try_multiply(qty, price)))
+    return po_items.select("upload_id", "_row", value.try_cast(AMOUNT).alias("PO_LINE_TOTAL"))

@@ -9,6 +9,7 @@ unreadable file becomes one row carrying ``ERROR`` instead of failing the job.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -18,7 +19,8 @@ from pyspark.sql.types import (
     ArrayType, IntegerType, LongType, StringType, StructField, StructType, TimestampType,
 )
 
-from billwise.session import ship_package
+from billwise.session import checkpoint_dir, ship_package
+from billwise.sinks.files import filesystem_for
 from billwise.sources import xlsx
 
 SCAN_SCHEMA = StructType([
@@ -46,6 +48,17 @@ def file_name(path_col: str = "path"):
     return F.element_at(F.split(F.col(path_col), "/"), -1)
 
 
+def _whole_sheets(content: bytes):
+    """The sheets of a workbook that reads to its end; raises before the first row of one that does not.
+
+    Reading twice costs time but no memory, so a large file is never held as rows.
+    """
+    for _, _, rows in xlsx.read_sheets(content):
+        for _ in rows:
+            pass
+    return xlsx.read_sheets(content)
+
+
 def _parse_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     buf: list[tuple] = []
 
@@ -57,7 +70,7 @@ def _parse_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for name, content in zip(batch["FILE"], batch["content"]):
             try:
-                for sheet, index, rows in xlsx.read_sheets(bytes(content)):
+                for sheet, index, rows in _whole_sheets(bytes(content)):
                     header: list | None = None
                     data_rows = 0
                     for number, cells in rows:
@@ -73,8 +86,7 @@ def _parse_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     if data_rows == 0:
                         buf.append((name, sheet, index, None, header, None, None))
             except Exception as exc:
-                # Any failure inside one file becomes that file's error row; rows
-                # already read from it before a mid-file failure stay.
+                # Any failure inside one file becomes that file's only row.
                 buf.append((name, None, None, None, None, None, f"unreadable workbook: {exc}"))
             if len(buf) >= _BATCH_ROWS:
                 yield flush()
@@ -124,42 +136,56 @@ def ingest_manifest(spark: SparkSession, folder: str, manifest_path: str,
                     run_time: dt.datetime | None = None) -> DataFrame:
     """Append this run's audit rows to the manifest table at ``manifest_path``; return them."""
     rows = manifest_rows(spark, folder, run_time or dt.datetime.now(dt.timezone.utc))
+    checkpoint_dir(spark)
+    rows = rows.checkpoint(eager=True)  # the files are read once, for the table and the result
     rows.write.mode("append").parquet(manifest_path)
     return rows
 
 
-ROWS_SCHEMA = StructType([
-    StructField("path", StringType()),
+CHANGED_SCHEMA = StructType([
+    StructField("_book", StringType()),
+    StructField("sha256", StringType()),
+    StructField("ERROR", StringType()),
     StructField("sheet", StringType()),
     StructField("sheet_index", IntegerType()),
     StructField("_row", LongType()),
     StructField("cells", ArrayType(StringType())),
-    StructField("ERROR", StringType()),
 ])
 
 
-def _parse_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    buf: list[tuple] = []
-    for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            try:
-                for sheet, index, rows in xlsx.read_sheets(bytes(content)):
-                    for number, cells in rows:
-                        buf.append((path, sheet, index, number, cells, None))
-                        if len(buf) >= _BATCH_ROWS:
-                            yield pd.DataFrame(buf, columns=ROWS_SCHEMA.fieldNames())
-                            buf.clear()
-            except Exception as exc:
-                buf.append((path, None, None, None, None, f"unreadable workbook: {exc}"))
-    if buf:
-        yield pd.DataFrame(buf, columns=ROWS_SCHEMA.fieldNames())
+def changed_rows(files: DataFrame, folder: str) -> DataFrame:
+    """Hash each listed file and read those with new content; no other file is opened.
 
-
-def sheet_rows_of(files: DataFrame) -> DataFrame:
-    """Every spreadsheet row (header included, as ``_row`` 0) of the given binary files.
-
-    ``files`` has ``path`` and ``content``; unreadable files give one row
-    with ERROR set.
+    ``files`` has ``_book``, the file's path below ``folder``, and ``known``,
+    the SHA-256 of the content in use for it or NULL.  Every file gives one row
+    without a sheet, holding its hash and, for a file that cannot be read to its
+    end, ERROR.  A readable file whose hash is not ``known`` also gives all its
+    spreadsheet rows (the header is ``_row`` 0).
     """
-    ship_package(files.sparkSession)
-    return files.select("path", "content").mapInPandas(_parse_rows, ROWS_SCHEMA)
+    spark = files.sparkSession
+    ship_package(spark)
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        store, root = filesystem_for(folder)
+        buf: list[tuple] = []
+        for batch in batches:
+            for book, known in zip(batch["_book"], batch["known"]):
+                digest, error = None, None
+                try:
+                    with store.open_input_stream(f"{root.rstrip('/')}/{book}") as file:
+                        content = file.read()
+                    digest = hashlib.sha256(content).hexdigest()
+                    for sheet, index, rows in _whole_sheets(content) if digest != known else ():
+                        for number, cells in rows:
+                            buf.append((book, digest, None, sheet, index, number, cells))
+                            if len(buf) >= _BATCH_ROWS:
+                                yield pd.DataFrame(buf, columns=CHANGED_SCHEMA.fieldNames())
+                                buf.clear()
+                except Exception as exc:
+                    error = f"unreadable workbook: {exc}"
+                buf.append((book, digest, error, None, None, None, None))
+        yield pd.DataFrame(buf, columns=CHANGED_SCHEMA.fieldNames())
+
+    # A fixed number of tasks: the listing is tiny, the files behind it are not.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return files.select("_book", "known").repartition(tasks, "_book").mapInPandas(read, CHANGED_SCHEMA)

@@ -22,13 +22,15 @@ def test_csv_per_key_round_trip_with_a_hot_key(spark, scratch):
     # Made-up rows: one key holds most rows so it spans several range partitions;
     # cells include quotes, commas, line breaks, NULLs and a key with '/'.
     rows = [("b1", "HOT", i, f"v{i}", None if i % 7 == 0 else f'x,"{i}"\nend') for i in range(1, 400)]
-    rows += [("b1", "A/B", 5, "slash", "s"), ("b2", "HOT", 1, "other book", "o"), ("b1", "small", 2, "z", "")]
+    rows += [("b1", "A/B", 5, "slash", "s"), ("b1", "A_B", 6, "underscore", "u"), ("b2", "HOT", 1, "other book", "o"), ("b1", "small", 2, "z", "")]
     rows += [("b1", "small", 2, "z", "")]
     df = spark.createDataFrame(rows, "_book string, key string, _row bigint, c1 string, c2 string")
     out = export_csv_per_key(df, "_book", "key", ["c1", "c2"], scratch, "_items.csv", partitions=4)
     files = {(r._book, r._key): (r.FILE_NAME, r.ROWS) for r in out.collect()}
     assert files[("b1", "HOT")] == ("HOT_items.csv", 399)
-    assert files[("b1", "A/B")] == ("A_B_items.csv", 1)
+    for key, first_cell in (("A/B", "slash"), ("A_B", "underscore")):
+        name, count = files[("b1", key)]
+        assert count == 1 and _read_csv(os.path.join(scratch, "b1", name))[1][1][0] == first_cell
     assert files[("b1", "small")][1] == 2
     bom, lines = _read_csv(os.path.join(scratch, "b1", "HOT_items.csv"))
     assert bom == b"\xef\xbb\xbf"
