@@ -20,27 +20,33 @@ def _zero():
     return F.lit(0).cast(AMOUNT)
 
 
+KEYS = ["upload_id", "_book", "PO_NUMBER"]
+
+
+def po_figures(rows: DataFrame, roles: DataFrame) -> DataFrame:
+    """Amount and invoiced total per workbook version and PO; the amount is NULL without an amount column."""
+    pos = sheets.landed_pos(rows, roles).where(F.col("PO_NUMBER").isNotNull())
+    amounts = pos.groupBy(*KEYS).agg(
+        F.min_by(loose_amount("PO_AMOUNT"), "_row").alias("_amt"), F.max("HAS_AMOUNT").alias("_has_amount"))
+    invoices = sheets.landed_invoices(rows, roles).where(F.col("PO_NUMBER").isNotNull())
+    invoiced = invoices.groupBy(*KEYS).agg(F.sum(loose_amount("INVOICE_AMOUNT")).alias("_inv"))
+    return amounts.join(invoiced, KEYS, "left").select(
+        *KEYS, F.when(F.col("_has_amount"), F.coalesce("_amt", _zero())).cast(AMOUNT).alias("PO_AMOUNT"),
+        F.coalesce("_inv", _zero()).cast(AMOUNT).alias("INVOICED"))
+
+
 def legacy_summary(rows: DataFrame) -> DataFrame:
     """Per workbook version and PO: amount, invoiced, variance, status and open lines.
 
     ``rows`` are sheet rows (``upload_id, _book, sheet, sheet_index, _row,
     cells``), normally one active version per workbook.
     """
-    keys = ["upload_id", "_book", "PO_NUMBER"]
     roles = sheets.sheet_roles(rows)
-    pos = sheets.landed_pos(rows, roles).where(F.col("PO_NUMBER").isNotNull())
-    amounts = pos.groupBy(*keys).agg(
-        F.min_by(loose_amount("PO_AMOUNT"), "_row").alias("_amt"), F.max("HAS_AMOUNT").alias("_has_amount"))
-    invoices = sheets.landed_invoices(rows, roles).where(F.col("PO_NUMBER").isNotNull())
-    invoiced = invoices.groupBy(*keys).agg(F.sum(loose_amount("INVOICE_AMOUNT")).alias("_inv"))
-    open_lines = outstanding_lines(rows, roles).groupBy(*keys).agg(
+    open_lines = outstanding_lines(rows, roles).groupBy(*KEYS).agg(
         F.count(F.lit(1)).alias("OPEN_LINES"), F.sum("REMAIN_AMT").cast(AMOUNT).alias("OPEN_AMOUNT"))
-    joined = amounts.join(invoiced, keys, "left").join(open_lines, keys, "left")
-    amount = F.when(F.col("_has_amount"), F.coalesce("_amt", _zero()))
-    inv = F.coalesce("_inv", _zero())
-    return joined.select(
-        *keys, amount.cast(AMOUNT).alias("PO_AMOUNT"), inv.cast(AMOUNT).alias("INVOICED"),
-        (amount - inv).cast(AMOUNT).alias("VARIANCE"), po_status(amount, inv).alias("PO_STATUS"),
+    return po_figures(rows, roles).join(open_lines, KEYS, "left").select(
+        *KEYS, "PO_AMOUNT", "INVOICED", (F.col("PO_AMOUNT") - F.col("INVOICED")).cast(AMOUNT).alias("VARIANCE"),
+        po_status(F.col("PO_AMOUNT"), F.col("INVOICED")).alias("PO_STATUS"),
         F.coalesce("OPEN_LINES", F.lit(0)).cast("bigint").alias("OPEN_LINES"),
         F.coalesce("OPEN_AMOUNT", _zero()).cast(AMOUNT).alias("OPEN_AMOUNT"))
 

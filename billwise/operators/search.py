@@ -136,10 +136,15 @@ def filter_invoices_any_column(invoices: DataFrame, po: str, pattern: str) -> Da
     p, r = strip_param(po), strip_param(pattern)
     inv = _clean_invoices(invoices.where(_equals_param("PO_NUMBER", p))) if p else \
         _clean_invoices(invoices).limit(0)
-    if r:
-        cells = F.array(*[F.col(c) for c in INVOICE_CELLS])
-        inv = inv.where(F.exists(cells, lambda x: F.coalesce(x.rlike("(?iu)" + r), F.lit(False))))
-    return inv.select(*INVOICE_OUTPUT)
+    return any_column_matches(inv, r).select(*INVOICE_OUTPUT)
+
+
+def any_column_matches(invoices: DataFrame, pattern: str) -> DataFrame:
+    """Clean invoice rows with a match of ``pattern`` in any business cell; an empty pattern keeps all."""
+    if not pattern:
+        return invoices
+    cells = F.array(*[F.col(c) for c in INVOICE_CELLS])
+    return invoices.where(F.exists(cells, lambda x: F.coalesce(x.rlike("(?iu)" + pattern), F.lit(False))))
 
 
 def invoices_first_seen(invoices: DataFrame) -> DataFrame:
@@ -153,15 +158,27 @@ def invoices_first_seen(invoices: DataFrame) -> DataFrame:
     return ranked.withColumn("IS_DEFAULT", F.col("ORDINAL") == 1)
 
 
+def _in_pages(rows: DataFrame, group: list[str], size: int) -> DataFrame:
+    """Add POSITION, PAGE, TOTAL and PAGES to each group's rows in ``_row`` order."""
+    numbered = ordinal_within(rows, group, ["_row"], name="POSITION", total="TOTAL")
+    return numbered.select(
+        *rows.columns, "POSITION",
+        (F.floor((F.col("POSITION") - 1) / F.lit(size)) + 1).cast("bigint").alias("PAGE"),
+        "TOTAL", _pages(F.col("TOTAL"), size).alias("PAGES"))
+
+
 def paginate(invoices: DataFrame, size: int = 100) -> DataFrame:
     """Number each PO's invoice rows into pages of ``size`` with TOTAL and PAGES."""
     rows = (invoices.select("_book", "_row", clean("PO_NUMBER").alias("PO_NUMBER"))
             .where(F.col("PO_NUMBER").isNotNull()))
-    numbered = ordinal_within(rows, ["_book", "PO_NUMBER"], ["_row"], name="POSITION", total="TOTAL")
-    return numbered.select(
-        "_book", "_row", "PO_NUMBER", "POSITION",
-        (F.floor((F.col("POSITION") - 1) / F.lit(size)) + 1).cast("bigint").alias("PAGE"),
-        "TOTAL", _pages(F.col("TOTAL"), size).alias("PAGES"))
+    return _in_pages(rows, ["_book", "PO_NUMBER"], size)
+
+
+def detail_pages(items: DataFrame, outstanding: DataFrame, size: int = 200) -> DataFrame:
+    """Number each PO's billed items and its outstanding lines into pages of ``size``."""
+    lists = [rows.select(F.lit(name).alias("LIST"), "_book", "PO_NUMBER", "_row")
+             for name, rows in (("ITEMS", items), ("UNINVOICED", outstanding))]
+    return _in_pages(lists[0].unionByName(lists[1]), ["LIST", "_book", "PO_NUMBER"], size)
 
 
 def invoice_page_for_po(invoices: DataFrame, po: str, pattern: str, page: int = 1,

@@ -12,13 +12,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from billwise.operators import matching, profile, quality, report, search, summary
+from billwise.operators import differences, matching, profile, quality, report, scanned, search, summary
 from billwise.plans import maintain
 from billwise.session import work_path
 from billwise.sinks import exports
 from billwise.sources import sheets, uploads
 from billwise.tables import (
-    BOOK_UPLOADS, INVOICE_HEADERS, INVOICE_LINES, PO_LINES, SHEET_ROWS, Ledger, read_table,
+    BOOK_UPLOADS, INBOX_FILES, INBOX_ROWS, INVOICE_HEADERS, INVOICE_LINES, PO_LINES, SHEET_ROWS, Ledger, read_table,
 )
 
 # Standard parameters of the parameterised jobs.
@@ -334,3 +334,46 @@ def legacy_book_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 def legacy_outstanding_lines(spark: SparkSession, folder: str) -> DataFrame:
     return maintain.legacy_open_lines(_sheet_rows(spark, folder), read_table(spark, folder, BOOK_UPLOADS))
+
+
+def billed_price_differences(spark: SparkSession, folder: str) -> DataFrame:
+    led = Ledger.load(spark, folder)
+    return differences.billed_price_differences(led.po_lines, led.invoices, led.items)
+
+
+def invoice_total_check(spark: SparkSession, folder: str) -> DataFrame:
+    led = Ledger.load(spark, folder)
+    return differences.invoice_total_check(led.invoices, led.items)
+
+
+def po_status_history(spark: SparkSession, folder: str) -> DataFrame:
+    led = Ledger.load(spark, folder)
+    return differences.po_status_history(led.pos, led.invoices)
+
+
+def detail_pages(spark: SparkSession, folder: str) -> DataFrame:
+    led = Ledger.load(spark, folder)
+    return search.detail_pages(matching.po_invoice_items(led.pos, led.invoices, led.items),
+                               matching.uninvoiced_lines(led.po_lines, led.items, led.invoices))
+
+
+def po_download(spark: SparkSession, folder: str) -> DataFrame:
+    return exports.po_download(Ledger.load(spark, folder), LOOKUP_PO, work_path(spark, "download", uuid.uuid4().hex))
+
+
+def _received(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, folder, INBOX_ROWS), read_table(spark, folder, INBOX_FILES)
+
+
+def scanned_po_invoices(spark: SparkSession, folder: str) -> DataFrame:
+    return scanned.po_invoices(maintain.active_rows(*_received(spark, folder)))
+
+
+def scanned_po_items(spark: SparkSession, folder: str) -> DataFrame:
+    return scanned.po_items(maintain.active_rows(*_received(spark, folder)))
+
+
+def version_changes(spark: SparkSession, folder: str) -> DataFrame:
+    rows, files = _received(spark, folder)
+    versions = maintain.eligible_uploads(rows, files)
+    return scanned.version_changes(rows.join(versions.select("upload_id"), "upload_id", "left_semi"), versions)

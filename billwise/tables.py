@@ -16,6 +16,8 @@ INVOICE_HEADERS = "invoice_headers"
 INVOICE_LINES = "invoice_lines"
 SHEET_ROWS = "sheet_rows"
 BOOK_UPLOADS = "book_uploads"
+INBOX_FILES = "inbox_files"
+INBOX_ROWS = "inbox_rows"
 
 
 def table_path(folder: str, name: str) -> str:
