@@ -91,7 +91,7 @@ def frequency_class(count: np.ndarray) -> np.ndarray:
 
 def sum_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Answer every list of counts with the frequency classes over all lists; head rows pass through."""
-    lists, hashes, counts = [], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    lists, hashes, counts = [], [np.zeros(0, np.uint64)], [np.zeros(0, np.uint32)]
     for batch in batches:
         for i in range(batch.num_rows):
             row = batch.slice(i, 1)
@@ -100,7 +100,7 @@ def sum_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             lists.append((row["block"][0].as_py(), row["bucket"][0].as_py()))
             hashes.append(np.cumsum(unpack(row["data"][0].as_py(), "<u8"), dtype=np.uint64))
-            counts.append(unpack(row["sizes"][0].as_py()).astype(np.int64))
+            counts.append(unpack(row["sizes"][0].as_py()))
     if not lists:
         return
     sizes = np.array([len(h) for h in hashes[1:]])
@@ -109,7 +109,7 @@ def sum_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     order = np.argsort(every)
     every = every[order]
     first = np.flatnonzero(np.concatenate([[True], every[1:] != every[:-1]]))
-    totals = np.add.reduceat(np.concatenate(counts)[order], first)
+    totals = np.add.reduceat(np.concatenate(counts)[order], first, dtype=np.int64)
     classes = np.empty(len(every), np.uint8)
     classes[order] = np.repeat(frequency_class(totals), np.diff(np.append(first, len(every))))
     for (block, bucket), own in zip(lists, ragged(classes.tobytes(), sizes)):

@@ -33,7 +33,7 @@ from billwise.session import ship_package
 
 TRAINING_DOCS = 6000
 # Texts are taken up in pieces of about this size, which bounds the memory of a task.
-_PIECE_BYTES = 2 << 20
+_PIECE_BYTES = 1 << 19
 
 # Kinds of bytes whose shares describe a line.
 _KINDS = [b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b" \t\r\x0b\x0c",

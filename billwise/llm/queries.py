@@ -59,10 +59,10 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
 def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of every document and the text they decode to, as digests."""
     vocabulary = tokens.Vocabulary.load(tokenizer_file())
-    encoded = tokens.encode(_table(spark, folder, "documents"), vocabulary)
+    encoded = tokens.encode(_table(spark, folder, "documents"), vocabulary, decoded="decoded")
     return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"),
-                          F.sha2(tokens.decode(F.col("ids"), vocabulary), 256).alias("decoded_sha256"))
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

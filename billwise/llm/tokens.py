@@ -194,12 +194,23 @@ def _block_rows(block: int, keys: list, texts: list[bytes], buckets: int, split:
 _IDS = pa.schema([("key", pa.int64()), ("ids", pa.binary())])
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, *, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document: ``key`` (a whole number) and ``ids``, its token ids as little-endian 32-bit numbers."""
+def _joined_pieces(ids: np.ndarray, pieces: list[bytes]) -> bytes:
+    return b"".join(map(pieces.__getitem__, ids.tolist()))
+
+
+def encode(docs: DataFrame, vocabulary: Vocabulary, *, key: str = "doc_id", text: str = "text",
+           decoded: str | None = None) -> DataFrame:
+    """One row per document: ``key`` (a whole number) and ``ids``, its token ids as little-endian 32-bit numbers.
+
+    ``decoded`` names a further column for the UTF-8 text that the ids decode to.  It is made where
+    the ids are joined; ``decode`` on top would take a second Python worker for every task.
+    """
     spark = docs.sparkSession
     ship_package(spark)
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     definition = spark.sparkContext.broadcast(vocabulary.definition)
+    pieces = vocabulary.pieces() if decoded else []
+    schema = _IDS.append(pa.field("decoded", pa.binary())) if decoded else _IDS
 
     def split_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = Splitter(Vocabulary(definition.value))
@@ -235,19 +246,26 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, *, key: str = "doc_id", text
             flat = np.concatenate([np.zeros(0, "<u4"), *[unpack(r["data"]) for r in answers]])
             starts, n_ids = np.empty(len(order), np.int64), np.empty(len(order), np.int64)
             starts[order], n_ids[order] = np.cumsum(sizes) - sizes, sizes
-            out, at = [], 0
+            out, at, size = [], 0, 0
             for k, n in zip(keys, per_text.tolist()):
                 own = codes[at:at + n]
                 at += n
                 lengths = n_ids[own]
                 shift = np.repeat(starts[own] - (np.cumsum(lengths) - lengths), lengths)
-                out.append({"key": k, "ids": flat[shift + np.arange(len(shift))].tobytes()})
-            yield pa.RecordBatch.from_pylist(out, _IDS)
+                ids = flat[shift + np.arange(len(shift))]
+                out.append({"key": k, "ids": ids.tobytes()} | ({"decoded": _joined_pieces(ids, pieces)} if decoded else {}))
+                size += ids.nbytes
+                if size >= _PIECE_BYTES:
+                    yield pa.RecordBatch.from_pylist(out, schema)
+                    out, size = [], 0
+            yield pa.RecordBatch.from_pylist(out, schema)
 
     # A block's own row goes to any task; its word lists go to the tasks of their buckets.
     words = blocks.texts_of(docs, key, text).mapInArrow(split_blocks, blocks.DDL)
     encoded = blocks.to_ranges(words, buckets).mapInArrow(encode_words, blocks.DDL)
-    return blocks.to_blocks(encoded, buckets).mapInArrow(join_ids, "key long, ids binary").withColumnRenamed("key", key)
+    joined = blocks.to_blocks(encoded, buckets).mapInArrow(
+        join_ids, "key long, ids binary" + ", decoded binary" * bool(decoded))
+    return joined.withColumnsRenamed({"key": key} | ({"decoded": decoded} if decoded else {}))
 
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
@@ -255,7 +273,7 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     pieces = vocabulary.pieces()
 
     def joined(data: pa.Array) -> pa.Array:
-        return pa.array([None if x is None else b"".join(map(pieces.__getitem__, np.frombuffer(x, "<u4").tolist()))
+        return pa.array([None if x is None else _joined_pieces(np.frombuffer(x, "<u4"), pieces)
                          for x in data.to_pylist()], pa.binary())
 
     joined.__annotations__ = {"data": pa.Array, "return": pa.Array}

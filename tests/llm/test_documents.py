@@ -99,7 +99,8 @@ def test_near_duplicates(spark, docs):
 def test_token_ids_equal_the_tokenizer_and_decode_to_the_text(spark, docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     exact, vocabulary = Tokenizer.from_file(path), tokens.Vocabulary.load(path)
-    encoded = tokens.encode(docs, vocabulary).withColumn("text", tokens.decode(F.col("ids"), vocabulary))
+    encoded = tokens.encode(docs, vocabulary, decoded="back").withColumn("text", tokens.decode(F.col("ids"), vocabulary))
+    assert encoded.where("NOT back <=> text").count() == 0
     got = collections.Counter((r[0], bytes(r[1]), bytes(r[2]).decode()) for r in encoded.collect())
     assert got == collections.Counter(
         (i, b"".join(n.to_bytes(4, "little") for n in exact.encode(t or "", add_special_tokens=False).ids), t or "")
