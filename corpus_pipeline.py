@@ -57,9 +57,9 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def to_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document's token ids, as little-endian 32-bit numbers, and the text they decode to."""
     vocabulary = tokens.Vocabulary.load(tokenizer_file())
-    return tokens.encode(docs, vocabulary).select(
+    return tokens.encode(docs, vocabulary, decoded="decoded").select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids",
-        F.decode(tokens.decode(F.col("ids"), vocabulary), "UTF-8").alias("text"))
+        F.decode("decoded", "UTF-8").alias("text"))
 
 
 STAGES = [
