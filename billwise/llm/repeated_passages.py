@@ -13,7 +13,10 @@ bytes that brings both onto the cover, so their order follows from those bytes a
 the ranks, however long they agree.
 
 Buckets whose hash occurs in one document only are never sent, and of equal
-snippets within a block only those of the smallest id are.
+snippets within a block only those of the smallest id are.  A phrase that very many
+documents share makes one bucket as large as all its surroundings; above ``WHOLE_BUCKET``
+such a bucket is divided by the hash of each string of ``WIDTH`` bytes, so it spreads over
+many tasks while equal strings still meet.
 
 Edge cases: a NULL text counts as empty; texts shorter than ``WIDTH`` keep all bytes; documents
 with the same id, and rows without an id among themselves, do not cut each other;
@@ -40,6 +43,11 @@ GRAM = 19  # so that a string of WIDTH bytes has 32 of them
 _PIECE_BYTES = 1 << 20
 # Buckets that one task sorts one after another: more of them need less memory.
 BUCKETS_PER_TASK = 16
+# Buckets with more text than this, in units of WIDTH bytes, are divided.
+WHOLE_BUCKET = 10_000
+# A document's own text in a bucket, in the same units, from which it counts even if no other document has the bucket.
+_MUCH_ALONE = 16
+_STRINGS_AT_ONCE = 1 << 20
 _LAST = 2**63 - 1
 
 
@@ -78,6 +86,36 @@ def snippets(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     return tuple(np.concatenate(c) for c in zip(*out))
 
 
+def bucket_sizes(bucket: np.ndarray, number: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct buckets and how much text each has, in units of WIDTH bytes; 1 for a little text of one document.
+
+    So the sum over all blocks is above 1 wherever two documents share a bucket.
+    """
+    order = np.lexsort((number, bucket))
+    b, n = bucket[order], number[order]
+    first = np.flatnonzero(np.concatenate([[True] * bool(len(b)), b[1:] != b[:-1]]))
+    if not len(first):
+        return b, np.zeros(0, np.int64)
+    size = np.add.reduceat(length[order] // WIDTH, first)
+    several = n[first] != n[np.append(first[1:], len(b)) - 1]
+    return b[first], np.where(several | (size >= _MUCH_ALONE), size, 1)
+
+
+def single_strings(data: np.ndarray, begin: np.ndarray, length: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Every string of WIDTH bytes in the given spans of ``data``: span number, offset in the span and hash.
+
+    They come in portions, each from about _PIECE_BYTES of text.
+    """
+    portion = (np.cumsum(length) - length) // _PIECE_BYTES
+    for some in np.split(np.arange(len(length)), np.flatnonzero(np.diff(portion)) + 1):
+        if len(some):
+            n, starts = length[some] - WIDTH + 1, np.cumsum(length[some]) - length[some]
+            span = np.repeat(np.arange(len(some)), n)
+            offset = np.arange(len(span)) - np.repeat(np.cumsum(n) - n, n)
+            at = starts[span] + offset
+            yield some[span], offset, SpanHasher(_gather(data, begin[some], length[some]))(at, at + WIDTH)
+
+
 def _least(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct keys, the smallest value of each, and where each key stands among them."""
     distinct, place = np.unique(keys, return_inverse=True)
@@ -201,17 +239,28 @@ def without_repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str
     """Per document: ``key``, n_bytes, n_removed, n_spans (runs removed) and ``kept``, the remaining bytes."""
     ship_package(docs.sparkSession)
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    whole_bucket = int(blocks.frequency_class(np.array([WHOLE_BUCKET]))[0])
     source = blocks.texts_of(docs, key, text)
 
     def heads(block: int, keys: list, texts: list[bytes]) -> list[dict]:
         return [blocks.head_row(block, keys, texts)]
 
     def count_buckets(block: int, keys: list, texts: list[bytes]) -> list[dict]:
-        bucket, number, *_ = snippets(texts)
-        order = np.lexsort((number, bucket))
-        b, n = bucket[order], number[order]
-        new = np.concatenate([[True] * bool(len(b)), (b[1:] != b[:-1]) | (n[1:] != n[:-1])])
-        return blocks.count_rows(block, *np.unique(b[new], return_counts=True), buckets)
+        bucket, number, _, length, _ = snippets(texts)
+        return blocks.count_rows(block, *bucket_sizes(bucket, number, length), buckets)
+
+    def by_range(block: int, data: np.ndarray, starts: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+        """Snippets with their text, one row per range of buckets."""
+        order, out = np.argsort(columns[0], kind="stable"), []
+        bucket, number, start, length, holder, content = (c[order] for c in columns)
+        cuts = blocks.bucket_cuts(bucket, buckets * BUCKETS_PER_TASK)
+        for b, (low, high) in enumerate(zip(cuts.tolist(), cuts[1:].tolist())):
+            if low < high:
+                own = slice(low, high)
+                out.append({"block": block, "bucket": b,
+                            "sizes": _packed_columns(bucket[own], number[own], start[own], length[own], holder[own], content[own]),
+                            "data": zstandard.compress(_gather(data, starts[number[own]] + start[own], length[own]).tobytes(), 3)})
+        return blocks.rows(out)
 
     def send_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for head, answers in blocks.gathered(batches):
@@ -222,23 +271,33 @@ def without_repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str
             if len(often) != len(known):
                 raise RuntimeError("the documents were read in another order; store them as a table first")
             holder = np.array([_LAST if k is None else k for k in head["keys"]], np.int64)[number]
-            shared = np.flatnonzero(often[np.searchsorted(known, bucket)] > 1)
+            often = often[np.searchsorted(known, bucket)]
+            shared = np.flatnonzero(often > 1)
             _, least, place = _least((content + length.astype(np.uint64))[shared], holder[shared])
             later = holder[shared] > least[place]
             done, shared = shared[later], shared[~later]
-            out = [{"block": head["block"], "bucket": -2, "data": _packed_columns(number[done], start[done], start[done] + length[done])}]
-            shared = shared[np.argsort(bucket[shared], kind="stable")]
+            yield blocks.rows([{"block": head["block"], "bucket": -2,
+                                "data": _packed_columns(number[done], start[done], start[done] + length[done])}])
             data = np.frombuffer(b"".join(texts), np.uint8)
             sizes = np.array([len(t) for t in texts])
-            begin = (np.cumsum(sizes) - sizes)[number] + start
-            cuts = blocks.bucket_cuts(bucket[shared], buckets * BUCKETS_PER_TASK)
-            for b, (low, high) in enumerate(zip(cuts.tolist(), cuts[1:].tolist())):
-                if low < high:
-                    own = shared[low:high]
-                    out.append({"block": head["block"], "bucket": b,
-                                "sizes": _packed_columns(bucket[own], number[own], start[own], length[own], holder[own], content[own]),
-                                "data": zstandard.compress(_gather(data, begin[own], length[own]).tobytes(), 3)})
-            yield blocks.rows(out)
+            starts = np.cumsum(sizes) - sizes
+            large = often[shared] > whole_bucket
+            ready = [c[shared[~large]] for c in (bucket, number, start, length, holder, content)]
+            # Equal strings are in one bucket, so by bucket they come in one portion.
+            divided = shared[large][np.argsort(bucket[shared[large]], kind="stable")]
+            for span, offset, own in single_strings(data, starts[number[divided]] + start[divided], length[divided]):
+                _, least, place = _least(own, holder[divided[span]])
+                later = holder[divided[span]] > least[place]
+                at, begin = divided[span], start[divided[span]] + offset
+                yield blocks.rows([{"block": head["block"], "bucket": -2,
+                                    "data": _packed_columns(number[at[later]], begin[later], begin[later] + WIDTH)}])
+                at, begin, own = at[~later], begin[~later], own[~later]
+                strings = (own, number[at], begin, np.full(len(at), WIDTH), holder[at], own)
+                ready = [np.concatenate(c) for c in zip(ready, strings)]
+                if len(ready[0]) >= _STRINGS_AT_ONCE:
+                    yield by_range(head["block"], data, starts, *ready)
+                    ready = [c[:0] for c in ready]
+            yield by_range(head["block"], data, starts, *ready)
 
     def sort_bucket(parts: list[dict]) -> Iterator[pa.RecordBatch]:
         columns = [unpack(p["sizes"], "<u8").reshape(6, -1) for p in parts]

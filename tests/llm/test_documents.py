@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from billwise.llm import decontaminate, license_scan, personal_data, quality, tokens
+from billwise.llm import decontaminate, license_scan, personal_data, quality, repeated_passages, tokens
 from billwise.llm.near_duplicates import near_duplicate_groups
 from billwise.llm.repeated_passages import without_repeated_passages
 
@@ -71,6 +71,28 @@ def test_repeated_passages(spark, docs, tmp_path):
     assert without_repeated_passages(empty(spark)).count() == 0
 
 
+def test_a_phrase_that_most_documents_share_is_spread(spark, tmp_path, monkeypatch):
+    rng = random.Random(5)
+    phrase = "as everybody in the whole town knew well"
+    letters = lambda: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=60))
+    texts = [letters() + phrase + letters() for _ in range(14_000)]  # made up
+    texts[9_000] = "now " + texts[20][30:130]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3).write.parquet(str(tmp_path / "docs"))
+    found = repeated_passages.repeated_spans
+
+    def bounded(bucket, holder, lengths, content, text):
+        sizes = collections.Counter()
+        for b, n in zip(bucket.tolist(), lengths.tolist()):
+            sizes[b] += n
+        assert max(sizes.values()) < 130_000
+        return found(bucket, holder, lengths, content, text)
+
+    monkeypatch.setattr(repeated_passages, "repeated_spans", bounded)
+    monkeypatch.setattr(repeated_passages, "WHOLE_BUCKET", 1000, raising=False)
+    cut = without_repeated_passages(spark.read.parquet(str(tmp_path / "docs"))).where("n_removed > 0").collect()
+    assert [(r["doc_id"], r["n_removed"], bytes(r["kept"])) for r in cut] == [(9_000, 100, b"now ")]
+
+
 def test_near_duplicates(spark, docs):
     sets = []
     for i, t in corpus():
