@@ -5,10 +5,11 @@ are always reported.  They and long hexadecimal secrets are the seeds of a boots
 the words before a seed are a lexical pattern, and tokens with digits that follow
 the same pattern are further instances.  Patterns and instances form a graph that is
 scored in rounds: a pattern is as good as its instances, an instance as good as its
-best pattern.  Instances of patterns that end up with a high score are reported as well.
+best pattern.  Instances of patterns that end up with a high score are reported as well, and
+serve as seeds for further patterns, until no new pattern gets a high score.
 
 Edge cases: a NULL text counts as empty; spans are in characters, the end exclusive; a
-pattern needs several different seeds, so one document cannot establish it by
+pattern needs several different seeds or instances found before, so one document cannot establish it by
 repeating itself; repeated rows are each reported and count once in the graph.
 """
 
@@ -26,7 +27,7 @@ from billwise.session import checkpoint_dir, ship_package
 KINDS = ["email", "ip", "card", "phone"]  # in the order of spans that start together
 SECRET, DISCOVERED = "secret", "identifier"
 ROUNDS = 3
-# Different seeds a pattern needs, and the score from which its instances are reported.
+# Different seeds or known instances a pattern needs, and the score from which its instances are reported.
 MIN_SEEDS, MIN_SCORE = 3, 0.6
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -106,20 +107,39 @@ def scan(text: str) -> dict:
                          for a, b, k in mentions]}
 
 
-def score_patterns(mentions: DataFrame, rounds: int = ROUNDS) -> DataFrame:
-    """(pattern, score) from mentions (pattern, instance, kind), for patterns with enough different seeds."""
-    edges = (mentions.where("pattern != ''").groupBy("pattern", F.xxhash64("instance").alias("instance"))
-             .agg(F.max(F.col("kind").isNotNull()).cast("double").alias("seed")).checkpoint())
-    known = edges.groupBy("instance").agg(F.max("seed").alias("worth"))
-    for _ in range(rounds):
-        patterns = (edges.join(known, "instance").groupBy("pattern")
-                    .agg((F.sum("worth") / (F.count("*") + 1)).alias("score"), F.sum("seed").alias("seeds"))
-                    .where(F.col("seeds") >= MIN_SEEDS).select("pattern", "score").checkpoint())
-        known = (edges.join(patterns, "pattern", "left").groupBy("instance")
-                 .agg(F.greatest(F.max("seed"), F.coalesce(F.max("score"), F.lit(0.0))).alias("worth")))
+def _scored(edges: DataFrame, rounds: int) -> DataFrame:
+    """(pattern, score) after some rounds, from edges (pattern, instance, worth)."""
+    rated = edges
+    for left in reversed(range(rounds)):
+        patterns = rated.groupBy("pattern").agg((F.sum("worth") / (F.count("*") + 1)).alias("score")).checkpoint()
+        if left:
+            best = edges.join(patterns, "pattern").groupBy("instance").agg(F.max(F.greatest("worth", "score")).alias("worth"))
+            rated = edges.drop("worth").join(best, "instance")
     return patterns
 
 
+def good_patterns(mentions: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+    """(pattern, score) of all good patterns, from mentions (pattern, instance, kind).
+
+    Instances of good patterns count like seeds for the patterns that are left, until no more turn out good.
+    """
+    edges = (mentions.where("pattern != ''").groupBy("pattern", F.xxhash64("instance").alias("instance"))
+             .agg(F.max(F.col("kind").isNotNull()).alias("seed")).checkpoint())
+    known = edges.where("seed").select("instance", F.lit(1.0).alias("worth")).distinct().checkpoint()
+    good = edges.select("pattern", F.lit(0.0).alias("score")).limit(0)
+    while True:
+        enough = (edges.join(known, "instance").groupBy("pattern").count().where(F.col("count") >= MIN_SEEDS)
+                  .join(good, "pattern", "left_anti").select("pattern"))
+        likely = (edges.join(enough, "pattern", "left_semi").join(known, "instance", "left")
+                  .select("pattern", "instance", F.coalesce("worth", F.lit(0.0)).alias("worth")).checkpoint())
+        new = _scored(likely, rounds).where(F.col("score") >= MIN_SCORE)
+        if new.isEmpty():
+            return good
+        good = good.unionByName(new).checkpoint()
+        found = likely.join(new, "pattern").select("instance", F.col("score").alias("worth"))
+        known = known.unionByName(found).groupBy("instance").agg(F.max("worth").alias("worth")).checkpoint()
+
+
 def find_personal_data(docs: DataFrame, *, text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """The columns ``keep`` of every row with ``base`` (spans of fixed form) and ``spans`` (all spans).
 
@@ -138,7 +158,7 @@ def find_personal_data(docs: DataFrame, *, text: str = "text", keep: list[str] |
                            F.arrow_udf(scan_texts, _SCAN_DDL).asNondeterministic()(F.col(text)).alias("_scan"))
                .select("*", F.monotonically_increasing_id().alias("_row")).checkpoint())
     mentions = scanned.select("_row", F.explode("_scan.mentions").alias("m")).select("_row", "m.*")
-    good = score_patterns(mentions).where(F.col("score") >= MIN_SCORE).select("pattern")
+    good = good_patterns(mentions).select("pattern")
     secrets = mentions.where(F.col("kind") == SECRET)
     followed = mentions.where("kind IS NULL").join(good, "pattern", "left_semi").withColumn("kind", F.lit(DISCOVERED))
     more = (secrets.select("_row", "start", "end", "kind").unionByName(followed.select("_row", "start", "end", "kind"))

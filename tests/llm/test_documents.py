@@ -188,6 +188,17 @@ def test_personal_data(spark):
     assert personal_data.mask("to a@b.co!", [{"start": 3, "end": 9, "kind": "email"}]) == "to [EMAIL]!"
 
 
+def test_found_identifiers_lead_to_further_ones(spark):
+    # Made-up addresses and identifiers.
+    texts = [f"customer ref: user{i}@example.org" for i in range(12)]
+    texts += [f"customer ref: QX-7781{i}" for i in range(8)]
+    texts += [f"billed to account QX-7781{i}" for i in range(8)] + [f"billed to account ZK-5520{i}" for i in range(6)]
+    texts += [f"see old file ZK-5520{i}" for i in range(6)] + ["see old file MM-90017", "room number A-20017"]
+    found = personal_data.find_personal_data(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "n int, text string"))
+    spans = {r["n"]: [texts[r["n"]][s["start"]:s["end"]] for s in r["spans"]] for r in found.collect()}
+    assert all(spans[i] == [t.split()[-1]] for i, t in enumerate(texts[:-1])) and spans[len(texts) - 1] == []
+
+
 def test_quality_on_held_out_texts(spark):
     rng = random.Random(3)
     plain = lambda: " ".join(rng.choices(["the", "river", "runs", "past", "old", "mills", "slowly"], k=12)).capitalize() + "."
