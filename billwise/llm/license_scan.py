@@ -59,17 +59,78 @@ NAMES = [
     ("cc-by-nd", "by nd", "cc by nd(?: [1-4] 0)?"),
     ("cc-by-sa", "by sa", "cc by sa(?: [1-4] 0)?"),
     ("cc-by", "cc by", "cc by(?: [1-4] 0)?"),
-    ("cc-by", "creative commons", "creative commons attribution(?: [1-4] 0)?"),
     ("odbl", "open database", "open database license"),
     ("proprietary", "proprietary", "proprietary"),
 ]
 
+# How the notices of the GNU licenses give the version: "... as published by the Free Software Foundation, either version 3".
+_PUBLISHED = "(?: [al]?gpl)? as published by the free software foundation(?: inc)?(?: either)? (?:version|v) ?"
+for _label, _keyword, _name, _version in [
+        ("gpl-1", "general public", "", "1"), ("gpl-2", "general public", "", "2"), ("gpl-3", "general public", "", "3"),
+        ("lgpl-2", "library general", "library ", "2"), ("lgpl-2", "lesser general", "lesser ", "2"),
+        ("lgpl-2.1", "lesser general", "lesser ", "2 1"), ("lgpl-3", "lesser general", "lesser ", "3"),
+        ("agpl-3", "affero", "affero ", "3")]:
+    _full = f"(?:gnu )?{_name}general public licen[cs]e"
+    NAMES += [(_label, _keyword, f"{_full}{_PUBLISHED}{_version}(?: 0)?(?: of the licen[cs]e)?(?! [0-9])"),
+              (_label, _keyword, f"{_full} [al]?gpl(?: version| v)? ?v?{_version}(?: 0)?(?! [0-9])"),
+              (_label, _keyword, f"version {_version}(?: 0)? of the {_full}")]
+
+# Creative Commons licenses by their long names; the terms after "attribution" make the label.
+_NC, _ND, _SA = " non ?commercial", " no ?deriv(?:ative|s|atives)?(?: works)?", " share ?alike"
+NAMES += [(label, "creative commons", f"creative commons attribution{terms}(?: version)?(?: [1-4] [05])?"
+                                      "(?: international| unported| generic)?(?: public)?")
+          for label, terms in [("cc-by", ""), ("cc-by-nc", _NC), ("cc-by-nd", _ND), ("cc-by-sa", _SA),
+                               ("cc-by-nc-nd", f"(?:{_NC}{_ND}|{_ND}{_NC})"), ("cc-by-nc-sa", f"(?:{_NC}{_SA}|{_SA}{_NC})")]]
+
+# Names without a version, for statements that give none.
+FAMILIES = [
+    ("gpl", "general public", "(?:gnu )?(?<!lesser )(?<!library )(?<!affero )general public licen[cs]e(?: gpl)?"),
+    ("gpl", "gpl", "(?:gnu )?gpl"),
+    ("lgpl", "general public", "(?:gnu )?(?:lesser|library) general public licen[cs]e(?: lgpl)?"),
+    ("lgpl", "lgpl", "(?:gnu )?lgpl"),
+    ("agpl", "affero", "(?:gnu )?affero general public licen[cs]e(?: agpl)?"),
+    ("agpl", "agpl", "(?:gnu )?agpl"),
+    ("apache", "apache", "apache(?: software)?(?: licen[cs]e)?"),
+    ("bsd", "bsd", "bsd(?: style)?"),
+    ("mpl", "mozilla", "mozilla public licen[cs]e"),
+    ("mpl", " mpl ", "mpl"),
+    ("epl", "eclipse", "eclipse public licen[cs]e"),
+    ("cddl", "cddl", "cddl"),
+    ("artistic", "artistic", "(?:perl )?artistic(?: licen[cs]e)?"),
+    ("cc", "creative commons", "creative commons"),
+]
+
+# Texts of licenses, which often stand without a title: label, keyword, regex, weight of the evidence.
+# Of two that match the same words, the later one counts.
+_BSD = ("redistributions? and use in source and binary forms with or without modification are permitted "
+        "provided that the following conditions are met")
+_ENDORSE = "(?: [^ ]+){1,150}? (?:neither the names?|used to endorse or promote)"
+BODIES = [
+    ("mit", "hereby granted", "permission is hereby granted free of charge to any person obtaining a copy of this software "
+                              "and associated documentation files", 0.95),
+    ("boost-1", "hereby granted", "permission is hereby granted free of charge to any person or organization obtaining a copy "
+                                  "of the software and accompanying documentation covered by this license", 0.95),
+    ("bsd-2", "redistribution", _BSD, 0.9),
+    ("bsd-3", "redistribution", _BSD + _ENDORSE, 0.95),
+    ("bsd-4", "all advertising materials", f"{_BSD}(?: [^ ]+){{1,100}}? all advertising materials{_ENDORSE}", 0.95),
+    ("isc", "hereby granted", "permission to use copy modify and(?: or)? distribute this software for any purpose with or "
+                              "without fee is hereby granted", 0.95),
+    ("zlib", "altered source versions", "altered source versions must be plainly marked as such", 0.9),
+    ("unlicense", "unencumbered software", "this is free and unencumbered software released into the public domain", 0.95),
+    ("gpl-2", "general public", "gnu general public license version 2 june 1991", 0.95),
+    ("gpl-3", "general public", "gnu general public license version 3 29 june 2007", 0.95),
+    ("lgpl-2.1", "lesser general", "gnu lesser general public license version 2 1 february 1999", 0.95),
+    ("lgpl-3", "lesser general", "gnu lesser general public license version 3 29 june 2007", 0.95),
+    ("agpl-3", "affero", "gnu affero general public license version 3 19 november 2007", 0.95),
+]
+
 # Ways of stating a license around its name {0}: regex, priority (higher wins), weight of the evidence.
 STATEMENTS = [
     ("spdx license identifier {0}", 9, 1.0),
     ("(?:re)?licen[cs]ed under (?:the terms of )?(?:an? |the )?{0}(?: licen[cs]e)?(?: version [0-9](?: [0-9])?)?", 8, 0.95),
     ("(?:released|distributed|published|available|provided) under (?:the terms of )?(?:an? |the )?{0}(?: licen[cs]e)?", 7, 0.9),
-    ("under the terms of (?:the )?{0}(?: licen[cs]e)?", 6, 0.85),
+    ("under the terms of (?:the |an? )?{0}(?: licen[cs]e)?", 6, 0.85),
+    ("subject to the terms of (?:the |an? )?{0}(?: licen[cs]e)?", 6, 0.85),
     ("permission is granted under (?:the )?{0}(?: licen[cs]e)?", 6, 0.85),
     ("subject to (?:an? |the )?{0} licen[cs]e", 5, 0.8),
     ("licen[cs]e(?: is| type)? {0}", 4, 0.7),
@@ -77,9 +138,10 @@ STATEMENTS = [
 ]
 BASE_WEIGHT = 0.9
 
-# Words of which every statement has at least one.
+# Words of which every statement and every license text has at least one.
 GATES = ["licens", "licenc", "released under", "distributed under", "published under", "available under",
-         "provided under", "under the terms of", "permission is granted under"]
+         "provided under", "under the terms of", "permission is granted under",
+         "hereby granted", "redistribution", "altered source versions", "unencumbered software", "subject to the terms of"]
 
 
 @dataclass(frozen=True)
@@ -94,9 +156,14 @@ class Rule:
 
 
 def signature_rules() -> list[Rule]:
-    """Every license name in every way of stating it, most telling first."""
-    rules = [Rule(label, keyword, f"(?<= ){form.format(name)}(?= )", priority, weight)
-             for form, priority, weight in STATEMENTS for label, keyword, name in NAMES]
+    """Every license name in every way of stating it, and the license texts, most telling first.
+
+    A name with its version or terms goes before a name without, which must not be followed by a number.
+    """
+    rules = [Rule(label, keyword, f"(?<= ){form.format(name)}(?= ){after}", priority + specific, weight)
+             for names, specific, after in ((NAMES, 10, ""), (FAMILIES, 0, "(?! (?:version |v ?)?[0-9])"))
+             for form, priority, weight in STATEMENTS for label, keyword, name in names]
+    rules += [Rule(label, keyword, f"(?<= ){body}(?= )", 20 + i, weight) for i, (label, keyword, body, weight) in enumerate(BODIES)]
     return sorted(rules, key=lambda r: (-r.priority, r.label))
 
 

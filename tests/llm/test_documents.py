@@ -175,6 +175,28 @@ def test_licenses(spark):
         assert 0 <= found["score"] <= 1 and (found["score"] > 0) == bool(found["labels"])
 
 
+def test_common_license_notices(spark):
+    gpl = ("you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the "
+           "Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+           "following conditions are met: 1. Redistributions of source code must retain the above copyright notice.")
+    texts = {
+        gpl.format("", 3): "gpl-3", gpl.format("", 2): "gpl-2", gpl.format("Lesser ", "2.1"): "lgpl-2.1",
+        gpl.format("Affero ", 3): "agpl-3", "under the terms of version 2 of the GNU General Public License": "gpl-2",
+        "Released under the GPL.": "gpl", "distributed under the BSD license": "bsd", "Licensed under the Apache License.": "apache",
+        "licensed under the Apache License, Version 2.0 (the License)": "apache-2", "under the new BSD license": "bsd-3",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+        "documentation files (the Software), to deal": "mit",
+        bsd: "bsd-2", bsd + " 3. Neither the name of the owner nor the names of its contributors may be used": "bsd-3",
+        bsd + " 3. All advertising materials must say so. 4. Neither the name of the owner may be used": "bsd-4",
+        "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": "cc-by-nc",
+        "licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported License": "cc-by-nc-sa",
+        "licensed under a Creative Commons Attribution 4.0 International License": "cc-by",
+        "This is subject to the terms of the Mozilla Public License, v. 2.0.": "mpl-2"}
+    rows = license_scan.scan_licenses(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert {t: ",".join(found["labels"]) for t, found in rows} == texts
+
+
 def test_personal_data(spark):
     # Made-up addresses, numbers and tokens.
     texts = [f"customer ref: {c}" for c in ("a.b@example.org", "4111 1111 1111 1111", "10.0.0.255", "+49 (30) 1234-5678")]
