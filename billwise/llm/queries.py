@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from billwise.llm import decontaminate, license_scan, quality, tokens, vector_search, warc
 from billwise.llm import personal_data as pii
+from billwise.llm.centroid_clustering import cluster_vectors
 from billwise.llm.near_duplicates import near_duplicate_groups
+from billwise.llm.projection_forest import nearest
 from billwise.llm.repeated_passages import without_repeated_passages
 from billwise.session import work_path
 
@@ -118,3 +120,15 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies each document belongs to."""
     return near_duplicate_groups(_table(spark, folder, "documents"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight clusters of the embeddings that have 64 components, after ten rounds."""
+    vectors = _table(spark, folder, "embeddings").select(
+        "vec_id", vector_search.whole_components(F.col("embedding"), 1024).alias("vector"))
+    return cluster_vectors(vectors, 64)
+
+
+def approximate_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty nearest embeddings found for every twentieth one."""
+    return nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, 20)
