@@ -12,7 +12,8 @@ of true neighbours is found in the sample.  Inner products are turned into angle
 one more component that gives all vectors the same length.
 
 A leaf of more than ``PART_ROWS`` vectors is dealt out in parts, so one that holds much
-of the table is searched by many tasks; the queries of a part stream past it.
+of the table is searched by many tasks; the queries of a part stream past it.  A task
+merges what its parts find for a query before passing it on.
 
 Edge cases: vectors that are NULL, zero or hold a NULL, NaN or infinite component take
 no part, nor do those of another length than most; an id that occurs more than once
@@ -36,11 +37,12 @@ from billwise.session import ship_package
 
 TREES = 8
 SAMPLE_ROWS = 8192
-LEAF_ROWS = 2048
+LEAF_ROWS = 1024
 PART_ROWS = 16384
 MAX_DEPTH = 10  # at least 8 sample rows a leaf
 RECALL = 0.95
 _QUERY_ROWS = 512
+_MERGE_ROWS = 1 << 20  # found rows that a task holds before it merges them
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -155,6 +157,17 @@ def best_of_part(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray
     return asked[shown > -np.inf], found[shown > -np.inf], scores[shown > -np.inf]
 
 
+def merged(found: list[tuple[np.ndarray, np.ndarray, np.ndarray]], k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The k best (query id, id, score) of every query, each pair once."""
+    asked, ids, scores = (np.concatenate(x) for x in zip(*found))
+    order = np.lexsort((ids, -scores, asked))
+    asked, ids, scores = asked[order], ids[order], scores[order]
+    new = np.concatenate([[True], (np.diff(asked) != 0) | (np.diff(ids) != 0)])[:len(asked)]
+    asked, ids, scores = asked[new], ids[new], scores[new]
+    rank = np.arange(len(asked)) - np.searchsorted(asked, asked)
+    return asked[rank < k], ids[rank < k], scores[rank < k]
+
+
 def nearest(vectors: DataFrame, is_query: Column, k: int, *, key: str = "vec_id", vector: str = "embedding",
             recall: float = RECALL, trees: int = TREES, seed: int = 7) -> DataFrame:
     """The k highest inner products found for each query among all other vectors: query_id, rank, ``key``, score."""
@@ -214,6 +227,11 @@ def nearest(vectors: DataFrame, is_query: Column, k: int, *, key: str = "vec_id"
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, held, ids, matrix = -1, [], np.zeros(0, np.int64), None
+        found, waiting = [], 0
+
+        def passed_on(rows: tuple[np.ndarray, ...]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(x) for x in rows], names=["query_id", key, "score"])
+
         for batch in batches:
             part, asks, own = (batch[c].to_numpy(zero_copy_only=False) for c in ("part", "asks", "id"))
             values = _matrix(batch["v"])
@@ -228,8 +246,16 @@ def nearest(vectors: DataFrame, is_query: Column, k: int, *, key: str = "vec_id"
                     ids, matrix = (np.concatenate(x) for x in zip(*held))
                 for at in range(low, high, _QUERY_ROWS) if held else ():
                     to = min(high, at + _QUERY_ROWS)
-                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in best_of_part(
-                        values[at:to], own[at:to], matrix, ids, k)], names=["query_id", key, "score"])
+                    found.append(best_of_part(values[at:to], own[at:to], matrix, ids, k))
+                    waiting += len(found[-1][0])
+                    if waiting > _MERGE_ROWS:
+                        found = [merged(found, k)]
+                        waiting = len(found[0][0])
+                        if waiting > _MERGE_ROWS // 2:  # too many queries to hold
+                            yield passed_on(found[0])
+                            found, waiting = [], 0
+        if found:
+            yield passed_on(merged(found, k))
 
     filed = "part long, asks boolean, id long, v array<double>"
     named = usable.select(F.col(key).alias("id"), "v")

@@ -24,6 +24,7 @@ def found(table, k: int, **options) -> dict[int, list[tuple[float, int]]]:
 def test_most_true_neighbours_are_found(spark, monkeypatch):
     monkeypatch.setattr(projection_forest, "LEAF_ROWS", 150)
     monkeypatch.setattr(projection_forest, "PART_ROWS", 200)
+    monkeypatch.setattr(projection_forest, "_MERGE_ROWS", 900)
     rng = np.random.default_rng(8)
     rows = {i: rng.normal(size=12) * rng.uniform(0.5, 2) for i in range(3000)}
     rows |= {i: rows[17] for i in range(3000, 3600)}  # many copies in one leaf
