@@ -203,10 +203,10 @@ def _search_chunks(similarity: int):
     return search
 
 
-def _loose_groups(members: DataFrame) -> DataFrame:
+def _loose_groups(members: DataFrame, similarity: int) -> DataFrame:
     """(node, component): documents of similar size that share a rare shingle, directly or through others."""
     # Sizes of similar sets differ by less than one band, so they meet in one band or its neighbour.
-    band = F.floor(F.log(F.col("n_shingles").cast("double")) / F.log(F.lit(100 / SIMILARITY)) + 1e-9)
+    band = F.floor(F.log(F.col("n_shingles").cast("double")) / F.log(F.lit(100 / min(similarity, 99))) + 1e-9)
     shared = members.select("key", F.explode("rare").alias("shingle"), band.alias("band")).select(
         "key", "shingle", F.explode(F.array(F.col("band"), F.col("band") + 1)).alias("band"))
     first = shared.groupBy("shingle", "band").agg(F.min("key").alias("first"))
@@ -222,7 +222,7 @@ def near_duplicate_groups(docs: DataFrame, *, key: str = "doc_id", text: str = "
     members = (sets.where("shingles IS NOT NULL AND key IS NOT NULL")
                .join(classes.withColumnRenamed("class", "key"), ["signature", "key"], "left_semi")
                .dropDuplicates(["signature", "key"]))
-    loose = _loose_groups(members).withColumnRenamed("node", "key")
+    loose = _loose_groups(members, similarity).withColumnRenamed("node", "key")
     in_order = Window.partitionBy("component").orderBy("n_shingles", "key")
     placed = members.select("signature", "key", "n_shingles").join(loose, "key").withColumn(
         "chunk", F.floor(F.sum("n_shingles").over(in_order) / CHUNK_SHINGLES)).drop("n_shingles")

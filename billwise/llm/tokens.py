@@ -160,6 +160,27 @@ _BLOCK_BYTES = 16 << 20
 _PIECE_BYTES = 1 << 20
 
 
+def _distinct_words(data: bytes, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Where each distinct word occurs first, the number of every word among them, and how often each occurs.
+
+    Hashes only propose which words are equal; their bytes decide.
+    """
+    _, first, number, times = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
+    text, lengths, model = np.frombuffer(data, np.uint8), ends - starts, first[number]
+    equal = bool((lengths == lengths[model]).all())
+    at = 0
+    while equal and at < len(starts):  # piece by piece
+        to = max(at + 1, int(np.searchsorted(starts, starts[at] + _PIECE_BYTES)))
+        shift = np.repeat(starts[model[at:to]] - starts[at:to], lengths[at:to])
+        equal = bool((text[np.arange(starts[at], ends[to - 1]) + shift] == text[starts[at]:ends[to - 1]]).all())
+        at = to
+    if equal:
+        return first, number, times
+    numbers: dict[bytes, int] = {}
+    number = np.array([numbers.setdefault(data[a:b], len(numbers)) for a, b in zip(starts.tolist(), ends.tolist())])
+    return np.unique(number, return_index=True)[1], number, np.bincount(number)
+
+
 def _block_rows(block: int, keys: list, texts: list[bytes], buckets: int, split: Splitter) -> list[dict]:
     """The block's word numbers, most frequent word first, and its distinct words by bucket."""
     data = b"".join(texts)
@@ -172,12 +193,12 @@ def _block_rows(block: int, keys: list, texts: list[bytes], buckets: int, split:
         hasher = SpanHasher(np.frombuffer(data, np.uint8, int(ends[to - 1] - low), int(low)))
         hashes.append(hasher(starts[at:to] - low, ends[at:to] - low))
         at = to
-    distinct, first, number, times = np.unique(np.concatenate([np.zeros(0, np.uint64), *hashes]),
-                                               return_index=True, return_inverse=True, return_counts=True)
+    hashes = np.concatenate([np.zeros(0, np.uint64), *hashes])
+    first, number, times = _distinct_words(data, starts, ends, hashes)
     often = np.argsort(-times, kind="stable")
     rank = np.empty(len(often), np.int64)
     rank[often] = np.arange(len(often))
-    bucket = (distinct[often] % np.uint64(buckets)).astype(np.int64)
+    bucket = (hashes[first[often]] % np.uint64(buckets)).astype(np.int64)
     sizes = np.array([len(t) for t in texts])
     per_text = np.diff(np.searchsorted(starts, np.concatenate([[0], np.cumsum(sizes)])))
     rows = [{"block": block, "bucket": -1, "keys": keys, "sizes": pack(np.concatenate([per_text, bucket])),

@@ -6,6 +6,8 @@ C-level or numpy calls instead of a loop over characters.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 
 # ASCII A-Z become a-z; ASCII characters other than letters and digits become spaces; bytes of
@@ -31,19 +33,6 @@ def lower_ascii(text: bytes) -> bytes:
     return text.translate(_LOWER_TABLE)
 
 
-_rng = np.random.default_rng(20240229)
-_BYTE_CODES = _rng.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
-_BASE = 0x9E3779B97F4A7C15 | 5
-_INVERSE = pow(_BASE, -1, 2**64)
-
-
-def _powers(base: int, n: int) -> np.ndarray:
-    """base ** 0 .. base ** (n - 1), modulo 2 ** 64."""
-    out = np.full(max(n, 1), base, np.uint64)
-    out[0] = 1
-    return np.multiply.accumulate(out)
-
-
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly (a bijective finaliser)."""
     h = h ^ (h >> np.uint64(33))
@@ -53,21 +42,61 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(33))
 
 
+_rng = np.random.default_rng(20240229)
+# Hashes are sums of byte codes times powers of a base, modulo each of these primes.  (Modulo a power of
+# two, some regular texts would have one hash whatever the base.)
+_PRIMES = (2**31 - 1, 2**31 - 19)
+_BASES = [int(b) for b in _rng.integers(2**20, 2**30, 2)]
+_BYTE_CODES = _rng.integers(1, 2**31 - 20, (2, 256), dtype=np.uint64)
+_CACHED_SIZE = 1 << 21
+
+
+def _modulo(values: np.ndarray, prime: int) -> np.ndarray:
+    return values - values // np.uint64(prime) * np.uint64(prime)  # numpy divides by one number faster than it takes remainders
+
+
+def _powers(base: int, prime: int, n: int) -> np.ndarray:
+    """base ** 0 .. base ** (n - 1), modulo the prime."""
+    out = np.ones(max(n, 1), np.uint64)
+    done = 1
+    while done < n:
+        more = min(done, n - done)
+        out[done:done + more] = _modulo(out[:more] * np.uint64(pow(base, done, prime)), prime)
+        done += more
+    return out
+
+
+@lru_cache(maxsize=1)
+def _usual_powers() -> list[tuple[np.ndarray, np.ndarray]]:
+    return _both_powers(_CACHED_SIZE)
+
+
+def _both_powers(n: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Powers of every base and of its inverse."""
+    return [(_powers(b, p, n), _powers(pow(b, -1, p), p, n)) for b, p in zip(_BASES, _PRIMES)]
+
+
 class SpanHasher:
-    """64-bit hashes of any spans of one byte buffer, each in constant time."""
+    """62-bit hashes, spread over 64 bits, of any spans of one byte buffer, each in constant time."""
 
     def __init__(self, data: np.ndarray):
         n = len(data)
-        self.sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(_BYTE_CODES[data] * _powers(_BASE, n), out=self.sums[1:])
-        self.shift = _powers(_INVERSE, n + 1)
+        powers = _usual_powers() if n < _CACHED_SIZE else _both_powers(n + 1)
+        self._parts = []
+        for prime, codes, (up, down) in zip(_PRIMES, _BYTE_CODES, powers):
+            sums = np.zeros(n + 1, np.uint64)
+            np.cumsum(_modulo(codes[data] * up[:n], prime), out=sums[1:])
+            self._parts.append((prime, sums, down))
+
+    def _hash(self, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
+        high, low = (_modulo(_modulo(sums[ends] - sums[starts], prime) * down[:len(sums)][starts], prime)
+                     for prime, sums, down in self._parts)
+        return mix(high << np.uint64(32) | low)
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return mix((self.sums[ends] - self.sums[starts]) * self.shift[starts])
+        return self._hash(starts, ends)
 
     def sliding(self, width: int) -> np.ndarray:
         """Hashes of all spans of ``width`` bytes, by start."""
-        n = len(self.sums) - width
-        if n <= 0:
-            return np.zeros(0, np.uint64)
-        return mix((self.sums[width:] - self.sums[:n]) * self.shift[:n])
+        n = len(self._parts[0][1]) - width
+        return self._hash(slice(0, n), slice(width, None)) if n > 0 else np.zeros(0, np.uint64)
