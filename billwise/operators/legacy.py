@@ -35,14 +35,16 @@ def po_figures(rows: DataFrame, roles: DataFrame) -> DataFrame:
         F.coalesce("_inv", _zero()).cast(AMOUNT).alias("INVOICED"))
 
 
-def legacy_summary(rows: DataFrame) -> DataFrame:
+def legacy_summary(rows: DataFrame, roles: DataFrame | None = None, outstanding: DataFrame | None = None) -> DataFrame:
     """Per workbook version and PO: amount, invoiced, variance, status and open lines.
 
     ``rows`` are sheet rows (``upload_id, _book, sheet, sheet_index, _row,
-    cells``), normally one active version per workbook.
+    cells``), normally one active version per workbook.  ``roles`` (of these
+    versions, others do not matter) and ``outstanding`` save working them out again.
     """
-    roles = sheets.sheet_roles(rows)
-    open_lines = outstanding_lines(rows, roles).groupBy(*KEYS).agg(
+    roles = roles if roles is not None else sheets.sheet_roles(rows)
+    outstanding = outstanding if outstanding is not None else outstanding_lines(rows, roles)
+    open_lines = outstanding.groupBy(*KEYS).agg(
         F.count(F.lit(1)).alias("OPEN_LINES"), F.sum("REMAIN_AMT").cast(AMOUNT).alias("OPEN_AMOUNT"))
     return po_figures(rows, roles).join(open_lines, KEYS, "left").select(
         *KEYS, "PO_AMOUNT", "INVOICED", (F.col("PO_AMOUNT") - F.col("INVOICED")).cast(AMOUNT).alias("VARIANCE"),
@@ -55,17 +57,17 @@ def outstanding_lines(rows: DataFrame, roles: DataFrame | None = None) -> DataFr
     """PO lines not fully billed, by each workbook's own columns."""
     roles = roles if roles is not None else sheets.sheet_roles(rows)
     items = sheets.landed_invoice_items(rows, roles).where(F.col("INVOICE_NUMBER").isNotNull() & F.col("HAS_LINE"))
-    measured = items.join(sheets.billed_measures(items), ["upload_id", "_row"])
-    sums = (measured.groupBy("upload_id", "INVOICE_NUMBER", "LINE")
-            .agg(F.sum(F.coalesce("BQTY", _zero())).alias("_q"), F.sum(F.coalesce("BAMT", _zero())).alias("_a")))
+    sums = (items.groupBy("upload_id", "INVOICE_NUMBER", "LINE")
+            .agg(F.sum(F.coalesce(sheets.billed_quantity(), _zero())).alias("_q"),
+                 F.sum(F.coalesce(sheets.billed_amount(), _zero())).alias("_a")))
     links = (sheets.landed_invoices(rows, roles).where(F.col("INVOICE_NUMBER").isNotNull() & F.col("PO_NUMBER").isNotNull())
              .groupBy("upload_id", "INVOICE_NUMBER", "PO_NUMBER").agg(F.count(F.lit(1)).alias("_n")))
     billed = (sums.join(links, ["upload_id", "INVOICE_NUMBER"])
               .groupBy("upload_id", "PO_NUMBER", "LINE")
               .agg(F.sum(F.col("_q") * F.col("_n")).cast(AMOUNT).alias("BILLED_QTY"),
                    F.sum(F.col("_a") * F.col("_n")).cast(AMOUNT).alias("BILLED_AMT")))
-    po_items = sheets.landed_po_items(rows, roles).where(F.col("PO_NUMBER").isNotNull())
-    lines = po_items.join(sheets.po_line_totals(po_items), ["upload_id", "_row"])
+    lines = (sheets.landed_po_items(rows, roles).where(F.col("PO_NUMBER").isNotNull())
+             .withColumn("PO_LINE_TOTAL", sheets.ordered_value()))
     cond = ((lines["upload_id"] == billed["upload_id"]) & (lines["PO_NUMBER"] == billed["PO_NUMBER"])
             & lines["LINE"].eqNullSafe(billed["LINE"]))
     matched = lines.join(billed, cond, "left").select(

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from billwise.functions import AMOUNT, clean, loose_amount
 from billwise.functions.status import STATUSES
 from billwise.operators import legacy, matching, summary
+from billwise.operators.joins import join_small
+from billwise.session import checkpoint_dir
 from billwise.sinks.tables import read_maintained, replace_groups, table_exists
 from billwise.sources import sheets, uploads
 from billwise.tables import Ledger
@@ -154,9 +156,10 @@ def validated_invoice_line_load(items: DataFrame, good_table: str, quarantine: s
 SHEET_ROW_COLUMNS = ["upload_id", "_book", "sheet", "sheet_index", "_row", "cells"]
 
 
-def eligible_uploads(sheet_rows: DataFrame, upload_records: DataFrame) -> DataFrame:
+def eligible_uploads(sheet_rows: DataFrame, upload_records: DataFrame, roles: DataFrame | None = None) -> DataFrame:
     """Uploads that have scanned rows and no fatal finding for the POs or Invoices role."""
-    fatal = (sheets.missing_columns_report(sheet_rows, sheets.sheet_roles(sheet_rows))
+    roles = roles if roles is not None else sheets.sheet_roles(sheet_rows)
+    fatal = (sheets.missing_columns_report(sheet_rows, roles)
              .where((F.col("SEVERITY") == "fatal") & F.col("ROLE").isin(sheets.POS, sheets.INVOICES))
              .select("upload_id").distinct())
     with_rows = sheet_rows.select("upload_id").distinct()
@@ -164,10 +167,15 @@ def eligible_uploads(sheet_rows: DataFrame, upload_records: DataFrame) -> DataFr
             .join(fatal, "upload_id", "left_anti"))
 
 
-def active_rows(sheet_rows: DataFrame, upload_records: DataFrame) -> DataFrame:
-    """Scanned rows of each book's active version among its eligible uploads."""
-    active = uploads.active_snapshot(eligible_uploads(sheet_rows, upload_records)).select("upload_id")
-    return sheet_rows.join(active, "upload_id", "left_semi").select(*SHEET_ROW_COLUMNS)
+def active_rows(sheet_rows: DataFrame, upload_records: DataFrame, roles: DataFrame | None = None) -> DataFrame:
+    """Scanned rows of each book's active version among its eligible uploads.
+
+    The choice, one id per book, is checkpointed, as callers read the rows several times.
+    """
+    checkpoint_dir(sheet_rows.sparkSession)
+    active = (uploads.active_snapshot(eligible_uploads(sheet_rows, upload_records, roles)).select("upload_id")
+              .checkpoint(eager=True))
+    return join_small(sheet_rows, active, ["upload_id"], "left_semi").select(*SHEET_ROW_COLUMNS)
 
 
 def publish_snapshots(sheet_rows: DataFrame, upload_records: DataFrame, snapshot: str) -> DataFrame:
@@ -184,9 +192,11 @@ def publish_snapshots(sheet_rows: DataFrame, upload_records: DataFrame, snapshot
 
 def legacy_open_lines(sheet_rows: DataFrame, upload_records: DataFrame) -> DataFrame:
     """Outstanding PO lines of the active version of every legacy workbook, by its own columns."""
-    return legacy.outstanding_lines(active_rows(sheet_rows, upload_records))
+    roles = sheets.sheet_roles(sheet_rows)
+    return legacy.outstanding_lines(active_rows(sheet_rows, upload_records, roles), roles)
 
 
 def legacy_reconciliation(sheet_rows: DataFrame, upload_records: DataFrame) -> DataFrame:
     """Per-PO summary and open lines for the active version of every legacy workbook."""
-    return legacy.legacy_summary(active_rows(sheet_rows, upload_records))
+    roles = sheets.sheet_roles(sheet_rows)
+    return legacy.legacy_summary(active_rows(sheet_rows, upload_records, roles), roles)

@@ -8,6 +8,10 @@ in place leaves the table as it was, and replaying an update gives the same
 rows.  Folders that no kept version names may be removed by the owner of the
 table once no reader uses them.
 
+Tables that belong together may share their versions: :func:`replace_in_set` writes
+all of them and then adds one version file, so readers never see some of them new
+and others old.
+
 A rewrite is spread by size (Spark's ``rebalance``): a large book is written by
 many tasks, and small books share files.
 """
@@ -17,6 +21,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -40,8 +45,7 @@ def _version_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(name for name in names if name.endswith(".json"))
 
 
-def _current(spark: SparkSession, path: str) -> dict | None:
-    """The newest version: its number, schema, number of buckets and folder per bucket."""
+def _newest(spark: SparkSession, path: str) -> dict | None:
     names = _version_files(spark, path)
     if not names:
         return None
@@ -53,6 +57,15 @@ def _current(spark: SparkSession, path: str) -> dict | None:
         stream.close()
 
 
+def _current(spark: SparkSession, path: str) -> dict | None:
+    """The newest version of a table (schema, number of buckets, folder per bucket), kept alone or in a set."""
+    alone = _newest(spark, path)
+    if alone is not None:
+        return alone
+    root, _, name = path.rstrip("/").rpartition("/")
+    return ((_newest(spark, root) if root else None) or {}).get("tables", {}).get(name)
+
+
 def _publish(spark: SparkSession, path: str, version: dict) -> None:
     name = f"{path}/_versions/{version['number']:010d}.json"
     fs, final = hadoop_path(spark, name)
@@ -68,7 +81,7 @@ def _publish(spark: SparkSession, path: str, version: dict) -> None:
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a maintained table has been written at ``path``, be it without rows."""
-    return bool(_version_files(spark, path))
+    return _current(spark, path) is not None
 
 
 def _read(spark: SparkSession, path: str, version: dict, buckets: Iterable[str]) -> DataFrame:
@@ -85,16 +98,10 @@ def read_maintained(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, version, version["folders"])
 
 
-def replace_groups(new_rows: DataFrame, path: str, group: Sequence[str], touched: DataFrame | None = None) -> None:
-    """Make the rows of every touched group equal ``new_rows`` of that group.
-
-    ``group`` names the key columns; ``touched`` lists the groups being
-    replaced and must hold every group of ``new_rows`` (default: just those),
-    so a touched group absent from ``new_rows`` loses its rows.  NULL key
-    values are matched as equal.
-    """
+def _with_groups(new_rows: DataFrame, path: str, version: dict | None, group: Sequence[str],
+                 touched: DataFrame | None) -> dict:
+    """Write the buckets that the touched groups are in; return what the table's next version is made of."""
     spark, group = new_rows.sparkSession, list(group)
-    version = _current(spark, path)
     buckets = version["buckets"] if version else int(spark.conf.get(BUCKETS_OPTION, DEFAULT_BUCKETS))
     bucket = F.pmod(F.xxhash64(*group), F.lit(buckets)).cast("int")
     rows, kept_folders = new_rows, {}
@@ -115,5 +122,38 @@ def replace_groups(new_rows: DataFrame, path: str, group: Sequence[str], touched
     fs, written = hadoop_path(spark, f"{path}/{folder}")
     names = [status.getPath().getName() for status in fs.listStatus(written)]
     new_folders = {name.split("=")[1]: f"{folder}/{name}" for name in names if name.startswith(f"{BUCKET}=")}
-    _publish(spark, path, {"number": version["number"] + 1 if version else 1, "buckets": buckets,
-                           "schema": new_rows.schema.jsonValue(), "folders": kept_folders | new_folders})
+    return {"buckets": buckets, "schema": new_rows.schema.jsonValue(), "folders": kept_folders | new_folders}
+
+
+def replace_groups(new_rows: DataFrame, path: str, group: Sequence[str], touched: DataFrame | None = None) -> None:
+    """Make the rows of every touched group equal ``new_rows`` of that group.
+
+    ``group`` names the key columns; ``touched`` lists the groups being
+    replaced and must hold every group of ``new_rows`` (default: just those),
+    so a touched group absent from ``new_rows`` loses its rows.  NULL key
+    values are matched as equal.
+    """
+    spark = new_rows.sparkSession
+    version = _current(spark, path)
+    _publish(spark, path, {"number": version["number"] + 1 if version else 1}
+             | _with_groups(new_rows, path, version, group, touched))
+
+
+@dataclass(frozen=True)
+class Update:
+    """New rows of some groups of a table, as :func:`replace_groups` takes them."""
+
+    rows: DataFrame
+    group: Sequence[str]
+    touched: DataFrame | None = None
+
+
+def replace_in_set(spark: SparkSession, root: str, updates: dict[str, Update]) -> None:
+    """Replace groups in several tables under ``root`` (by name) with a single switch.
+
+    A stop before the switch leaves every table as it was.  Tables of the set without an update stay.
+    """
+    version = _newest(spark, root) or {"number": 0, "tables": {}}
+    written = {name: _with_groups(u.rows, f"{root}/{name}", version["tables"].get(name), u.group, u.touched)
+               for name, u in updates.items()}
+    _publish(spark, root, {"number": version["number"] + 1, "tables": version["tables"] | written})

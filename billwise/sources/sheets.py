@@ -70,10 +70,17 @@ def normalize_headers(sheet_rows: DataFrame) -> DataFrame:
 
 
 def sheet_list(sheet_rows: DataFrame) -> DataFrame:
-    """One row per sheet: (upload_id, _book, sheet, sheet_index, header names, data row count)."""
-    return (sheet_rows.groupBy("upload_id", "_book", "sheet", "sheet_index")
-            .agg(F.max(F.when(F.col("_row") == 0, _names(F.col("cells")))).alias("names"),
-                 F.count(F.when(F.col("_row") >= 1, 1)).alias("data_rows")))
+    """One row per sheet: (upload_id, _book, sheet, sheet_index, header names, data row count).
+
+    Cells are read of header rows only; the other rows are merely counted.
+    """
+    sheet = ["upload_id", "_book", "sheet", "sheet_index"]
+    sizes = sheet_rows.groupBy(*sheet).agg(F.count(F.when(F.col("_row") >= 1, 1)).alias("data_rows"))
+    headers = (sheet_rows.where(F.col("_row") == 0)
+               .groupBy(F.col("upload_id").alias("_upload"), F.col("sheet_index").alias("_index"))
+               .agg(F.max(_names(F.col("cells"))).alias("names")))
+    return (sizes.join(headers, (F.col("upload_id") == F.col("_upload")) & (F.col("sheet_index") == F.col("_index")), "left")
+            .select(*sheet, "names", "data_rows"))
 
 
 def _fuzzy(target: str) -> Column:
@@ -289,23 +296,33 @@ def missing_columns_report(sheet_rows: DataFrame, roles: DataFrame | None = None
             .select("upload_id", "_x.ROLE", "_x.COLUMN", "_x.SEVERITY"))
 
 
-def billed_measures(items: DataFrame) -> DataFrame:
-    """Billed quantity and amount per landed item, by which columns its workbook has.
+def billed_quantity() -> Column:
+    """Quantity that a landed invoice item bills: its quantity column's, 0 in a workbook without one."""
+    return F.when(F.col("HAS_QTY"), loose_amount("QTY")).otherwise(F.lit(0).cast(AMOUNT)).cast(AMOUNT)
+
+
+def billed_amount() -> Column:
+    """Amount that a landed invoice item bills: its total, else quantity x price, else 0.
 
-    Takes :func:`landed_invoice_items` output.  The rule is chosen per
-    workbook, never per cell: a blank total does not fall back to qty x price.
+    The rule is chosen per workbook, never per cell: a blank total does not fall back to quantity x price.
     """
-    qty, price, total = loose_amount("QTY"), loose_amount("UNIT_PRICE"), loose_amount("LINE_TOTAL")
-    bqty = F.when(F.col("HAS_QTY"), qty).otherwise(F.lit(0).cast(AMOUNT))
-    bamt = (F.when(F.col("HAS_TOTAL"), total)
-            .when(F.col("HAS_QTY") & F.col("HAS_PRICE"), F.try_multiply(qty, price))
-            .otherwise(F.lit(0).cast(AMOUNT)))
-    return items.select("upload_id", "_row", bqty.cast(AMOUNT).alias("BQTY"), bamt.try_cast(AMOUNT).alias("BAMT"))
+    product = F.try_multiply(loose_amount("QTY"), loose_amount("UNIT_PRICE"))
+    return (F.when(F.col("HAS_TOTAL"), loose_amount("LINE_TOTAL")).when(F.col("HAS_QTY") & F.col("HAS_PRICE"), product)
+            .otherwise(F.lit(0).cast(AMOUNT)).try_cast(AMOUNT))
+
+
+def ordered_value() -> Column:
+    """Ordered value of a landed PO line: its total column, else quantity x price, else NULL (per workbook)."""
+    product = F.try_multiply(loose_amount("QTY"), loose_amount("UNIT_PRICE"))
+    return (F.when(F.col("HAS_TOTAL"), loose_amount("LINE_TOTAL")).when(F.col("HAS_QTY") & F.col("HAS_PRICE"), product)
+            .try_cast(AMOUNT))
+
+
+def billed_measures(items: DataFrame) -> DataFrame:
+    """Billed quantity and amount of every row of :func:`landed_invoice_items`."""
+    return items.select("upload_id", "_row", billed_quantity().alias("BQTY"), billed_amount().alias("BAMT"))
 
 
 def po_line_totals(po_items: DataFrame) -> DataFrame:
-    """Ordered value per landed PO line: its total column, else qty x price, else NULL (per workbook)."""
-    qty, price, total = loose_amount("QTY"), loose_amount("UNIT_PRICE"), loose_amount("LINE_TOTAL")
-    value = (F.when(F.col("HAS_TOTAL"), total)
-             .when(F.col("HAS_QTY") & F.col("HAS_PRICE"), F.try_multiply(qty, price)))
-    return po_items.select("upload_id", "_row", value.try_cast(AMOUNT).alias("PO_LINE_TOTAL"))
+    """Ordered value of every row of :func:`landed_po_items`."""
+    return po_items.select("upload_id", "_row", ordered_value().alias("PO_LINE_TOTAL"))

@@ -24,10 +24,9 @@ def source_rank(c: str | Column = "source") -> Column:
     return rank
 
 
-def preference(source: str | Column = "source") -> Column:
+def preference(source: str | Column = "source", saved_at: str = "saved_at", upload_id: str = "upload_id") -> Column:
     """Larger is preferred: best source, then latest ``saved_at``, then larger ``upload_id``."""
-    return F.struct((-source_rank(source)).alias("s"), F.col("saved_at").alias("t"),
-                    F.col("upload_id").alias("u"))
+    return F.struct((-source_rank(source)).alias("s"), F.col(saved_at).alias("t"), F.col(upload_id).alias("u"))
 
 
 def active_snapshot(uploads: DataFrame) -> DataFrame:

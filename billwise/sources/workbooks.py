@@ -143,7 +143,7 @@ def ingest_manifest(spark: SparkSession, folder: str, manifest_path: str,
 
 
 CHANGED_SCHEMA = StructType([
-    StructField("_book", StringType()),
+    StructField("path", StringType()),
     StructField("sha256", StringType()),
     StructField("ERROR", StringType()),
     StructField("sheet", StringType()),
@@ -156,11 +156,12 @@ CHANGED_SCHEMA = StructType([
 def changed_rows(files: DataFrame, folder: str) -> DataFrame:
     """Hash each listed file and read those with new content; no other file is opened.
 
-    ``files`` has ``_book``, the file's path below ``folder``, and ``known``,
+    ``files`` has ``path``, the file's path below ``folder``, and ``known``,
     the SHA-256 of the content in use for it or NULL.  Every file gives one row
     without a sheet, holding its hash and, for a file that cannot be read to its
     end, ERROR.  A readable file whose hash is not ``known`` also gives all its
-    spreadsheet rows (the header is ``_row`` 0).
+    spreadsheet rows; a sheet's first row with cells is its header, ``_row`` 0,
+    and rows keep their distance to it.
     """
     spark = files.sparkSession
     ship_package(spark)
@@ -169,23 +170,27 @@ def changed_rows(files: DataFrame, folder: str) -> DataFrame:
         store, root = filesystem_for(folder)
         buf: list[tuple] = []
         for batch in batches:
-            for book, known in zip(batch["_book"], batch["known"]):
+            for path, known in zip(batch["path"], batch["known"]):
                 digest, error = None, None
                 try:
-                    with store.open_input_stream(f"{root.rstrip('/')}/{book}") as file:
+                    with store.open_input_stream(f"{root.rstrip('/')}/{path}") as file:
                         content = file.read()
                     digest = hashlib.sha256(content).hexdigest()
                     for sheet, index, rows in _whole_sheets(content) if digest != known else ():
+                        header = None
                         for number, cells in rows:
-                            buf.append((book, digest, None, sheet, index, number, cells))
+                            if header is None and not any(cells):
+                                continue
+                            header = number if header is None else header
+                            buf.append((path, digest, None, sheet, index, number - header, cells))
                             if len(buf) >= _BATCH_ROWS:
                                 yield pd.DataFrame(buf, columns=CHANGED_SCHEMA.fieldNames())
                                 buf.clear()
                 except Exception as exc:
                     error = f"unreadable workbook: {exc}"
-                buf.append((book, digest, error, None, None, None, None))
+                buf.append((path, digest, error, None, None, None, None))
         yield pd.DataFrame(buf, columns=CHANGED_SCHEMA.fieldNames())
 
     # A fixed number of tasks: the listing is tiny, the files behind it are not.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return files.select("_book", "known").repartition(tasks, "_book").mapInPandas(read, CHANGED_SCHEMA)
+    return files.select("path", "known").repartition(tasks, "path").mapInPandas(read, CHANGED_SCHEMA)
