@@ -5,7 +5,7 @@ All take sheet rows (``upload_id, _book, sheet, sheet_index, _row, cells``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billwise.operators.joins import split_hot_keys
@@ -13,24 +13,24 @@ from billwise.operators.legacy import po_figures
 from billwise.sources import sheets
 
 
-def po_invoices(rows: DataFrame, roles: DataFrame | None = None) -> DataFrame:
-    """Invoice rows of the POs that the same workbook version lists."""
+def po_invoices(rows: DataFrame, roles: DataFrame | None = None, **more: Column) -> DataFrame:
+    """Invoice rows of the POs that the same workbook version lists; ``more`` as for ``landed_invoices``."""
     roles = roles if roles is not None else sheets.sheet_roles(rows)
     listed = sheets.landed_pos(rows, roles).select("upload_id", "PO_NUMBER").distinct()
-    return (sheets.landed_invoices(rows, roles).join(listed, ["upload_id", "PO_NUMBER"], "left_semi")
+    return (sheets.landed_invoices(rows, roles, **more).join(listed, ["upload_id", "PO_NUMBER"], "left_semi")
             .select("upload_id", "_book", "_row", "INVOICE_NUMBER", "INVOICE_DATE", "INVOICE_AMOUNT", "CURRENCY",
-                    "STATUS", "PO_NUMBER"))
+                    "STATUS", "PO_NUMBER", *more))
 
 
-def po_items(rows: DataFrame) -> DataFrame:
+def po_items(rows: DataFrame, roles: DataFrame | None = None, **more: Column) -> DataFrame:
     """Billed items of those POs; an invoice number on several invoice rows repeats its items."""
-    roles = sheets.sheet_roles(rows)
+    roles = roles if roles is not None else sheets.sheet_roles(rows)
     key = ["upload_id", "INVOICE_NUMBER"]
     links = po_invoices(rows, roles).groupBy(*key, "PO_NUMBER").agg(F.count(F.lit(1)).cast("int").alias("_copies"))
-    items = sheets.landed_invoice_items(rows, roles).where(F.col("INVOICE_NUMBER").isNotNull())
+    items = sheets.landed_invoice_items(rows, roles, **more).where(F.col("INVOICE_NUMBER").isNotNull())
     return (split_hot_keys(items, links, key)
             .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), F.col("_copies"))))
-            .select("upload_id", "_book", "_row", "PO_NUMBER", *sheets.ITEM_COLUMNS))
+            .select("upload_id", "_book", "_row", "PO_NUMBER", *sheets.ITEM_COLUMNS, *more))
 
 
 def version_changes(rows: DataFrame, versions: DataFrame) -> DataFrame:

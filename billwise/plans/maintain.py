@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from billwise.functions import AMOUNT, clean, loose_amount
 from billwise.functions.status import STATUSES
 from billwise.operators import legacy, matching, summary
-from billwise.operators.joins import join_small
-from billwise.session import checkpoint_dir
+from billwise.session import stored
 from billwise.sinks.tables import read_maintained, replace_groups, table_exists
 from billwise.sources import sheets, uploads
 from billwise.tables import Ledger
@@ -170,12 +169,10 @@ def eligible_uploads(sheet_rows: DataFrame, upload_records: DataFrame, roles: Da
 def active_rows(sheet_rows: DataFrame, upload_records: DataFrame, roles: DataFrame | None = None) -> DataFrame:
     """Scanned rows of each book's active version among its eligible uploads.
 
-    The choice, one id per book, is checkpointed, as callers read the rows several times.
+    The choice, one id per book, is stored first, as callers read the rows several times.
     """
-    checkpoint_dir(sheet_rows.sparkSession)
-    active = (uploads.active_snapshot(eligible_uploads(sheet_rows, upload_records, roles)).select("upload_id")
-              .checkpoint(eager=True))
-    return join_small(sheet_rows, active, ["upload_id"], "left_semi").select(*SHEET_ROW_COLUMNS)
+    active = stored(uploads.active_snapshot(eligible_uploads(sheet_rows, upload_records, roles)).select("upload_id"))
+    return sheet_rows.join(active, "upload_id", "left_semi").select(*SHEET_ROW_COLUMNS)
 
 
 def publish_snapshots(sheet_rows: DataFrame, upload_records: DataFrame, snapshot: str) -> DataFrame:

@@ -373,6 +373,11 @@ def scanned_po_items(spark: SparkSession, folder: str) -> DataFrame:
     return scanned.po_items(maintain.active_rows(*_received(spark, folder)))
 
 
+def scanned_po_downloads(spark: SparkSession, folder: str) -> DataFrame:
+    return exports.scanned_downloads(maintain.active_rows(*_received(spark, folder)),
+                                     work_path(spark, "scanned_downloads", uuid.uuid4().hex))
+
+
 def version_changes(spark: SparkSession, folder: str) -> DataFrame:
     rows, files = _received(spark, folder)
     versions = maintain.eligible_uploads(rows, files)

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 import zipfile
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -35,6 +36,17 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([base, "billwise", *parts])
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared folder and read back.
+
+    Like a checkpoint it cuts the lineage; in addition Spark knows the size of what it reads, so a join
+    broadcasts the table exactly if it is small.
+    """
+    path = work_path(df.sparkSession, "stored", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def hadoop_path(spark: SparkSession, path: str):
     """Spark's own file system for ``path`` and the full path there, for any store that Spark can write to."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)

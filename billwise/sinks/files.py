@@ -15,6 +15,7 @@ Files go through ``pyarrow.fs``, so local paths and cluster file systems
 from __future__ import annotations
 
 import csv
+import hashlib
 import io
 import re
 import uuid
@@ -24,7 +25,7 @@ from collections.abc import Iterator, Sequence
 import pandas as pd
 from pyarrow import fs as pafs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -34,13 +35,22 @@ BOM = "﻿"
 _UNSAFE = re.compile(r'[\\/:*?"<>|%\x00-\x1f]|^\.+$')
 
 
-def safe_name(text: str) -> str:
-    """A file or folder name for ``text``, another one for every text.
+# Longest file or folder name, in bytes, that common stores accept.
+_NAME_BYTES = 255
+
+
+def safe_name(text: str, suffix: str = "") -> str:
+    """A file or folder name for ``text`` ending in ``suffix``, another one for every text.
 
     Path separators and other unsafe characters become '%' and their hexadecimal
-    code, as '%' itself does, so 'A/B' and 'A_B' keep separate files.
+    code, as '%' itself does, so 'A/B' and 'A_B' keep separate files.  A name that
+    would be too long is cut and ends in '%' and a digest of the text.
     """
-    return _UNSAFE.sub(lambda m: "".join(f"%{ord(c):02X}" for c in m[0]), text) or "%"
+    name = _UNSAFE.sub(lambda m: "".join(f"%{ord(c):02X}" for c in m[0]), text) or "%"
+    if len((name + suffix).encode()) > _NAME_BYTES:
+        mark = "%" + hashlib.sha256(text.encode()).hexdigest()[:32]
+        name = name.encode()[:_NAME_BYTES - len((mark + suffix).encode())].decode(errors="ignore") + mark
+    return name + suffix
 
 
 # Hadoop's names for stores that executors reach through pyarrow under another scheme.
@@ -85,16 +95,24 @@ def export_csv_per_key(df: DataFrame, book: str, key: str, columns: Sequence[str
     written as text, NULL as an empty field.  Runs eagerly and returns one row
     per file: (book, key, FILE_NAME, ROWS), checkpointed.
     """
-    spark = df.sparkSession
+    rows = df.select(F.col(book).alias("_book"), F.col(key).alias("_key"), "_row",
+                     F.array(*[F.col(c).cast("string") for c in columns]).alias("_cells"))
+    return write_csv_files(rows, F.array(*[F.lit(c) for c in columns]), folder, suffix, partitions)
+
+
+def write_csv_files(rows: DataFrame, header: Column | DataFrame, folder: str, suffix: str,
+                    partitions: int | None = None) -> DataFrame:
+    """:func:`export_csv_per_key` for rows (_book, _key, _row, _cells) whose columns may differ by book.
+
+    ``header`` is one array of column names for all files, or a table (_book, _header).
+    """
+    spark = rows.sparkSession
     ship_package(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     fs, root = filesystem_for(folder)
     parts_root = f"{root.rstrip('/')}/_parts-{uuid.uuid4().hex}"
-    cols = list(columns)
-    text = [F.col(c).cast("string").alias(c) for c in cols]
-    rows = df.select(F.col(book).alias("_book"), F.col(key).alias("_key"), "_row", *text)
-    laid = (rows.repartitionByRange(n, "_book", "_key", "_row")
-            .sortWithinPartitions("_book", "_key", "_row", *cols))
+    laid = (rows.select("_book", "_key", "_row", "_cells").repartitionByRange(n, "_book", "_key", "_row")
+            .sortWithinPartitions("_book", "_key", "_row", "_cells"))
     folder_uri = folder
 
     def write_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -113,8 +131,7 @@ def export_csv_per_key(df: DataFrame, book: str, key: str, columns: Sequence[str
                     path = f"{parts_dir}/{uuid.uuid5(uuid.NAMESPACE_URL, repr(k)).hex}/{part:06d}.csv"
                     wfs.create_dir(path.rsplit("/", 1)[0], recursive=True)
                     out = wfs.open_output_stream(path)
-                out.write(_csv_text(grp[cols].astype(object).where(grp[cols].notna(), None)
-                                    .values.tolist()).encode("utf-8"))
+                out.write(_csv_text(grp["_cells"].tolist()).encode("utf-8"))
                 count += len(grp)
         if out is not None:
             out.close()
@@ -125,18 +142,18 @@ def export_csv_per_key(df: DataFrame, book: str, key: str, columns: Sequence[str
     files = (parts.groupBy("_book", "_key")
              .agg(F.sort_array(F.collect_list(F.struct("_part", "_path"))).alias("_parts"),
                   F.sum("ROWS").alias("ROWS")))
-    header = _csv_text([cols])
+    files = files.join(header, "_book") if isinstance(header, DataFrame) else files.withColumn("_header", header)
 
     def concat(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         wfs, wroot = filesystem_for(folder_uri)
         made = []
         for batch in batches:
-            for b, k, plist, nrows in zip(batch["_book"], batch["_key"], batch["_parts"], batch["ROWS"]):
-                name = safe_name(k) + suffix
+            for b, k, plist, nrows, names in zip(*(batch[c] for c in ("_book", "_key", "_parts", "ROWS", "_header"))):
+                name = safe_name(k, suffix)
                 target_dir = f"{wroot.rstrip('/')}/{safe_name(b)}"
                 wfs.create_dir(target_dir, recursive=True)
                 with wfs.open_output_stream(f"{target_dir}/{name}") as out:
-                    out.write((BOM + header).encode("utf-8"))
+                    out.write((BOM + _csv_text([names])).encode("utf-8"))
                     for p in plist:
                         with wfs.open_input_stream(p["_path"]) as src:
                             while chunk := src.read(1 << 20):

@@ -9,9 +9,8 @@ names, header spelling and which columns exist, so:
 * each landed row records which columns its workbook has (``HAS_*``), because
   a missing column changes the formulas while a blank cell does not.
 
-Everything per header or per sheet is tiny (one row per sheet), and is joined
-to the data rows with :func:`billwise.operators.joins.join_small`, which
-broadcasts it only after checking its size.
+What is known per sheet (its role and header names) is stored first, one row per
+sheet.  Spark then knows its size and broadcasts it to the data rows if it is small.
 """
 
 from __future__ import annotations
@@ -20,8 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billwise.functions import AMOUNT, WHITESPACE, clean, loose_amount
-from billwise.operators.joins import join_small
-from billwise.session import checkpoint_dir
+from billwise.session import stored
 
 POS, INVOICES, INVOICE_ITEMS, PO_ITEMS = "POs", "Invoices", "InvoiceItems", "POItems"
 ROLES = (POS, INVOICES, INVOICE_ITEMS, PO_ITEMS)
@@ -172,21 +170,20 @@ def _cell(names: Column, name_expr: Column) -> Column:
 def _data_rows(sheet_rows: DataFrame, sheets: DataFrame) -> DataFrame:
     """Data rows (``_row`` >= 1) of the chosen sheets, with the sheet's header names attached."""
     rows = sheet_rows.where(F.col("_row") >= 1).select("upload_id", "sheet_index", "_row", "cells")
-    return join_small(rows, sheets, ["upload_id", "sheet_index"])
+    return rows.join(sheets, ["upload_id", "sheet_index"])
 
 
 def sheet_roles(sheet_rows: DataFrame) -> DataFrame:
-    """:func:`role_sheets`, computed once and checkpointed for reuse by several landings.
+    """:func:`role_sheets`, computed once and stored for reuse by several landings.
 
     It holds one row per sheet, so writing it is cheap, and every landing
     that reuses it skips a pass over the sheet rows.
     """
-    checkpoint_dir(sheet_rows.sparkSession)
-    return role_sheets(sheet_rows).checkpoint(eager=True)
+    return stored(role_sheets(sheet_rows))
 
 
 def _roles(sheet_rows: DataFrame, roles: DataFrame | None) -> DataFrame:
-    return roles if roles is not None else role_sheets(sheet_rows)
+    return roles if roles is not None else sheet_roles(sheet_rows)
 
 
 def landed_pos(sheet_rows: DataFrame, roles: DataFrame | None = None) -> DataFrame:
@@ -204,14 +201,30 @@ def landed_pos(sheet_rows: DataFrame, roles: DataFrame | None = None) -> DataFra
 INVOICE_COLUMNS = ["INVOICE_NUMBER", "PO_NUMBER", "INVOICE_DATE", "INVOICE_AMOUNT", "CURRENCY", "STATUS"]
 
 
-def landed_invoices(sheet_rows: DataFrame, roles: DataFrame | None = None) -> DataFrame:
-    """Invoice header rows under their exact canonical names; sheets without PO_NUMBER give none."""
+def own_cells() -> Column:
+    """All cells of a data row, one per column of its sheet; for ``more`` of the landings."""
+    return F.transform("names", lambda _, i: clean(F.try_element_at(F.col("cells"), i + 1)))
+
+
+def sheet_columns(sheet_rows: DataFrame, roles: DataFrame) -> DataFrame:
+    """(upload_id, ROLE, columns): all column names of the sheet in each role, as :func:`normalize_headers` has them."""
+    names = (normalize_headers(sheet_rows).groupBy("upload_id", "sheet_index")
+             .agg(F.transform(F.sort_array(F.collect_list(F.struct("POSITION", "NAME"))), lambda n: n["NAME"]).alias("columns")))
+    return roles.join(names, ["upload_id", "sheet_index"]).select("upload_id", "ROLE", "columns")
+
+
+def landed_invoices(sheet_rows: DataFrame, roles: DataFrame | None = None, **more: Column) -> DataFrame:
+    """Invoice header rows under their exact canonical names; sheets without PO_NUMBER give none.
+
+    ``more`` adds columns made from a row's ``cells`` and its sheet's ``names``.
+    """
     sheets = (_roles(sheet_rows, roles).where((F.col("ROLE") == INVOICES)
                                              & F.array_contains("names", "PO_NUMBER"))
               .select("upload_id", "_book", "sheet_index", "names"))
     rows = _data_rows(sheet_rows, sheets)
     return rows.select("upload_id", "_book", "_row",
-                       *[_cell(F.col("names"), F.lit(c)).alias(c) for c in INVOICE_COLUMNS])
+                       *[_cell(F.col("names"), F.lit(c)).alias(c) for c in INVOICE_COLUMNS],
+                       *[made.alias(name) for name, made in more.items()])
 
 
 def _aliased(role: str, canonical: str) -> Column:
@@ -220,12 +233,17 @@ def _aliased(role: str, canonical: str) -> Column:
     return _first_present(F.col("names"), aliases)
 
 
+def has_column(role: str, canonical: str) -> Column:
+    """Whether a sheet of this role with header ``names`` supplies ``canonical``."""
+    return _aliased(role, canonical).isNotNull()
+
+
 ITEM_COLUMNS = ["INVOICE_NUMBER", "LINE", "MATERIAL", "DESCRIPTION", "QTY", "UNIT", "UNIT_PRICE", "LINE_TOTAL"]
 PO_ITEM_COLUMNS = ["PO_NUMBER", "LINE", "MATERIAL", "DESCRIPTION", "QTY", "UNIT_PRICE", "LINE_TOTAL"]
 
 
-def landed_invoice_items(sheet_rows: DataFrame, roles: DataFrame | None = None) -> DataFrame:
-    """Invoice items under canonical names, with HAS_LINE/QTY/TOTAL/PRICE per workbook."""
+def landed_invoice_items(sheet_rows: DataFrame, roles: DataFrame | None = None, **more: Column) -> DataFrame:
+    """Invoice items under canonical names, with HAS_LINE/QTY/TOTAL/PRICE per workbook; ``more`` as for invoices."""
     sheets = (_roles(sheet_rows, roles).where(F.col("ROLE") == INVOICE_ITEMS)
               .select("upload_id", "_book", "sheet_index", "names",
                       *[_aliased(INVOICE_ITEMS, c).alias(f"_src_{c}") for c in ITEM_COLUMNS]))
@@ -235,7 +253,8 @@ def landed_invoice_items(sheet_rows: DataFrame, roles: DataFrame | None = None)
                        F.col("_src_LINE").isNotNull().alias("HAS_LINE"),
                        F.col("_src_QTY").isNotNull().alias("HAS_QTY"),
                        F.col("_src_LINE_TOTAL").isNotNull().alias("HAS_TOTAL"),
-                       F.col("_src_UNIT_PRICE").isNotNull().alias("HAS_PRICE"))
+                       F.col("_src_UNIT_PRICE").isNotNull().alias("HAS_PRICE"),
+                       *[made.alias(name) for name, made in more.items()])
 
 
 def landed_po_items(sheet_rows: DataFrame, roles: DataFrame | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ import zipfile
 
 from billwise.sinks.exports import PACK_INVOICE_COLUMNS, PACK_ITEM_COLUMNS, po_packs
 from billwise.sinks.files import export_csv_per_key, safe_name
+from billwise.sinks.packs import export_po_packs
 from billwise.sources import xlsx
 from tests import golden
 
@@ -63,19 +64,32 @@ def test_po_packs_hold_invoices_and_items(spark, scratch):
     assert [len(v) for v in sheets.values()] == [1, 1]
 
 
-def test_oversized_po_is_split_into_numbered_packs(spark, scratch):
-    from billwise.sinks.packs import export_po_packs
-
+def test_oversized_sheets_continue_in_the_same_pack(spark, scratch):
     # Made-up rows: PO "BIG" has 7 invoices, above a sheet limit of 3 set for the test.
     keys = spark.createDataFrame([("b", "BIG"), ("b", "SMALL")], "_book string, PO_NUMBER string")
-    inv = spark.createDataFrame([("b", "BIG", i, f"I-{i}") for i in range(1, 8)] + [("b", "SMALL", 9, "I-9")],
+    inv = spark.createDataFrame([("b", "BIG", i, f"I-{i}") for i in range(1, 8)] + [("b", "SMALL", i, f"I-{i}") for i in (9, 10, 11)],
                                 "_book string, PO_NUMBER string, _row bigint, INVOICE_NUMBER string")
     items = spark.createDataFrame([("b", "BIG", 1, "I-1")], "_book string, PO_NUMBER string, _row bigint, INVOICE_NUMBER string")
     out = sorted((r.FILE_NAME, r.INVOICE_ROWS, r.ITEM_ROWS) for r in
                  export_po_packs(keys, inv, items, scratch, ["INVOICE_NUMBER"], ["INVOICE_NUMBER"], sheet_limit=3)
                  .collect())
-    assert out == [("BIG_pack.xlsx", 3, 1), ("BIG_pack_2.xlsx", 3, 0), ("BIG_pack_3.xlsx", 1, 0),
-                   ("SMALL_pack.xlsx", 1, 0)]
-    content = open(os.path.join(scratch, "b", "BIG_pack_2.xlsx"), "rb").read()
-    sheets = {name: list(rows) for name, _, rows in xlsx.read_sheets(content)}
-    assert [r[1][0] for r in sheets["Invoices"][1:]] == ["I-4", "I-5", "I-6"]
+    assert out == [("BIG_pack.xlsx", 7, 1), ("SMALL_pack.xlsx", 3, 0)]
+
+    def sheets(name: str) -> dict[str, list[str]]:
+        content = open(os.path.join(scratch, "b", name), "rb").read()
+        return {sheet: [r[1][0] for r in rows][1:] for sheet, _, rows in xlsx.read_sheets(content)}
+
+    assert sheets("BIG_pack.xlsx") == {"Invoices": ["I-1", "I-2", "I-3"], "Invoices 2": ["I-4", "I-5", "I-6"],
+                                       "Invoices 3": ["I-7"], "Items": ["I-1"]}
+    assert sheets("SMALL_pack.xlsx") == {"Invoices": ["I-9", "I-10", "I-11"], "Items": []}
+
+
+def test_long_keys_give_files_of_their_own(spark, scratch):
+    keys = ["P" * 300, "P" * 299 + "Q", "/" * 120, "é" * 200, "P1"]  # made up
+    rows = spark.createDataFrame([("b" * 300, k, 1, k) for k in keys], "_book string, PO_NUMBER string, _row bigint, c string")
+    files = export_csv_per_key(rows, "_book", "PO_NUMBER", ["c"], scratch, "_all_items.csv").collect()
+    packs = export_po_packs(rows, rows, rows, scratch, ["c"], ["c"]).collect()
+    folder = os.path.join(scratch, safe_name("b" * 300))
+    assert {_read_csv(os.path.join(folder, r.FILE_NAME))[1][1][0]: r._key for r in files} == {k: k for k in keys}
+    assert len({r.FILE_NAME for r in packs}) == len(keys) and len(os.listdir(folder)) == 2 * len(keys)
+    assert safe_name("P1", "_pack.xlsx") == "P1_pack.xlsx"
