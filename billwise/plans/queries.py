@@ -12,7 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from billwise.operators import differences, matching, profile, quality, report, scanned, search, summary
+from billwise.operators import differences, matching, overbilling, profile, quality, report, scanned, search, summary
 from billwise.plans import maintain
 from billwise.session import work_path
 from billwise.sinks import exports
@@ -361,6 +361,11 @@ def po_download(spark: SparkSession, folder: str) -> DataFrame:
     return exports.po_download(Ledger.load(spark, folder), LOOKUP_PO, work_path(spark, "download", uuid.uuid4().hex))
 
 
+def overbilled_lines(spark: SparkSession, folder: str) -> DataFrame:
+    led = Ledger.load(spark, folder)
+    return overbilling.overbilled_lines(led.po_lines, led.items, led.invoices)
+
+
 def _received(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, folder, INBOX_ROWS), read_table(spark, folder, INBOX_FILES)
 
