@@ -157,7 +157,7 @@ class Splitter:
 # Larger blocks repeat fewer distinct words.
 _BLOCK_BYTES = 16 << 20
 # Texts are split in pieces of about this size, which bounds the memory of a task.
-_PIECE_BYTES = 1 << 20
+_PIECE_BYTES = 1 << 19
 
 
 def _distinct_words(data: bytes, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -166,13 +166,15 @@ def _distinct_words(data: bytes, starts: np.ndarray, ends: np.ndarray, hashes: n
     Hashes only propose which words are equal; their bytes decide.
     """
     _, first, number, times = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
-    text, lengths, model = np.frombuffer(data, np.uint8), ends - starts, first[number]
-    equal = bool((lengths == lengths[model]).all())
-    at = 0
+    text, at, equal = np.frombuffer(data, np.uint8), 0, True
     while equal and at < len(starts):  # piece by piece
         to = max(at + 1, int(np.searchsorted(starts, starts[at] + _PIECE_BYTES)))
-        shift = np.repeat(starts[model[at:to]] - starts[at:to], lengths[at:to])
-        equal = bool((text[np.arange(starts[at], ends[to - 1]) + shift] == text[starts[at]:ends[to - 1]]).all())
+        model, lengths = first[number[at:to]], ends[at:to] - starts[at:to]
+        equal = bool((lengths == ends[model] - starts[model]).all())
+        if equal:
+            place = np.repeat(starts[model] - starts[at:to], lengths)
+            place += np.arange(starts[at], ends[to - 1])
+            equal = bool((text[place] == text[starts[at]:ends[to - 1]]).all())
         at = to
     if equal:
         return first, number, times

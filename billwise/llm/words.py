@@ -48,20 +48,25 @@ _rng = np.random.default_rng(20240229)
 _PRIMES = (2**31 - 1, 2**31 - 19)
 _BASES = [int(b) for b in _rng.integers(2**20, 2**30, 2)]
 _BYTE_CODES = _rng.integers(1, 2**31 - 20, (2, 256), dtype=np.uint64)
-_CACHED_SIZE = 1 << 21
+# Powers are kept for texts of this size, a little above the pieces that jobs hash at a time.
+_CACHED_SIZE = (1 << 19) + (1 << 16)
 
 
 def _modulo(values: np.ndarray, prime: int) -> np.ndarray:
-    return values - values // np.uint64(prime) * np.uint64(prime)  # numpy divides by one number faster than it takes remainders
+    """Remainders, in place; numpy divides by one number faster than it takes remainders."""
+    whole = values // np.uint64(prime)
+    whole *= np.uint64(prime)
+    values -= whole
+    return values
 
 
 def _powers(base: int, prime: int, n: int) -> np.ndarray:
     """base ** 0 .. base ** (n - 1), modulo the prime."""
-    out = np.ones(max(n, 1), np.uint64)
+    out = np.ones(max(n, 1), np.uint32)
     done = 1
     while done < n:
         more = min(done, n - done)
-        out[done:done + more] = _modulo(out[:more] * np.uint64(pow(base, done, prime)), prime)
+        out[done:done + more] = _modulo(out[:more].astype(np.uint64) * np.uint64(pow(base, done, prime)), prime)
         done += more
     return out
 
@@ -84,8 +89,9 @@ class SpanHasher:
         powers = _usual_powers() if n < _CACHED_SIZE else _both_powers(n + 1)
         self._parts = []
         for prime, codes, (up, down) in zip(_PRIMES, _BYTE_CODES, powers):
-            sums = np.zeros(n + 1, np.uint64)
-            np.cumsum(_modulo(codes[data] * up[:n], prime), out=sums[1:])
+            sums, terms = np.zeros(n + 1, np.uint64), codes[data]
+            terms *= up[:n]
+            np.cumsum(_modulo(terms, prime), out=sums[1:])
             self._parts.append((prime, sums, down))
 
     def _hash(self, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
