@@ -15,7 +15,9 @@ repeating itself; repeated rows are each reported and count once in the graph.
 
 from __future__ import annotations
 
+import hashlib
 import re
+from collections import deque
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -77,9 +79,22 @@ def fixed_forms(text: str) -> list[tuple[str, int, int]]:
     return sorted(found, key=lambda f: (f[1], KINDS.index(f[0]), f[2]))
 
 
-def context(text: str, start: int) -> str:
-    """The lexical pattern before a position: the last words and signs, without digits."""
-    return " ".join(_CONTEXT.findall(text[max(0, start - 40):start].lower())[-3:])
+def contexts(text: str, starts: list[int]) -> dict[int, str]:
+    """The lexical pattern before every position: the last three words and signs, without digits."""
+    out, last, words = {}, deque(maxlen=3), _CONTEXT.finditer(text)
+    word = next(words, None)
+    for start in sorted(set(starts)):
+        while word and word.end() <= start:
+            last.append(word[0])
+            word = next(words, None)
+        cut = [text[word.start():start]] if word and word.start() < start else []
+        out[start] = " ".join([*last, *cut][-3:]).lower()
+    return out
+
+
+def identity(instance: str) -> str:
+    """An identifier, or its digest where that is shorter."""
+    return instance if len(instance) <= 64 else hashlib.sha256(instance.encode()).hexdigest()
 
 
 _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string())])
@@ -102,8 +117,9 @@ def scan(text: str) -> dict:
             at += 1
         if not (at < len(ends) and ends[at][0] < m.end()):
             mentions.append((*m.span(), None))
+    before = contexts(text, [a for a, _, _ in mentions]) if mentions else {}
     return {"base": [{"start": a, "end": b, "kind": k} for k, a, b in base],
-            "mentions": [{"start": a, "end": b, "kind": k, "pattern": context(text, a), "instance": text[a:b][:200]}
+            "mentions": [{"start": a, "end": b, "kind": k, "pattern": before[a], "instance": identity(text[a:b])}
                          for a, b, k in mentions]}
 
 

@@ -139,19 +139,20 @@ class Splitter:
     def __call__(self, texts: list[bytes]) -> np.ndarray:
         """Word starts, in bytes of the joined texts, in order."""
         out, at, run, run_at = [], 0, [], 0
+        offset = np.int32 if sum(map(len, texts)) < 1 << 30 else np.int64
         for data in [*texts, None]:
             text = None if data is None else data.decode()
             odd = text is not None and (any(s in text for s in self._specials) or self._has_unsure(text))
             if run and (odd or text is None or at - run_at > _PIECE_BYTES):
-                out.append(self._together(run) + run_at)
+                out.append((self._together(run) + run_at).astype(offset))
                 run = []
             if odd:
-                out.append(self._one_by_one(text) + at)
+                out.append((self._one_by_one(text) + at).astype(offset))
             elif text:
                 run_at = run_at if run else at
                 run.append(text)
             at += len(data or b"")
-        return np.concatenate([np.zeros(0, np.int64), *out])
+        return np.concatenate([np.zeros(0, offset), *out])
 
 
 # Larger blocks repeat fewer distinct words.
@@ -165,7 +166,14 @@ def _distinct_words(data: bytes, starts: np.ndarray, ends: np.ndarray, hashes: n
 
     Hashes only propose which words are equal; their bytes decide.
     """
-    _, first, number, times = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
+    order = np.argsort(hashes, kind="stable")
+    ranked = hashes[order]
+    new = np.concatenate([[True], ranked[1:] != ranked[:-1]])[:len(order)]
+    del ranked
+    first, times = order[new], np.diff(np.flatnonzero(np.append(new, True)))
+    number = np.empty(len(order), np.int32)
+    number[order] = np.cumsum(new, dtype=np.int32) - 1
+    del order
     text, at, equal = np.frombuffer(data, np.uint8), 0, True
     while equal and at < len(starts):  # piece by piece
         to = max(at + 1, int(np.searchsorted(starts, starts[at] + _PIECE_BYTES)))
@@ -187,7 +195,7 @@ def _block_rows(block: int, keys: list, texts: list[bytes], buckets: int, split:
     """The block's word numbers, most frequent word first, and its distinct words by bucket."""
     data = b"".join(texts)
     starts = split(texts)
-    ends = np.append(starts[1:], len(data)) if len(starts) else starts
+    ends = np.append(starts[1:], starts.dtype.type(len(data))) if len(starts) else starts
     hashes, at = [], 0
     while at < len(starts):  # piece by piece
         to = max(at + 1, int(np.searchsorted(starts, starts[at] + _PIECE_BYTES)))
@@ -198,11 +206,11 @@ def _block_rows(block: int, keys: list, texts: list[bytes], buckets: int, split:
     hashes = np.concatenate([np.zeros(0, np.uint64), *hashes])
     first, number, times = _distinct_words(data, starts, ends, hashes)
     often = np.argsort(-times, kind="stable")
-    rank = np.empty(len(often), np.int64)
+    rank = np.empty(len(often), np.uint32)
     rank[often] = np.arange(len(often))
     bucket = (hashes[first[often]] % np.uint64(buckets)).astype(np.int64)
     sizes = np.array([len(t) for t in texts])
-    per_text = np.diff(np.searchsorted(starts, np.concatenate([[0], np.cumsum(sizes)])))
+    per_text = np.diff(np.searchsorted(starts, np.concatenate([[0], np.cumsum(sizes)]).astype(starts.dtype)))
     rows = [{"block": block, "bucket": -1, "keys": keys, "sizes": pack(np.concatenate([per_text, bucket])),
              "data": pack(rank[number])}]
     order = np.argsort(bucket, kind="stable")
