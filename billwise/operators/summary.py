@@ -67,7 +67,8 @@ def po_summary(pos: DataFrame, invoices: DataFrame,
                tolerance: Decimal | float | str = DEFAULT_TOLERANCE, po: str | None = None) -> DataFrame:
     """For every listed PO (or only ``po``): PO_AMOUNT, INVOICED, signed VARIANCE and PO_STATUS.
 
-    Invoices naming a PO their workbook does not list add nothing.
+    Invoices naming a PO their workbook does not list add nothing.  Where the invoiced total is too
+    large for its type, it is NULL, and so are variance and status.
     """
     if po is not None:
         pos, invoices = _only_po(pos, po), _only_po(invoices, po)
@@ -78,7 +79,7 @@ def po_summary(pos: DataFrame, invoices: DataFrame,
         "_book", "PO_NUMBER", "PO_AMOUNT",
         inv.cast(AMOUNT).alias("INVOICED"),
         F.try_subtract(F.col("PO_AMOUNT"), inv).try_cast(AMOUNT).alias("VARIANCE"),
-        po_status("PO_AMOUNT", inv, tolerance).alias("PO_STATUS"),
+        F.when(inv.isNotNull(), po_status("PO_AMOUNT", inv, tolerance)).alias("PO_STATUS"),
     )
 
 
@@ -93,13 +94,13 @@ def status_with_tolerance(pos: DataFrame, invoices: DataFrame,
 
 
 def lite_po_summary(pos: DataFrame, invoices: DataFrame) -> DataFrame:
-    """Totals per PO with the strict number reading; VARIANCE is NULL with the amount."""
+    """Totals per PO with the strict number reading; VARIANCE is NULL with the amount or a total too large for its type."""
     amounts = po_amount(pos, strict=True).drop("FIRST_ROW")
-    invoiced = invoiced_total(invoices, strict=True).drop("INVOICE_ROWS")
-    inv = F.coalesce(F.col("INVOICED"), zero())
+    invoiced = invoiced_total(invoices, strict=True)
+    inv = F.when(F.col("INVOICE_ROWS").isNull(), zero()).otherwise(F.col("INVOICED"))
     return (amounts.join(invoiced, ["_book", "PO_NUMBER"], "left")
             .select("_book", "PO_NUMBER", "PO_AMOUNT", inv.cast(AMOUNT).alias("INVOICED"),
-                    (F.col("PO_AMOUNT") - inv).cast(AMOUNT).alias("VARIANCE")))
+                    F.try_subtract(F.col("PO_AMOUNT"), inv).try_cast(AMOUNT).alias("VARIANCE")))
 
 
 def status_labels(summary: DataFrame) -> DataFrame:
