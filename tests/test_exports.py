@@ -7,6 +7,7 @@ import io
 import os
 import zipfile
 
+from billwise.sinks import files
 from billwise.sinks.exports import PACK_INVOICE_COLUMNS, PACK_ITEM_COLUMNS, po_packs
 from billwise.sinks.files import export_csv_per_key, safe_name
 from billwise.sinks.packs import export_po_packs
@@ -93,3 +94,15 @@ def test_long_keys_give_files_of_their_own(spark, scratch):
     assert {_read_csv(os.path.join(folder, r.FILE_NAME))[1][1][0]: r._key for r in files} == {k: k for k in keys}
     assert len({r.FILE_NAME for r in packs}) == len(keys) and len(os.listdir(folder)) == 2 * len(keys)
     assert safe_name("P1", "_pack.xlsx") == "P1_pack.xlsx"
+
+
+def test_only_keys_at_the_ends_of_a_partition_are_written_in_parts(spark, scratch, monkeypatch):
+    # Made-up rows: 300 small keys in 4 partitions, so at most 8 parts are needed.
+    df = spark.range(900).selectExpr("'b' AS _book", "concat('K', id % 300) AS key", "id AS _row", "cast(id AS string) AS c")
+    joined = []
+    monkeypatch.setattr(files, "_exists", lambda store, path: joined.append(len(os.listdir(path))) or True)
+    out = export_csv_per_key(df, "_book", "key", ["c"], scratch, ".csv", partitions=4).collect()
+    assert len(joined) == 1 and joined[0] <= 8
+    assert {(r.FILE_NAME, r.ROWS) for r in out} == {(f"K{i}.csv", 3) for i in range(300)} and len(out) == 300
+    for i in range(300):
+        assert _read_csv(os.path.join(scratch, "b", f"K{i}.csv"))[1] == [["c"], [str(i)], [str(i + 300)], [str(i + 600)]]
