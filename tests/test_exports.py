@@ -7,7 +7,7 @@ import io
 import os
 import zipfile
 
-from billwise.sinks import files
+from billwise.sinks import files, packs
 from billwise.sinks.exports import PACK_INVOICE_COLUMNS, PACK_ITEM_COLUMNS, po_packs
 from billwise.sinks.files import export_csv_per_key, safe_name
 from billwise.sinks.packs import export_po_packs
@@ -89,10 +89,10 @@ def test_long_keys_give_files_of_their_own(spark, scratch):
     keys = ["P" * 300, "P" * 299 + "Q", "/" * 120, "é" * 200, "P1"]  # made up
     rows = spark.createDataFrame([("b" * 300, k, 1, k) for k in keys], "_book string, PO_NUMBER string, _row bigint, c string")
     files = export_csv_per_key(rows, "_book", "PO_NUMBER", ["c"], scratch, "_all_items.csv").collect()
-    packs = export_po_packs(rows, rows, rows, scratch, ["c"], ["c"]).collect()
+    written = export_po_packs(rows, rows, rows, scratch, ["c"], ["c"]).collect()
     folder = os.path.join(scratch, safe_name("b" * 300))
     assert {_read_csv(os.path.join(folder, r.FILE_NAME))[1][1][0]: r._key for r in files} == {k: k for k in keys}
-    assert len({r.FILE_NAME for r in packs}) == len(keys) and len(os.listdir(folder)) == 2 * len(keys)
+    assert len({r.FILE_NAME for r in written}) == len(keys) and len(os.listdir(folder)) == 2 * len(keys)
     assert safe_name("P1", "_pack.xlsx") == "P1_pack.xlsx"
 
 
@@ -106,3 +106,27 @@ def test_only_keys_at_the_ends_of_a_partition_are_written_in_parts(spark, scratc
     assert {(r.FILE_NAME, r.ROWS) for r in out} == {(f"K{i}.csv", 3) for i in range(300)} and len(out) == 300
     for i in range(300):
         assert _read_csv(os.path.join(scratch, "b", f"K{i}.csv"))[1] == [["c"], [str(i)], [str(i + 300)], [str(i + 600)]]
+
+
+def test_pack_widths_follow_the_percentile_of_sheets_of_any_length(spark, scratch, monkeypatch):
+    # Made-up cells of many lengths; with 4 rows in memory most of them wait in a temporary file.
+    monkeypatch.setattr(packs, "_IN_MEMORY", 4)
+    for n in (1, 2, 4, 7, 8, 31):
+        rows = [["x" * (i * i % 47), None if i % 3 else "é" * (12 + i)] for i in range(n)]
+        held = packs._Held(iter(rows))
+        lengths = spark.createDataFrame([(len(a), len(b or "")) for a, b in rows], "a long, b long")
+        spark_widths = lengths.selectExpr(*[f"int(greatest(10, least(48, floor(percentile({c}, 0.9)) + 2)))" for c in "ab"]).first()
+        assert held.widths() == list(spark_widths) and held.count == n and list(held) == rows
+
+
+def test_packs_are_written_from_one_pass_over_the_rows(spark, scratch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    rows = spark.range(40).selectExpr("'b' AS _book", "concat('P', id % 8) AS PO_NUMBER", "id AS _row", "'x' AS c")
+    export_po_packs(rows.select("_book", "PO_NUMBER").distinct(), rows.mapInPandas(counted, rows.schema), rows, scratch, ["c"], ["c"])
+    assert seen.value == 40
