@@ -88,6 +88,20 @@ def test_download_of_one_po(spark, scratch):
     assert po_download(led, "unknown", os.path.join(scratch, "none")).count() == 0
 
 
+def test_download_of_one_po_reads_all_items_once(spark, scratch):
+    led = golden.ledger(spark)
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    items = led.items.mapInPandas(counted, led.items.schema)
+    assert po_download(Ledger(led.pos, led.po_lines, led.invoices, items), "4500001", scratch).count() == 3
+    assert seen.value == led.items.count()
+
+
 def test_lists_and_changes_of_scanned_versions(spark):
     def version(upload, pos, invoices, items):
         sheets = [("POs", [["PO_NUMBER", "PO_AMOUNT"], *pos]),
