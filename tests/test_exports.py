@@ -7,8 +7,9 @@ import io
 import os
 import zipfile
 
+from billwise.operators import search
 from billwise.sinks import files, packs
-from billwise.sinks.exports import PACK_INVOICE_COLUMNS, PACK_ITEM_COLUMNS, po_packs
+from billwise.sinks.exports import PACK_INVOICE_COLUMNS, PACK_ITEM_COLUMNS, lite_items_for_pattern, po_packs
 from billwise.sinks.files import export_csv_per_key, safe_name
 from billwise.sinks.packs import export_po_packs
 from billwise.sources import xlsx
@@ -130,3 +131,14 @@ def test_packs_are_written_from_one_pass_over_the_rows(spark, scratch):
     rows = spark.range(40).selectExpr("'b' AS _book", "concat('P', id % 8) AS PO_NUMBER", "id AS _row", "'x' AS c")
     export_po_packs(rows.select("_book", "PO_NUMBER").distinct(), rows.mapInPandas(counted, rows.schema), rows, scratch, ["c"], ["c"])
     assert seen.value == 40
+
+
+def test_pattern_lookup_keeps_the_items_in_place(spark, scratch, monkeypatch):
+    # Made-up rows. Items are joined with a stored list of invoice numbers, whose size is known.
+    led = golden.ledger(spark)
+    lists = []
+    of_invoices = search.items_of_invoices
+    monkeypatch.setattr(search, "items_of_invoices", lambda items, numbers: lists.append(numbers) or of_invoices(items, numbers))
+    rows = lite_items_for_pattern(led.invoices, led.items, "4500001", scratch)
+    assert rows.count() == search.lite_invoice_items_for_pattern(led.invoices, led.items, "4500001").count() > 0
+    assert lists[0].inputFiles()[0].endswith(".parquet")
