@@ -233,3 +233,13 @@ def test_quality_on_held_out_texts(spark):
     assert all((scores[i] >= 0.5) == (made[i][1] == 1) for i in range(200, 300))
     assert all(0 <= s <= 1 for s in scores.values())
     assert quality.fit(docs, labels.limit(0)).score([b"x"])[0] == 0.5
+
+
+def test_more_text_is_shared_by_more_tasks(spark, monkeypatch):
+    # Made-up texts: every second document ends in the same 60 bytes.
+    docs = spark.range(40).selectExpr("id AS doc_id", "concat(repeat(sha2(string(id), 256), 3), if(id % 2 = 0, repeat('common', 10), '')) AS text")
+    whole = sorted(repeated_passages.without_repeated_passages(docs).collect())
+    monkeypatch.setattr(repeated_passages, "RANGE_BYTES", 400)
+    cut = repeated_passages.without_repeated_passages(docs)
+    assert repeated_passages._ranges(docs) == -(-(40 * 192 + 20 * 60) // 400) > 8
+    assert sorted(cut.collect()) == whole and [r.doc_id for r in whole if r.n_removed >= 60] == list(range(2, 40, 2))
