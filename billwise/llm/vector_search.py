@@ -5,8 +5,10 @@ coarse cell number per component.  A search first scans only the cells, which
 bound every score from above and below, and then reads exact vectors in the
 order of their upper bounds until no unread vector can enter the k best.
 
-Query blocks meet candidate blocks pairwise in separate tasks, so neither side
-is ever gathered whole; each pair passes on at most k rows a query.
+Query blocks meet groups of candidate blocks pairwise, so neither side is ever
+gathered whole; each pair passes on at most k rows a query.  A group has about the
+same number of blocks however many vectors there are, and a pair is scored a few
+queries at a time, so a task needs the same memory for any number of vectors.
 
 Edge cases: vectors that are NULL or hold a NULL, NaN or infinite component take
 no part; an id that occurs more than once counts once, with its smallest vector;
@@ -23,9 +25,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from billwise.llm.packing import pack, unpack
 from billwise.session import ship_package
 
 BLOCK_ROWS = 4096
+# Candidate blocks that meet the queries together; a join keeps them all in memory.
+BLOCKS_PER_GROUP = 16
+QUERIES_AT_ONCE = 256
 CELLS = 16
 
 
@@ -55,7 +61,7 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         exact = np.array(parts, np.int64).reshape(len(ids), dim)
         cells, low, high = _cells(exact)
         return pa.RecordBatch.from_pylist([{
-            "dim": dim, "ids": np.array(ids, np.int64).tobytes(), "exact": exact.tobytes(), "cells": cells.tobytes(),
+            "dim": dim, "ids": np.array(ids, np.int64).tobytes(), "exact": pack(exact, "<i8"), "cells": pack(cells, "u1"),
             "edges": np.stack([low, high]).astype(np.int64).tobytes()}])
 
     for batch in batches:
@@ -75,6 +81,14 @@ def search_block(queries: np.ndarray, exact: np.ndarray, cells: np.ndarray, edge
     """(query id, ids, scores) of each query's k best in one block."""
     dims = np.arange(exact.shape[1])
     low, high = (e[cells, dims].astype(np.float64) for e in edges)
+    for first in range(0, len(queries), QUERIES_AT_ONCE):
+        some = slice(first, first + QUERIES_AT_ONCE)
+        yield from _search_cells(queries[some], exact, low, high, ids, query_ids[some], k)
+
+
+def _search_cells(queries: np.ndarray, exact: np.ndarray, low: np.ndarray, high: np.ndarray, ids: np.ndarray,
+                  query_ids: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """:func:`search_block` given the lowest and highest value that each component can have by its cell."""
     up, down = np.maximum(queries, 0).astype(np.float64), np.minimum(queries, 0).astype(np.float64)
     most = up @ high.T + down @ low.T
     least = up @ low.T + down @ high.T
@@ -110,28 +124,31 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, *, key: str = "vec_id",
     """
     spark = vectors.sparkSession
     ship_package(spark)
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    groups = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                 -(-vectors.count() // (BLOCK_ROWS * BLOCKS_PER_GROUP)))
     usable = (vectors.where(F.col(vector).isNotNull() & F.col(key).isNotNull())
               .groupBy(F.col(key).cast("long").alias("id")).agg(F.min(vector).alias("v")))
     ddl = "dim long, ids binary, exact binary, cells binary, edges binary"
-    blocks = usable.mapInArrow(_pack, ddl).withColumn("task", F.pmod(F.xxhash64("ids"), F.lit(tasks)))
+    blocks = usable.mapInArrow(_pack, ddl).withColumn("group", F.pmod(F.xxhash64("ids"), F.lit(groups)))
     asked = (usable.withColumnRenamed("id", key).where(is_query).withColumnRenamed(key, "id")
              .mapInArrow(_pack, ddl).select("dim", F.col("ids").alias("query_ids"), F.col("exact").alias("queries")))
-    pairs = (asked.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1)).cast("array<long>")))
-             .join(blocks, ["task", "dim"]))
+    # Spark takes the repeated query blocks for as small as one copy of them, and would send them all through its driver.
+    pairs = (asked.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)).cast("array<long>")))
+             .join(blocks.hint("merge"), ["group", "dim"]))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows)):
                 dim = row["dim"]
-                arrays = {c: np.frombuffer(row[c], np.int64) for c in ("ids", "query_ids", "exact", "queries", "edges")}
-                found = search_block(arrays["queries"].reshape(-1, dim), arrays["exact"].reshape(-1, dim),
-                                     np.frombuffer(row["cells"], np.uint8).reshape(-1, dim),
-                                     arrays["edges"].reshape(2, CELLS, dim), arrays["ids"], arrays["query_ids"], k)
-                for query, near, scores in found:
+                ids, query_ids, edges = (np.frombuffer(row[c], np.int64) for c in ("ids", "query_ids", "edges"))
+                exact, queries = (unpack(row[c], "<i8").reshape(-1, dim) for c in ("exact", "queries"))
+                found = list(search_block(queries, exact, unpack(row["cells"], "u1").reshape(-1, dim),
+                                          edges.reshape(2, CELLS, dim), ids, query_ids, k))
+                if found:
+                    query, near, scores = zip(*found)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(near), query)), pa.array(near), pa.array(scores)],
-                        names=["query_id", key, "score"])
+                        [pa.array(np.repeat(query, [len(n) for n in near])), pa.array(np.concatenate(near)),
+                         pa.array(np.concatenate(scores))], names=["query_id", key, "score"])
 
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), F.col(key))
     return (pairs.mapInArrow(search, f"query_id long, `{key}` long, score long")

@@ -8,6 +8,7 @@ import io
 import os
 import random
 import struct
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -32,6 +33,24 @@ def test_top_k_equals_brute_force(spark):
     assert sorted(map(tuple, got)) == want
 
 
+def test_many_queries_are_scored_in_little_memory():
+    rng = np.random.default_rng(6)
+    exact, ids = rng.integers(-100, 100, (4096, 4)), np.arange(4096)
+    cells, *edges = vector_search._cells(exact)
+    tracemalloc.start()
+    found = sum(1 for _ in vector_search.search_block(exact, exact, cells, np.stack(edges), ids, ids, 5))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == 4096
+    assert peak < 64 << 20
+
+
+def test_repeated_query_blocks_are_not_broadcast(spark):
+    vectors = spark.range(100).select(F.col("id").alias("vec_id"), F.array("id", "id").alias("vector"))
+    plan = vector_search.top_k(vectors, F.col("vec_id") % 20 == 0, 5)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_archives_round_trip(spark, scratch):
     rng = random.Random(1)
     html = [None, "", "same", "same", "same", "a" * 300_000] + ["".join(rng.choices("<p>é\n", k=50)) for _ in range(40)]
