@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from billwise.plans import maintain
 from billwise.sinks import tables
@@ -72,3 +73,16 @@ def test_books_without_outstanding_lines_count_zero(spark, scratch):
     led = golden.ledger(spark)
     billed = Ledger(led.pos, led.po_lines.limit(0), led.invoices, led.items)
     assert {r.UNINVOICED_LINES for r in maintain.reconcile_books(billed, scratch).collect()} == {0}
+
+
+def test_rows_are_stored_where_they_are(spark, scratch):
+    rows = spark.range(1000).select(F.col("id").cast("string").alias("_book"), "id")
+    sc = spark.sparkContext
+    sc.setJobGroup("store rows", "store rows of a new table")
+    try:
+        tables.replace_groups(rows, f"{scratch}/t", ["_book"])
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    jobs = sc.statusTracker().getJobIdsForGroup("store rows")
+    assert jobs and all(len(sc.statusTracker().getJobInfo(j).stageIds) == 1 for j in jobs)
+    assert tables.read_maintained(spark, f"{scratch}/t").count() == 1000
