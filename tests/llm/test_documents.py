@@ -6,7 +6,9 @@ import collections
 import os
 import random
 import re
+import tracemalloc
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -243,3 +245,13 @@ def test_more_text_is_shared_by_more_tasks(spark, monkeypatch):
     cut = repeated_passages.without_repeated_passages(docs)
     assert repeated_passages._ranges(docs) == -(-(40 * 192 + 20 * 60) // 400) > 8
     assert sorted(cut.collect()) == whole and [r.doc_id for r in whole if r.n_removed >= 60] == list(range(2, 40, 2))
+
+
+def test_equal_strings_are_found_in_little_memory():
+    text = np.random.default_rng(1).integers(0, 4, 1 << 20, np.uint8)
+    at = np.arange(len(text) - repeated_passages.WIDTH)
+    tracemalloc.start()
+    repeated_passages.first_holders(text, at, at // 5000)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100 * len(text)
