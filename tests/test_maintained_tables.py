@@ -86,3 +86,18 @@ def test_rows_are_stored_where_they_are(spark, scratch):
     jobs = sc.statusTracker().getJobIdsForGroup("store rows")
     assert jobs and all(len(sc.statusTracker().getJobInfo(j).stageIds) == 1 for j in jobs)
     assert tables.read_maintained(spark, f"{scratch}/t").count() == 1000
+
+
+def test_a_table_replaced_whole_computes_its_rows_once(spark, scratch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    rows = spark.range(40).mapInPandas(counted, "id long")
+    for _ in range(2):
+        tables.replace_table(rows, f"{scratch}/t")
+    assert seen.value == 80
+    assert tables.read_maintained(spark, f"{scratch}/t").count() == 40
