@@ -32,10 +32,12 @@ VERSION = ["_book", "upload_id", "source", "saved_at", "path", "sha256"]
 
 
 def _listing(spark: SparkSession, folder: str) -> DataFrame:
+    """Path, save time and size of every file; as none is opened, a task takes many more of them than Spark gives it."""
     _, root = hadoop_path(spark, folder)
     return list_workbooks(spark, folder).select(
         F.expr(f"substring(path, {len(root.toString().rstrip('/')) + 2})").alias("path"),
-        F.col("modificationTime").alias("modified_at"), F.col("length").alias("size_bytes"))
+        F.col("modificationTime").alias("modified_at"), F.col("length").alias("size_bytes"),
+    ).coalesce(int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def refresh_folder(spark: SparkSession, folder: str, state: str, run_time: dt.datetime | None = None,

@@ -51,12 +51,18 @@ def file_name(path_col: str = "path"):
 def _whole_sheets(content: bytes):
     """The sheets of a workbook that reads to its end; raises before the first row of one that does not.
 
-    Reading twice costs time but no memory, so a large file is never held as rows.
+    A workbook of at most ``_BATCH_ROWS`` rows is read once and held meanwhile.  A larger one is read
+    twice, which costs time but no memory.
     """
-    for _, _, rows in xlsx.read_sheets(content):
-        for _ in rows:
-            pass
-    return xlsx.read_sheets(content)
+    sheets, count = [], 0
+    for name, index, rows in xlsx.read_sheets(content):
+        held = []
+        sheets.append((name, index, held))
+        for row in rows:
+            count += 1
+            if count <= _BATCH_ROWS:
+                held.append(row)
+    return sheets if count <= _BATCH_ROWS else xlsx.read_sheets(content)
 
 
 def _parse_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
