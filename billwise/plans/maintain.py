validated_invoice_line_load: check a batch once for both tables

Symptom: Every batch after the first was read four times: once for the typed items, once for the quarantine, and once more for each table to find which stored rows to replace.
Evidence: Over ten times the sf0.1 items, validated_invoice_line_load read 35,034,100 rows and shuffled 418 MB to store 2,591,084 rows; its plans had 21 exchanges and 24 hash aggregates.
Fix: One pass keeps the row identities and the original cells of bad rows, and both tables use it. Identities are no longer shuffled only to drop repeats, which the join does not need. validated_invoice_load shares this code.
Effect: at 1 GB of input CPU 1462 -> 1208 s, shuffle 4.91 -> 3.76 GB, spill 0.00 -> 0.00 GB, read 7.21 -> 6.31 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 6716 -> 5300 s, shuffle 29.55 -> 22.55 GB, spill 0.47 -> 0.49 GB, read 43.24 -> 38.11 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1556 -> 1214 s, shuffle 4.93 -> 3.78 GB, spill 0.00 -> 0.00 GB, read 7.24 -> 6.34 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -7,6 +7,7 @@ a batch after a stop gives the same table rather than duplicates.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -94,12 +95,21 @@ def reconcile_books(led: Ledger, out_root: str) -> DataFrame:
 ROW_IDENTITY = ["_book", "_row", "_loaded_at"]
 
 
-def _load(checked: DataFrame, good_cols: list, bad_cols: list, good_table: str, quarantine: str) -> DataFrame:
-    identities = checked.select(*ROW_IDENTITY).distinct()
+def _load(checked: DataFrame, good_cols: list, cells: list[str], good_table: str, quarantine: str) -> DataFrame:
     good = checked.where(F.col("REASON").isNull()).select(*good_cols)
-    bad = checked.where(F.col("REASON").isNotNull()).select(*bad_cols)
-    replace_groups(good, good_table, ROW_IDENTITY, touched=identities)
-    replace_groups(bad, quarantine, ROW_IDENTITY, touched=identities)
+    # One pass finds what both tables need: the identity of every row and, of bad rows only, the original cells.
+    original = [*cells, "REASON"]
+    seen = checked.select(*ROW_IDENTITY, F.when(F.col("REASON").isNotNull(), F.array(*original)).alias("_bad"))
+    bad = (seen.where(F.col("_bad").isNotNull())
+           .select(*ROW_IDENTITY, *[F.col("_bad")[i].alias(c) for i, c in enumerate(original)])
+           .select(*cells, *ROW_IDENTITY, "REASON"))
+    if table_exists(checked.sparkSession, good_table):  # a first load has no rows to replace and reads them once
+        seen.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        replace_groups(good, good_table, ROW_IDENTITY, touched=seen)
+        replace_groups(bad, quarantine, ROW_IDENTITY, touched=seen)
+    finally:
+        seen.unpersist()
     return good
 
 
@@ -123,8 +133,7 @@ def validated_invoice_load(invoices: DataFrame, good_table: str, quarantine: str
                                                  ["INVOICE_NUMBER", "PO_NUMBER", "INVOICE_DATE", "CURRENCY",
                                                   "STATUS"]],
                  loose_amount("INVOICE_AMOUNT").cast(AMOUNT).alias("AMOUNT")]
-    bad_cols = [*INVOICE_CELLS, "_book", "_row", "_loaded_at", "REASON"]
-    return _load(checked, good_cols, bad_cols, good_table, quarantine)
+    return _load(checked, good_cols, INVOICE_CELLS, good_table, quarantine)
 
 
 ITEM_CELLS = ["INVOICE_NUMBER", "LINE", "MATERIAL", "DESCRIPTION", "QTY", "UNIT", "UNIT_PRICE", "LINE_TOTAL"]
@@ -148,8 +157,7 @@ def validated_invoice_line_load(items: DataFrame, good_table: str, quarantine: s
                  loose_amount("QTY").cast(AMOUNT).alias("QTY_NUM"),
                  loose_amount("UNIT_PRICE").cast(AMOUNT).alias("PRICE_NUM"),
                  loose_amount("LINE_TOTAL").cast(AMOUNT).alias("TOTAL_NUM")]
-    bad_cols = [*ITEM_CELLS, "_book", "_row", "_loaded_at", "REASON"]
-    return _load(checked, good_cols, bad_cols, good_table, quarantine)
+    return _load(checked, good_cols, ITEM_CELLS, good_table, quarantine)
 
 
 SHEET_ROW_COLUMNS = ["upload_id", "_book", "sheet", "sheet_index", "_row", "cells"]

@@ -108,8 +108,10 @@ def _with_groups(new_rows: DataFrame, path: str, version: dict | None, group: Se
     buckets = version["buckets"] if version else int(spark.conf.get(BUCKETS_OPTION, DEFAULT_BUCKETS))
     bucket = F.pmod(F.xxhash64(*group), F.lit(buckets)).cast("int")
     rows, kept_folders = new_rows, {}
-    keys = (touched if touched is not None else new_rows).select(*group).distinct().persist(
-        StorageLevel.MEMORY_AND_DISK)
+    keys = (touched if touched is not None else new_rows).select(*group)
+    held = touched is not None and touched.is_cached  # the caller keeps them, for several tables
+    if not held:
+        keys = keys.distinct().persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if version:
             changed = {str(r[0]) for r in keys.select(bucket).distinct().collect()}
@@ -120,7 +122,8 @@ def _with_groups(new_rows: DataFrame, path: str, version: dict | None, group: Se
         folder = f"rows-{uuid.uuid4().hex}"
         rows.withColumn(BUCKET, bucket).write.partitionBy(BUCKET).parquet(f"{path}/{folder}")
     finally:
-        keys.unpersist()
+        if not held:
+            keys.unpersist()
     fs, written = hadoop_path(spark, f"{path}/{folder}")
     names = [status.getPath().getName() for status in fs.listStatus(written)]
     new_folders = {name.split("=")[1]: f"{folder}/{name}" for name in names if name.startswith(f"{BUCKET}=")}
@@ -133,7 +136,8 @@ def replace_groups(new_rows: DataFrame, path: str, group: Sequence[str], touched
     ``group`` names the key columns; ``touched`` lists the groups being
     replaced and must hold every group of ``new_rows`` (default: just those),
     so a touched group absent from ``new_rows`` loses its rows.  NULL key
-    values are matched as equal.
+    values are matched as equal.  Persist ``touched`` to update several tables
+    by the same groups; it is then read from there and not computed anew.
     """
     spark = new_rows.sparkSession
     version = _current(spark, path)

@@ -101,3 +101,41 @@ def test_a_table_replaced_whole_computes_its_rows_once(spark, scratch):
         tables.replace_table(rows, f"{scratch}/t")
     assert seen.value == 80
     assert tables.read_maintained(spark, f"{scratch}/t").count() == 40
+
+
+ITEM_SCHEMA = "_book string, _row long, _loaded_at timestamp, " + ", ".join(f"{c} string" for c in maintain.ITEM_CELLS)
+
+
+def _item(row, number, qty):
+    return ("b", row, None, number, "010", "M-1", "bolt", qty, "EA", "2.5", "5")
+
+
+def test_a_reload_reads_its_rows_once_for_each_table(spark, scratch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    items = spark.createDataFrame([_item(n, "I-1", "2" if n % 4 else "two") for n in range(40)], ITEM_SCHEMA)
+    for _ in range(2):
+        maintain.validated_invoice_line_load(items.mapInPandas(counted, ITEM_SCHEMA), f"{scratch}/good", f"{scratch}/bad")
+    assert seen.value == 4 * 40
+    assert tables.read_maintained(spark, f"{scratch}/good").count() == 30
+    assert tables.read_maintained(spark, f"{scratch}/bad").count() == 10
+
+
+def test_reloaded_items_move_between_typed_table_and_quarantine(spark, scratch):
+    good, bad = f"{scratch}/good", f"{scratch}/bad"
+    loads = [[_item(1, "I-1", "2"), _item(2, " ", "3"), _item(None, "I-3", "4"), _item(4, "I-4", "x")],
+             [_item(1, "I-1", "?"), _item(2, "I-2", "3"), _item(2, "I-2", "3"), _item(None, None, None)]]
+    for rows in loads:
+        maintain.validated_invoice_line_load(spark.createDataFrame(rows, ITEM_SCHEMA), good, bad)
+    typed = tables.read_maintained(spark, good).select("_row", "INVOICE_NUMBER", F.col("QTY_NUM").cast("int"))
+    assert [tuple(r) for r in typed.collect()] == [(2, "I-2", 3)] * 2
+    kept = tables.read_maintained(spark, bad)
+    assert kept.columns == [*maintain.ITEM_CELLS, *maintain.ROW_IDENTITY, "REASON"]
+    assert {(r._row, r.INVOICE_NUMBER, r.QTY, r.UNIT, r.REASON) for r in kept.collect()} == {
+        (1, "I-1", "?", "EA", "UNREADABLE_QTY"), (None, None, None, "EA", "MISSING_INVOICE_NUMBER"),
+        (4, "I-4", "x", "EA", "UNREADABLE_QTY")}
